@@ -11,9 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pkgledger.operators import approvals as AP
 from pkgledger.operators import catalog as C
 from pkgledger.operators import fleet as FL
+from pkgledger.operators import recipes as R
+from pkgledger.plans import add as ADD
 from pkgledger.sources import host_dumps as HD
+from pkgledger.sources import registry as REG
+from pkgledger.sources import snapshots as SNAP
 from pkgledger.tables import Tables
 
 DEFAULT_AS_OF = "2026-07-01 00:00:00"
@@ -104,3 +109,87 @@ def validate_catalog(spark: SparkSession, data_dir: str, report_dir: str | None
     target = report_dir or context.new_run_dir(spark, "validation")
     report.write.mode("errorifexists").parquet(target)
     return spark.read.schema(report.schema).parquet(target)
+
+
+# -- requests and recipes ------------------------------------------------------
+
+def normalize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every add request split into flag, source, recipe path and name hint."""
+    return R.normalize_requests(Tables(spark, data_dir).requests)
+
+
+def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base package of each name the registry answered for."""
+    return REG.read_registry(Tables(spark, data_dir).registry_responses)
+
+
+def resolve_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The git repository of each add request's recipe."""
+    t = Tables(spark, data_dir)
+    r = R.resolve_sources(R.normalize_requests(t.requests), REG.read_registry(t.registry_responses))
+    return r.select("catalog_id", "seq", "git_url", "error")
+
+
+def resolve_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The package name of each add request, or why it has none."""
+    t = Tables(spark, data_dir)
+    r = R.resolve_sources(R.normalize_requests(t.requests), REG.read_registry(t.registry_responses))
+    return R.resolve_names(r, t.repo_heads, t.tree_files).select("catalog_id", "seq", "name", "error")
+
+
+def extract_recipe_vars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw assignments of the recipe variables in every recipe file."""
+    return R.extract_recipe_vars(Tables(spark, data_dir).tree_files)
+
+
+def recipe_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The version each locked recipe would build."""
+    t = Tables(spark, data_dir)
+    return R.recipe_versions(_entries(t), t.tree_files, t.version_probes)
+
+
+def recipe_lint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Problems in locked recipes that block static versioning, naming or building."""
+    t = Tables(spark, data_dir)
+    return R.recipe_lint(_entries(t), t.tree_files)
+
+
+def apply_decisions(spark: SparkSession, data_dir: str, stage: str = "review") -> DataFrame:
+    """Every catalog entry approved, declined or pending for one stage."""
+    t = Tables(spark, data_dir)
+    return AP.apply_decisions(_entries(t), t.decisions, stage)
+
+
+def _add_plan(t: Tables) -> DataFrame:
+    return ADD.plan_add(t.requests, _entries(t), REG.read_registry(t.registry_responses),
+                        t.repo_heads, t.tree_files)
+
+
+def add_packages(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """Decide every add request and record the admitted packages.
+
+    The admitted packages are added to the catalogs and a new snapshot (the
+    catalogs plus the history with one ``add`` row per admitted package) is
+    written to ``snapshot_dir`` (a fresh folder under the shared folder by
+    default), refusing to overwrite an existing one.  Returns one row per
+    request.
+    """
+    from pkgledger import context
+    t = Tables(spark, data_dir)
+    plan = _add_plan(t).persist()
+    catalog = _entries(t).unionByName(ADD.added_packages(plan))
+    history = t.change_log.unionByName(ADD.added_changes(plan, t.change_log))
+    SNAP.write_snapshot(spark, catalog, history, snapshot_dir or context.new_run_dir(spark, "snapshots"))
+    return plan.drop("requested_at")
+
+
+def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add requests counted and listed per catalog and outcome, in request order."""
+    return ADD.batch_summary(_add_plan(Tables(spark, data_dir)))
+
+
+def write_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write all catalogs and their history to a new folder; returns the catalog read back."""
+    from pkgledger import context
+    t = Tables(spark, data_dir)
+    return SNAP.write_snapshot(spark, _entries(t), t.change_log, target or context.new_run_dir(spark, "snapshots"))
