@@ -10,12 +10,20 @@ return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pkgledger.functions import files as FN
 
 from pkgledger.operators import approvals as AP
+from pkgledger.operators import builds as B
 from pkgledger.operators import catalog as C
+from pkgledger.operators import drift as DR
 from pkgledger.operators import fleet as FL
 from pkgledger.operators import recipes as R
+from pkgledger.operators import reports as RP
 from pkgledger.plans import add as ADD
+from pkgledger.plans import hosts as PH
+from pkgledger.sources import exports as EXP
 from pkgledger.sources import host_dumps as HD
 from pkgledger.sources import registry as REG
 from pkgledger.sources import snapshots as SNAP
@@ -193,3 +201,274 @@ def write_snapshot(spark: SparkSession, data_dir: str, target: str | None = None
     from pkgledger import context
     t = Tables(spark, data_dir)
     return SNAP.write_snapshot(spark, _entries(t), t.change_log, target or context.new_run_dir(spark, "snapshots"))
+
+
+# -- drift -------------------------------------------------------------------------
+
+class _Fleet:
+    """Shared intermediate results of one job run, built lazily from the tables."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.t = Tables(spark, data_dir)
+        self.spark = spark
+        self._cache: dict[str, DataFrame] = {}
+
+    def _get(self, key, make):
+        if key not in self._cache:
+            self._cache[key] = make()
+        return self._cache[key]
+
+    @property
+    def entries(self) -> DataFrame:
+        return self._get("entries", lambda: C.catalog_entries(self.t.packages))
+
+    @property
+    def dumps(self) -> DataFrame:
+        return self._get("dumps", lambda: self.t.host_dumps)
+
+    @property
+    def built(self) -> DataFrame:
+        return self._get("built", lambda: HD.read_built(self.t.hosts, self.dumps))
+
+    @property
+    def installed(self) -> DataFrame:
+        return self._get("installed", lambda: HD.read_installed(self.dumps))
+
+    @property
+    def versions(self) -> DataFrame:
+        return self._get("versions", lambda: R.recipe_versions(self.entries, self.t.tree_files, self.t.version_probes))
+
+    @property
+    def stale(self) -> DataFrame:
+        return self._get("stale", lambda: DR.stale_builds(self.t.hosts, self.versions, self.built))
+
+    @property
+    def changes(self) -> DataFrame:
+        return self._get("changes", lambda: DR.upstream_changes(self.entries, self.t.repo_heads, self.t.tree_files))
+
+    @property
+    def update_plan(self) -> DataFrame:
+        def make():
+            updates = PH.catalog_updates(self.entries, self.changes, self.t.decisions, self.t.repo_heads)
+            return PH.plan_update(self.stale, updates)
+        return self._get("update_plan", make)
+
+    @property
+    def keyring(self) -> DataFrame:
+        return self._get("keyring", lambda: C.merge_keyring(self.t.change_log))
+
+    def matches(self) -> DataFrame:
+        """Stored files of each host matched to its catalog entries' recipe outputs."""
+        def make():
+            h = FL.followed_hosts(self.t.hosts)
+            outputs = (self.t.build_runs.select("host_id", "name", "package_files")
+                       .join(h, "host_id", "inner")
+                       .join(self.entries.select("catalog_id", "name"), ["catalog_id", "name"], "left_semi")
+                       .select("host_id", "name", F.explode("package_files").alias("output"))
+                       .distinct())
+            return B.match_artifacts(outputs, HD.repository_files(self.dumps))
+        return self._get("matches", make)
+
+    def remove_plan(self) -> DataFrame:
+        return self._get("remove_plan", lambda: PH.remove_plan(
+            self.t.hosts, self.entries, PH.removal_targets(self.t.change_log), self.built, self.installed,
+            self.matches()))
+
+
+def stale_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host and catalog entry: built version against the locked recipe's version."""
+    return _Fleet(spark, data_dir).stale
+
+
+def upstream_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files changed upstream inside each entry's recipe folder since its lock."""
+    return _Fleet(spark, data_dir).changes
+
+
+def review_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines added and removed in each changed recipe-folder file."""
+    t = Tables(spark, data_dir)
+    return DR.review_diff(_entries(t), t.repo_heads, t.tree_files)
+
+
+def build_plan(spark: SparkSession, data_dir: str, mode: str = "check") -> DataFrame:
+    """Skip, build or rebuild per host and catalog entry."""
+    return DR.build_plan(_Fleet(spark, data_dir).stale, mode)
+
+
+def install_plan(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
+    """Install, replace, skip, reinstall or unavailable per host and catalog entry."""
+    f = _Fleet(spark, data_dir)
+    return DR.install_plan(f.t.hosts, f.entries, f.built, f.installed, force)
+
+
+def update_packages(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None,
+                    ts: str = "2027-01-01 00:00:00") -> DataFrame:
+    """Decide per host and entry whether an upstream or VCS change is taken, and move locks.
+
+    Each approved recipe change moves its entry's lock once; the catalogs with
+    the moved locks and the history with one ``update`` row per moved lock are
+    written as a new snapshot (``snapshot_dir`` or a fresh shared folder).
+    """
+    from pkgledger import context
+    f = _Fleet(spark, data_dir)
+    plan = f.update_plan.persist()
+    moved = PH.moved_locks(plan)
+    catalog = PH.relocked_catalog(f.entries, moved)
+    history = f.t.change_log.unionByName(PH.update_changes(f.entries, moved, f.t.change_log, ts))
+    SNAP.write_snapshot(spark, catalog, history, snapshot_dir or context.new_run_dir(spark, "snapshots"))
+    return plan.select("host_id", "catalog_id", "name", "outcome", "new_rev")
+
+
+def build_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host: whether its build batch was fully built and may be installed."""
+    f = _Fleet(spark, data_dir)
+    return PH.build_gate(DR.build_plan(f.stale, "check"), f.t.build_runs)
+
+
+def upgrade_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host: install what the update step changed and built; report failures."""
+    f = _Fleet(spark, data_dir)
+    return PH.upgrade_plan(f.update_plan, f.t.build_runs)
+
+
+def remove_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host and removed package: what to drop, which files go, what to uninstall."""
+    return _Fleet(spark, data_dir).remove_plan()
+
+
+def match_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored files of each host that belong to a catalog entry's recipe outputs."""
+    return _Fleet(spark, data_dir).matches()
+
+
+def export_host_plans(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
+    """Write each host's build, install and remove plan to its own folder.
+
+    Only the folders of hosts in this run are replaced (dynamic partition
+    overwrite); a manifest with row counts per host is written beside them.
+    Returns every row written.
+    """
+    from pkgledger import context
+    f = _Fleet(spark, data_dir)
+    plans = PH.host_plans(DR.build_plan(f.stale, "check"),
+                          DR.install_plan(f.t.hosts, f.entries, f.built, f.installed),
+                          f.remove_plan())
+    target = export_dir or f"{context.shared_dir(spark)}/pkgledger/host_plans"
+    return EXP.export_host_plans(spark, plans, target)
+
+
+# -- builds ------------------------------------------------------------------------
+
+def ingest_build_runs(spark: SparkSession, data_dir: str, runs_dir: str | None = None) -> DataFrame:
+    """One current row per build run; upserted into a runs table keyed by run id."""
+    from pkgledger import context
+    t = Tables(spark, data_dir)
+    target = runs_dir or f"{context.shared_dir(spark)}/pkgledger/runs"
+    return EXP.upsert_runs(spark, B.chosen_reports(t.build_runs), target)
+
+
+def triage_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: succeeded, and whether its log shows an untrusted signing key."""
+    return B.triage_builds(Tables(spark, data_dir).build_runs)
+
+
+def build_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per package: how often builds fail and how many show a missing key."""
+    return B.failure_rates(Tables(spark, data_dir).build_runs)
+
+
+def failure_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed builds grouped by their masked first error line."""
+    return B.failure_signatures(Tables(spark, data_dir).build_runs)
+
+
+def missing_pgp_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog, keys failed builds asked for that its keyring lacks."""
+    f = _Fleet(spark, data_dir)
+    return B.missing_pgp_keys(f.t.hosts, f.t.build_runs, f.keyring)
+
+
+def flaky_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host-package pairs whose builds keep switching between success and failure."""
+    return B.flaky_builds(Tables(spark, data_dir).build_runs)
+
+
+def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host-package pairs whose latest build failed, with the streak."""
+    return B.failure_streaks(Tables(spark, data_dir).build_runs)
+
+
+def publish_builds(spark: SparkSession, data_dir: str, listing_dir: str | None = None) -> DataFrame:
+    """New repository listing per host after publishing the latest successful builds.
+
+    The listing is written (``listing_dir`` or a fresh shared folder) and
+    returned as read back.
+    """
+    from pkgledger import context
+    f = _Fleet(spark, data_dir)
+    listing = B.publish_builds(f.built, f.t.build_runs)
+    return EXP.write_listing(spark, listing, listing_dir or context.new_run_dir(spark, "listings"))
+
+
+def build_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 build seconds per package."""
+    return B.duration_quantiles(Tables(spark, data_dir).build_runs)
+
+
+def orphan_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Package files no longer referenced by the host's repository listing."""
+    f = _Fleet(spark, data_dir)
+    files = HD.repository_files(f.dumps).where(FN.is_package_file("file_name"))
+    return B.orphan_artifacts(files, f.built)
+
+
+def foreign_installs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installed packages that no repository the host knows lists."""
+    f = _Fleet(spark, data_dir)
+    return RP.foreign_installs(f.installed, HD.listed_names(f.dumps))
+
+
+def ingest_host_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Classify every distinct dump line; write clean tables and quarantine the rest."""
+    from pkgledger import context
+    t = Tables(spark, data_dir)
+    classified = HD.classify_lines(t.hosts, t.host_dumps)
+    return EXP.write_ingested(spark, classified, out_dir or context.new_run_dir(spark, "ingest"))
+
+
+# -- fleet reports -----------------------------------------------------------------
+
+def fleet_drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog: host-package pairs per build state."""
+    return RP.fleet_drift_summary(_Fleet(spark, data_dir).stale)
+
+
+def version_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog entry: installed versions in use across the catalog's hosts."""
+    f = _Fleet(spark, data_dir)
+    return RP.version_skew(f.t.hosts, f.entries, f.versions, f.installed)
+
+
+def host_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host: how much of its catalog is built and installed at target."""
+    f = _Fleet(spark, data_dir)
+    return RP.host_compliance(f.t.hosts, f.entries, f.versions, f.built, f.installed)
+
+
+def package_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct hosts and versions per installed package."""
+    return RP.package_reach_approx(_Fleet(spark, data_dir).installed)
+
+
+def pending_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries with upstream changes still waiting for review or merge."""
+    f = _Fleet(spark, data_dir)
+    return RP.pending_approvals(f.t.hosts, f.entries, f.changes, f.t.decisions)
+
+
+def init_catalog_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Create the shared catalog store with each catalog's entries and trusted keys."""
+    from pkgledger import context
+    f = _Fleet(spark, data_dir)
+    return EXP.init_catalog_store(spark, f.entries, f.keyring, store_dir or context.new_run_dir(spark, "store"))

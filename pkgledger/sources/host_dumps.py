@@ -65,3 +65,34 @@ def repository_files(host_dumps: DataFrame) -> DataFrame:
             .select("host_id", trim_ws("line").alias("file_name"))
             .where(F.col("file_name") != "")
             .distinct())
+
+
+def classify_lines(hosts: DataFrame, host_dumps: DataFrame) -> DataFrame:
+    """Every distinct trimmed dump line with its kind and how many raw rows carried it.
+
+    ``sync``: ``built`` (the host's own repository), ``other_repo`` or ``bad``;
+    ``local``: ``installed`` (exactly two fields) or ``bad``; ``files``:
+    ``signature``, ``package`` or ``other``.  Lines are counted per host before
+    the host table is joined, so repeated lines cost nothing downstream.
+    """
+    from pkgledger.functions.files import is_package_file
+    lines = (host_dumps.select("host_id", "source", trim_ws("line").alias("line"))
+             .where(F.col("line") != "")
+             .groupBy("host_id", "source", "line").agg(F.count(F.lit(1)).alias("n")))
+    repos = hosts.select("host_id", F.col("repo_name").alias("repo"), F.lit(True).alias("known"))
+    f = F.split(F.col("line"), r"\s+")
+    first = field(f, 1)
+    sync = (F.when(F.col("known").isNull() | (F.size(f) < 3), F.lit("bad"))
+            .when(first == F.col("repo"), F.lit("built"))
+            .when(first.rlike(REPO_NAME_PATTERN), F.lit("other_repo"))
+            .otherwise(F.lit("bad")))
+    local = F.when(F.size(f) == 2, F.lit("installed")).otherwise(F.lit("bad"))
+    files = (F.when(F.col("line").endswith(".sig"), F.lit("signature"))
+             .when(is_package_file("line"), F.lit("package"))
+             .otherwise(F.lit("other")))
+    kind = (F.when(F.col("source") == SYNC, sync)
+            .when(F.col("source") == LOCAL, local)
+            .when(F.col("source") == FILES, files)
+            .otherwise(F.lit("bad")))
+    return (lines.join(repos, "host_id", "left")
+            .select("host_id", "source", "line", kind.alias("kind"), F.col("n").cast("long").alias("n")))
