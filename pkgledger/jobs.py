@@ -19,6 +19,7 @@ from pkgledger.operators import builds as B
 from pkgledger.operators import catalog as C
 from pkgledger.operators import drift as DR
 from pkgledger.operators import fleet as FL
+from pkgledger.operators import graph as G
 from pkgledger.operators import recipes as R
 from pkgledger.operators import reports as RP
 from pkgledger.plans import add as ADD
@@ -472,3 +473,51 @@ def init_catalog_store(spark: SparkSession, data_dir: str, store_dir: str | None
     from pkgledger import context
     f = _Fleet(spark, data_dir)
     return EXP.init_catalog_store(spark, f.entries, f.keyring, store_dir or context.new_run_dir(spark, "store"))
+
+
+# -- dependency graph --------------------------------------------------------------
+
+def dependency_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every package's transitive dependencies with the shortest path length."""
+    return G.dependency_closure(G.distinct_edges(Tables(spark, data_dir).depends))
+
+
+def reverse_dependency_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per package in the graph: how many packages depend on it, directly and transitively."""
+    edges = G.distinct_edges(Tables(spark, data_dir).depends)
+    return G.reverse_dependency_counts(edges, G.dependency_closure(edges))
+
+
+def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of packages that all reach each other, and self-dependent packages."""
+    return G.dependency_cycles(G.dependency_closure(G.distinct_edges(Tables(spark, data_dir).depends)))
+
+
+def build_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build level of every catalog entry within its catalog."""
+    t = Tables(spark, data_dir)
+    return G.build_levels(_entries(t), G.distinct_edges(t.depends))
+
+
+def missing_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host: transitive dependencies of its catalog packages that it lacks."""
+    f = _Fleet(spark, data_dir)
+    pairs = FL.host_pairs(f.t.hosts, f.entries.select("catalog_id", "name")).select("host_id", "name")
+    return G.missing_dependencies(pairs, G.distinct_edges(f.t.depends), f.installed)
+
+
+def removal_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host: installed packages depending on a package being removed."""
+    f = _Fleet(spark, data_dir)
+    targets = (FL.followed_hosts(f.t.hosts).join(PH.removal_targets(f.t.change_log), "catalog_id", "inner")
+               .join(f.installed.select("host_id", "name"), ["host_id", "name"], "left_semi")
+               .select("host_id", "name"))
+    return G.removal_cascade(targets, G.distinct_edges(f.t.depends), f.installed)
+
+
+def update_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per entry changed upstream: hosts with it installed and installed dependents."""
+    f = _Fleet(spark, data_dir)
+    changed = DR.file_change_counts(f.changes)
+    closure = G.dependency_closure(G.distinct_edges(f.t.depends))
+    return G.update_impact(f.t.hosts, changed, f.installed, closure)
