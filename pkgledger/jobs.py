@@ -28,6 +28,7 @@ from pkgledger.sources import exports as EXP
 from pkgledger.sources import host_dumps as HD
 from pkgledger.sources import registry as REG
 from pkgledger.sources import snapshots as SNAP
+from pkgledger.streaming import replicas as ST
 from pkgledger.tables import Tables
 
 DEFAULT_AS_OF = "2026-07-01 00:00:00"
@@ -521,3 +522,46 @@ def update_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     changed = DR.file_change_counts(f.changes)
     closure = G.dependency_closure(G.distinct_edges(f.t.depends))
     return G.update_impact(f.t.hosts, changed, f.installed, closure)
+
+
+# -- streams -----------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, kind: str, out_dir: str | None, checkpoint_dir: str | None):
+    from pkgledger import context
+    base = context.new_run_dir(spark, kind)
+    return out_dir or f"{base}/state", checkpoint_dir or f"{base}/checkpoint"
+
+
+def follow_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   checkpoint_dir: str | None = None) -> DataFrame:
+    """Replica of every catalog kept current from the change history read as a stream.
+
+    Pass the same ``out_dir`` and ``checkpoint_dir`` again to resume.
+    """
+    out, chk = _stream_dirs(spark, "follow_changes", out_dir, checkpoint_dir)
+    ST.follow_changes(ST.read_stream(spark, data_dir, "change_log", "change_log.parquet"), out, chk)
+    return ST.replica(spark, out)
+
+
+def latest_build_state(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       checkpoint_dir: str | None = None) -> DataFrame:
+    """Newest build run and its status per host and package, from build reports as a stream."""
+    out, chk = _stream_dirs(spark, "latest_build_state", out_dir, checkpoint_dir)
+    ST.latest_build_state(ST.read_stream(spark, data_dir, "build_runs", "build_runs.parquet"), out, chk)
+    return ST.build_state(spark, out)
+
+
+def change_rate_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       checkpoint_dir: str | None = None) -> DataFrame:
+    """Catalog changes per catalog, day and action, late rows included."""
+    out, chk = _stream_dirs(spark, "change_rate", out_dir, checkpoint_dir)
+    ST.change_rate(ST.read_stream(spark, data_dir, "change_log", "change_log.parquet"), out, chk)
+    return ST.change_rate_result(spark, out)
+
+
+def build_activity_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           checkpoint_dir: str | None = None) -> DataFrame:
+    """Hourly finished and failed builds per package, late reports included."""
+    out, chk = _stream_dirs(spark, "build_activity", out_dir, checkpoint_dir)
+    ST.build_activity(ST.read_stream(spark, data_dir, "build_runs", "build_runs.parquet"), out, chk)
+    return ST.build_activity_result(spark, out)
