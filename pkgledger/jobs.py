@@ -9,6 +9,8 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from pkgledger.operators import fleet as FL
 from pkgledger.operators import graph as G
 from pkgledger.operators import recipes as R
 from pkgledger.operators import reports as RP
+from pkgledger.operators import risk as RISK
+from pkgledger.operators import similarity as SIM
 from pkgledger.plans import add as ADD
 from pkgledger.plans import hosts as PH
 from pkgledger.sources import exports as EXP
@@ -565,3 +569,45 @@ def build_activity_windows(spark: SparkSession, data_dir: str, out_dir: str | No
     out, chk = _stream_dirs(spark, "build_activity", out_dir, checkpoint_dir)
     ST.build_activity(ST.read_stream(spark, data_dir, "build_runs", "build_runs.parquet"), out, chk)
     return ST.build_activity_result(spark, out)
+
+
+# -- targets, similarity, risk -------------------------------------------------------
+
+def select_targets(spark: SparkSession, data_dir: str, all: bool | None = True,
+                   names: DataFrame | str | None = None) -> DataFrame:
+    """Per-host targets of a whole-catalog command (``all``) or of per-host name lists.
+
+    ``names`` is a ``(host_id, name)`` DataFrame, or ``"installed"`` for each
+    host's installed packages.  Exactly one of ``all`` and ``names`` must be
+    given.
+    """
+    f = _Fleet(spark, data_dir)
+    if isinstance(names, str):
+        if names != "installed":
+            raise ValueError("names must be a DataFrame of (host_id, name) or 'installed'")
+        names = f.installed.select("host_id", "name")
+    return FL.select_targets(f.t.hosts, f.entries, all=all, names=names)
+
+
+def similar_catalogs(spark: SparkSession, data_dir: str, threshold: float = SIM.THRESHOLD) -> DataFrame:
+    """Pairs of catalogs whose entry names overlap strongly."""
+    return SIM.similar_catalogs(_entries(Tables(spark, data_dir)), threshold)
+
+
+def build_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host and catalog entry, the modelled chance that its next build fails.
+
+    The model is trained on the history up to the median finish time, checked
+    on the builds after the upper quartile (``heldout_auc``), and applied to
+    the whole history.
+    """
+    f = _Fleet(spark, data_dir)
+    runs = RISK.runs_table(f.t.build_runs).persist()
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', finished_at)")
+    q = runs.agg(F.percentile_approx(micros, [0.5, 0.75], 10000).alias("q"), F.max(micros).alias("mx")).first()
+    epoch = dt.datetime(1970, 1, 1)
+    at = [epoch + dt.timedelta(microseconds=int(v)) for v in (q["q"][0], q["q"][1], q["mx"] + 1)]
+    targets = FL.host_pairs(f.t.hosts, f.entries.select("catalog_id", "name")).select("host_id", "catalog_id", "name")
+    scored, held_out = RISK.failure_risk(runs, targets, at[0], at[1], at[2])
+    return scored.select("host_id", "catalog_id", "name", "risk",
+                         F.lit(held_out).cast("double").alias("heldout_auc"))

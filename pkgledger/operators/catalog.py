@@ -29,9 +29,13 @@ def catalog_entries(packages: DataFrame) -> DataFrame:
 
 
 def list_packages(entries: DataFrame) -> DataFrame:
-    """Each catalog's entries numbered by name in binary (code point) order."""
-    w = Window.partitionBy("catalog_id").orderBy("name")
-    return entries.select("catalog_id", F.row_number().over(w).cast("long").alias("seq"), "name")
+    """Each catalog's entries numbered by name in binary (code point) order.
+
+    Catalogs are skewed, so numbering uses range partitions rather than one
+    window task per catalog.
+    """
+    from pkgledger.operators.ordering import positions
+    return positions(entries.select("catalog_id", "name"), ["catalog_id"], ["name"]).select("catalog_id", "seq", "name")
 
 
 def source_usage(entries: DataFrame) -> DataFrame:

@@ -54,3 +54,29 @@ def classify_sources(entries: DataFrame) -> DataFrame:
         S.is_vcs("name").alias("is_vcs"),
         S.recipe_dir("pkgbuild_path").alias("recipe_dir"),
         S.recipe_url("git_url", "pkgbuild_path").alias("recipe_url"))
+
+
+def select_targets(hosts: DataFrame, entries: DataFrame, all: bool | None = True,
+                   names: DataFrame | None = None) -> DataFrame:
+    """Per-host targets ``(host_id, catalog_id, seq, name, known)``.
+
+    With ``all``: every entry of each followed catalog, numbered in the
+    catalog's processing order.  With ``names`` (``(host_id, name)``): each
+    host's names numbered in binary order, ``known`` when the name is an entry
+    of the host's catalog (``catalog_id`` is null for a host without one).
+    Exactly one of the two must be given.
+    """
+    from pkgledger.operators.catalog import list_packages
+    from pkgledger.operators.ordering import positions
+    if bool(all) == (names is not None):
+        raise ValueError("give exactly one of all=True or names")
+    if all:
+        ordered = list_packages(entries)
+        return (followed_hosts(hosts).join(ordered, "catalog_id", "inner")
+                .select("host_id", "catalog_id", "seq", "name", F.lit(True).alias("known")))
+    n = names.select("host_id", "name").distinct()
+    numbered = positions(n, ["host_id"], ["name"])
+    cat = hosts.select("host_id", "catalog_id")
+    known = entries.select("catalog_id", "name", F.lit(True).alias("k"))
+    return (numbered.join(cat, "host_id", "left").join(known, ["catalog_id", "name"], "left")
+            .select("host_id", "catalog_id", "seq", "name", F.coalesce("k", F.lit(False)).alias("known")))
