@@ -370,7 +370,7 @@ def ingest_build_runs(spark: SparkSession, data_dir: str, runs_dir: str | None =
     """One current row per build run; upserted into a runs table keyed by run id."""
     from pkgledger import context
     t = Tables(spark, data_dir)
-    target = runs_dir or f"{context.shared_dir(spark)}/pkgledger/runs"
+    target = runs_dir or context.new_run_dir(spark, "runs")
     return EXP.upsert_runs(spark, B.chosen_reports(t.build_runs), target)
 
 

@@ -49,7 +49,12 @@ def finished_runs(build_runs: DataFrame, **derived: Column) -> DataFrame:
     """Chosen reports of finished runs, with ``failed`` (exit code other than 0)."""
     return (chosen_reports(build_runs, **derived)
             .where(F.col("finished_at").isNotNull())
-            .withColumn("failed", F.col("exit_code") != 0))
+            .withColumn("failed", failed_exit(F.col("exit_code"))))
+
+
+def failed_exit(exit_code: Column) -> Column:
+    """A finished run failed unless its exit code is 0 (a missing code counts as failed)."""
+    return ~exit_code.eqNullSafe(0)
 
 
 def needs_pgp_key(log: str | Column = "log") -> Column:
@@ -60,7 +65,8 @@ def needs_pgp_key(log: str | Column = "log") -> Column:
 def triage_builds(build_runs: DataFrame) -> DataFrame:
     """Per run: succeeded (null while unfinished) and whether the log shows an untrusted key."""
     r = chosen_reports(build_runs, needs_pgp_key=needs_pgp_key())
-    return r.select("run_id", "host_id", "name", (F.col("exit_code") == 0).alias("succeeded"), "needs_pgp_key")
+    succeeded = F.when(F.col("finished_at").isNotNull(), F.col("exit_code").eqNullSafe(0))
+    return r.select("run_id", "host_id", "name", succeeded.alias("succeeded"), "needs_pgp_key")
 
 
 def failure_rates(build_runs: DataFrame) -> DataFrame:
@@ -89,7 +95,7 @@ def failure_signature(log: str | Column = "log") -> Column:
 
 def failure_signatures(build_runs: DataFrame) -> DataFrame:
     """Failed runs grouped by masked first error line: runs, hosts and packages per signature."""
-    sig = F.when(F.col("exit_code").isNotNull() & (F.col("exit_code") != 0), failure_signature())
+    sig = F.when(failed_exit(F.col("exit_code")), failure_signature())
     r = finished_runs(build_runs, signature=sig).where(F.col("failed"))
     return (r.groupBy("signature")
             .agg(F.count(F.lit(1)).alias("n_runs"), F.countDistinct("host_id").alias("n_hosts"),
@@ -98,8 +104,7 @@ def failure_signatures(build_runs: DataFrame) -> DataFrame:
 
 def cited_keys(build_runs: DataFrame) -> DataFrame:
     """``(run_id, host_id, name, key_id)`` for every untrusted key a failed run's log names."""
-    keys = F.when(F.col("exit_code").isNotNull() & (F.col("exit_code") != 0),
-                  F.regexp_extract_all("log", F.lit(UNKNOWN_KEY_PATTERN), 1))
+    keys = F.when(failed_exit(F.col("exit_code")), F.regexp_extract_all("log", F.lit(UNKNOWN_KEY_PATTERN), 1))
     r = finished_runs(build_runs, keys=keys).where(F.col("failed"))
     return (r.select("run_id", "host_id", "name", F.explode("keys").alias("key_id"))
             .select("run_id", "host_id", "name", F.upper("key_id").alias("key_id")).distinct())
@@ -184,7 +189,7 @@ def published_versions(build_runs: DataFrame) -> DataFrame:
     files = latest.select("host_id", "run_id", "finished_at", F.explode("package_files").alias("f"))
     return (files.where(FN.splits("f"))
             .select("host_id", FN.stem("f").alias("name"), FN.version("f").alias("version"),
-                    F.struct("finished_at", "run_id").alias("k"))
+                    F.struct("finished_at", "run_id", FN.version("f")).alias("k"))
             .groupBy("host_id", "name").agg(F.max_by("version", "k").alias("version")))
 
 

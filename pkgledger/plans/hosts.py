@@ -85,7 +85,7 @@ def build_gate(plan: DataFrame, build_runs: DataFrame) -> DataFrame:
     A skipped package counts as built; a build row counts only when its latest
     finished run succeeded.  Only ``all_built`` may install.
     """
-    latest = B.latest_finished(build_runs).select("host_id", "name", (F.col("exit_code") == 0).alias("ok"))
+    latest = B.latest_finished(build_runs).select("host_id", "name", F.col("exit_code").eqNullSafe(0).alias("ok"))
     j = plan.join(latest, ["host_id", "name"], "left")
     ok = (F.col("action") == "skip") | ((F.col("action") == "build") & F.coalesce("ok", F.lit(False)))
     g = j.groupBy("host_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(ok).alias("n_ok"))
@@ -102,12 +102,12 @@ def upgrade_plan(update_plan: DataFrame, build_runs: DataFrame) -> DataFrame:
     One failure does not block the other installs; ``host_failed`` flags every
     row of a host with at least one failed build.
     """
-    latest = B.latest_finished(build_runs).select("host_id", "name", "exit_code")
+    latest = B.latest_finished(build_runs).select("host_id", "name", "run_id", "exit_code")
     j = update_plan.select("host_id", "name", F.col("outcome").alias("update_outcome")).join(
         latest, ["host_id", "name"], "left")
     outcome = (F.when(F.col("update_outcome") == "no_change", F.lit("not_updated"))
-               .when(F.col("exit_code").isNull(), F.lit("awaiting_build"))
-               .when(F.col("exit_code") == 0, F.lit("installed"))
+               .when(F.col("run_id").isNull(), F.lit("awaiting_build"))
+               .when(F.col("exit_code").eqNullSafe(0), F.lit("installed"))
                .otherwise(F.lit("build_failed")))
     rows = j.select("host_id", "name", "update_outcome", outcome.alias("outcome"))
     failed_hosts = (rows.where(F.col("outcome") == "build_failed").select("host_id").distinct()

@@ -3,18 +3,21 @@
 Sources are file streams over a folder with a declared schema (new files are
 new arrivals).  State lives in Spark's checkpointed state store:
 
-* ``follow_changes`` and ``latest_build_state`` keep, per key, the winning row
-  of a streaming ``max_by`` aggregate.  A later-arriving row with a smaller
-  ordering value never replaces it, a re-delivered row changes nothing, and a
-  winning ``remove`` stays in state as a tombstone so an older ``add`` cannot
-  revive the package.
-* ``change_rate`` and ``build_activity`` de-duplicate deliveries within an
-  event-time watermark wide enough for the stated lateness, then count per
-  event-time window.
-
-Every query runs with ``trigger(availableNow=True)`` and ``update`` output
-into a versioned upsert sink; restarting with the same checkpoint and output
-folders resumes where the last run stopped, without loss or duplicates.
+* ``follow_changes`` keeps, per package, the winning row of a streaming
+  ``max_by`` aggregate.  A later-arriving row with a smaller ``seq`` never
+  replaces it, a re-delivered row changes nothing, and a winning ``remove``
+  stays in state as a tombstone so an older ``add`` cannot revive the package.
+* ``change_rate`` de-duplicates deliveries within an event-time watermark wide
+  enough for the stated lateness, then counts per event-time window.
+* ``latest_build_state`` and ``build_activity`` must count each run id once by
+  its best report, even when reports of one run id arrive in different
+  batches with different contents.  Each micro-batch merges its reports into
+  a runs table keyed by run id and then recomputes only the keys (host and
+  package, or package and hour) whose runs changed.
+
+Every query runs with ``trigger(availableNow=True)`` into versioned tables
+written per batch id; restarting with the same checkpoint and output folders
+resumes where the last run stopped, without loss or duplicates.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pkgledger.streaming.sinks import latest_or_empty, upsert_version
+from pkgledger.streaming.sinks import latest_or_empty, read_latest, upsert_version
 from pkgledger.tables import SCHEMAS
 
 # Change rows may arrive this long after later-stamped rows and must still count.
@@ -51,6 +54,19 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str
     return r.load(source_dir)
 
 
+def _run_batches(stream: DataFrame, checkpoint_dir: str, step, name: str) -> None:
+    """Run ``step(batch, batch_id)`` over every available micro-batch (append mode), then stop."""
+    q = (stream.writeStream.outputMode("append")
+         .option("checkpointLocation", checkpoint_dir)
+         .foreachBatch(step)
+         .trigger(availableNow=True)
+         .queryName(name)
+         .start())
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+
+
 def _run(stream: DataFrame, out_dir: str, checkpoint_dir: str, keys: list[str], name: str) -> None:
     q = (stream.writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint_dir)
@@ -92,20 +108,75 @@ BUILD_STATE = T.StructType([
     T.StructField("run_id", T.LongType()), T.StructField("started_at", T.TimestampNTZType()),
     T.StructField("finished_at", T.TimestampNTZType()), T.StructField("exit_code", T.IntegerType()),
 ])
+RUN_STATE = T.StructType([
+    T.StructField("run_id", T.LongType()), T.StructField("host_id", T.LongType()),
+    T.StructField("name", T.StringType()), T.StructField("started_at", T.TimestampNTZType()),
+    T.StructField("finished_at", T.TimestampNTZType()), T.StructField("exit_code", T.IntegerType()),
+    T.StructField("log_len", T.IntegerType()),
+])
+_RUN_FIELDS = [f.name for f in RUN_STATE.fields]
+
+
+def _report_order() -> F.Column:
+    return F.struct(F.col("finished_at").isNotNull(), "finished_at", "exit_code", "log_len")
+
+
+def _upsert_runs(batch: DataFrame, batch_id: int, runs_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Merge a batch of reports into the runs table (one chosen report per run id).
+
+    Returns the new runs table, and the previous and new chosen reports of
+    the runs this batch touched, so callers can refresh only what moved.
+    """
+    spark = batch.sparkSession
+    incoming = batch.select(*[c for c in _RUN_FIELDS if c != "log_len"], F.length("log").alias("log_len"))
+    touched = incoming.select("run_id").distinct()
+    prev = read_latest(spark, runs_dir, RUN_STATE, before=batch_id)
+    old = (prev.join(touched, "run_id", "left_semi") if prev is not None
+           else spark.createDataFrame([], RUN_STATE))
+    rec = F.struct(*[c for c in _RUN_FIELDS if c != "run_id"])
+    chosen = (old.unionByName(incoming).groupBy("run_id").agg(F.max_by(rec, _report_order()).alias("r"))
+              .select("run_id", "r.*"))
+    runs = chosen if prev is None else prev.join(touched, "run_id", "left_anti").unionByName(chosen)
+    runs.write.mode("overwrite").parquet(f"{runs_dir}/batch_id={batch_id}")
+    new_runs = spark.read.schema(RUN_STATE).parquet(f"{runs_dir}/batch_id={batch_id}")
+    new_touched = new_runs.join(touched, "run_id", "left_semi")
+    return new_runs, old, new_touched
+
+
+def _replace_keys(spark, out_dir: str, batch_id: int, schema, keys: list[str], affected: DataFrame,
+                  fresh: DataFrame) -> None:
+    prev = read_latest(spark, out_dir, schema, before=batch_id)
+    table = fresh if prev is None else prev.join(affected, keys, "left_anti").unionByName(fresh)
+    table.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
 
 def latest_build_state(reports: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
-    """Keep the newest run per host and package, with its best report, current."""
-    rec = F.struct("run_id", "started_at", "finished_at", "exit_code")
-    order = F.struct("started_at", "run_id", F.col("finished_at").isNotNull(), "finished_at", "exit_code",
-                     F.length("log"))
-    state = (reports.groupBy("host_id", "name").agg(F.max_by(rec, order).alias("w"))
-             .select("host_id", "name", "w.*"))
-    _run(state, out_dir, checkpoint_dir, ["host_id", "name"], "latest_build_state")
+    """Keep the newest run per host and package, with its chosen report, current.
+
+    Each micro-batch first merges its reports into a runs table keyed by run
+    id (so a run id counts once, with its best report, whenever its reports
+    arrive), then recomputes the newest run only for the host-package pairs
+    whose runs changed.  A late report of an older run therefore never
+    replaces a newer one, and re-delivered reports change nothing.
+    """
+    runs_dir = f"{out_dir}/runs"
+    state_dir = f"{out_dir}/state"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        runs, old, new = _upsert_runs(batch, batch_id, runs_dir)
+        affected = old.select("host_id", "name").unionByName(new.select("host_id", "name")).distinct()
+        rec = F.struct("run_id", "started_at", "finished_at", "exit_code")
+        fresh = (runs.join(affected, ["host_id", "name"], "left_semi")
+                 .groupBy("host_id", "name").agg(F.max_by(rec, F.struct("started_at", "run_id")).alias("w"))
+                 .select("host_id", "name", "w.*"))
+        _replace_keys(spark, state_dir, batch_id, BUILD_STATE, ["host_id", "name"], affected, fresh)
+
+    _run_batches(reports, checkpoint_dir, step, "latest_build_state")
 
 
 def build_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_or_empty(spark, out_dir, BUILD_STATE)
+    return latest_or_empty(spark, f"{out_dir}/state", BUILD_STATE)
 
 
 CHANGE_RATE = T.StructType([
@@ -136,17 +207,33 @@ BUILD_ACTIVITY = T.StructType([
 
 
 def build_activity(reports: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
-    """Finished and failed builds per package and hour; each run counts once."""
-    counted = (reports.where(F.col("finished_at").isNotNull())
-               .withColumn("event", event_time("finished_at"))
-               .withWatermark("event", REPORT_LATENESS)
-               .dropDuplicatesWithinWatermark(["run_id"])
-               .groupBy("name", F.window("event", "1 hour").alias("w"),
-                        F.date_trunc("hour", "finished_at").alias("window_start"))
-               .agg(F.count(F.lit(1)).alias("n_finished"), F.count_if(F.col("exit_code") != 0).alias("n_failed"))
-               .select("name", "window_start", "n_finished", "n_failed"))
-    _run(counted, out_dir, checkpoint_dir, ["name", "window_start"], "build_activity")
+    """Finished and failed builds per package and hour; each run counts once, by its chosen report.
+
+    The runs table keyed by run id absorbs late and repeated reports; only the
+    package-hour windows whose runs changed are recounted, so a report that
+    arrives weeks late still lands in its own hour.
+    """
+    runs_dir = f"{out_dir}/runs"
+    state_dir = f"{out_dir}/state"
+
+    def windows(df: DataFrame) -> DataFrame:
+        return (df.where(F.col("finished_at").isNotNull())
+                .select("name", F.date_trunc("hour", "finished_at").alias("window_start")))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        runs, old, new = _upsert_runs(batch, batch_id, runs_dir)
+        affected = windows(old).unionByName(windows(new)).distinct()
+        fresh = (runs.where(F.col("finished_at").isNotNull())
+                 .withColumn("window_start", F.date_trunc("hour", "finished_at"))
+                 .join(affected, ["name", "window_start"], "left_semi")
+                 .groupBy("name", "window_start")
+                 .agg(F.count(F.lit(1)).alias("n_finished"),
+                      F.count_if(~F.col("exit_code").eqNullSafe(0)).alias("n_failed")))
+        _replace_keys(spark, state_dir, batch_id, BUILD_ACTIVITY, ["name", "window_start"], affected, fresh)
+
+    _run_batches(reports, checkpoint_dir, step, "build_activity")
 
 
 def build_activity_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_or_empty(spark, out_dir, BUILD_ACTIVITY)
+    return latest_or_empty(spark, f"{out_dir}/state", BUILD_ACTIVITY)
