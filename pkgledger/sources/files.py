@@ -81,15 +81,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toString().rstrip("/")
 
 
-def list_files(spark: SparkSession, root: str) -> list[str]:
-    """Every file under ``root``, recursively (names only, listed by the file system)."""
+def list_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
+    """Every file under ``root``, recursively, with its length (listed by the file system)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(root)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     it = fs.listFiles(p, True)
     out = []
     while it.hasNext():
-        out.append(it.next().getPath().toString())
+        st = it.next()
+        out.append((st.getPath().toString(), int(st.getLen())))
     return out
 
 
@@ -138,18 +139,21 @@ def read_trees(spark: SparkSession, root: str) -> DataFrame:
 
     Ordinary files are read by the binary file source; files whose names
     Spark's sources treat as hidden (``.SRCINFO``, say) are read on the
-    executors separately, so every exported file comes back.  File listings
+    executors separately, and empty files (which file scans skip) come from
+    the listing, so every exported file comes back.  File listings
     spell names as stored, so only the repository folder is URL-decoded.
     File bytes are decoded as UTF-8; carriage returns and non-ASCII text are
     kept.
     """
     prefix = qualified(spark, root) + "/"
     files = list_files(spark, root)
-    visible = [f for f in files if not _hidden(f)]
-    hidden = [f for f in files if _hidden(f)]
-    parts_empty = T.StructType([T.StructField("path", T.StringType()), T.StructField("content", T.BinaryType())])
-    raw = (spark.read.format("binaryFile").load(visible).select("path", "content") if visible
-           else spark.createDataFrame([], parts_empty))
+    visible = [f for f, n in files if n > 0 and not _hidden(f)]
+    hidden = [f for f, n in files if n > 0 and _hidden(f)]
+    empty = [f for f, n in files if n == 0]
+    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("content", T.BinaryType())])
+    raw = spark.createDataFrame([(f, b"") for f in empty], schema)
+    if visible:
+        raw = raw.unionByName(spark.read.format("binaryFile").load(visible).select("path", "content"))
     if hidden:
         raw = raw.unionByName(_read_with_pyarrow(spark, hidden))
     parts = F.split(F.substring("path", len(prefix) + 1, 1 << 30), "/", -1)
