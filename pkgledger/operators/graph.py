@@ -54,6 +54,7 @@ def _frontier_loop(start: DataFrame, step, keys: list[str]) -> DataFrame:
 
 def dependency_closure(edges: DataFrame) -> DataFrame:
     """Every ``(name, depends_on)`` reachable by one or more edges, with the shortest depth."""
+    edges, _ = _materialize(edges.select("name", "depends_on"))
     e = edges.select(F.col("name").alias("via"), F.col("depends_on").alias("next"))
     start = edges.select("name", "depends_on", F.lit(1).alias("depth"))
 
@@ -139,7 +140,8 @@ def missing_dependencies(pairs: DataFrame, edges: DataFrame, installed: DataFram
     expanded; a reached package that is installed is neither reported nor
     expanded.  A target reached from another target is reported at that depth.
     """
-    inst = installed.select("host_id", "name")
+    inst, _ = _materialize(installed.select("host_id", "name"))
+    edges, _ = _materialize(edges.select("name", "depends_on"))
     e = edges.select(F.col("name").alias("node"), "depends_on")
 
     def expand(frontier: DataFrame) -> DataFrame:
@@ -159,7 +161,8 @@ def removal_cascade(targets: DataFrame, edges: DataFrame, installed: DataFrame)
     ``targets`` is ``(host_id, name)`` of installed packages being removed
     (depth 0); edges are walked backwards through installed packages only.
     """
-    inst = installed.select("host_id", "name")
+    inst, _ = _materialize(installed.select("host_id", "name"))
+    edges, _ = _materialize(edges.select("name", "depends_on"))
     back = edges.select(F.col("depends_on").alias("node"), F.col("name").alias("dependent"))
 
     def step(frontier: DataFrame) -> DataFrame:
