@@ -126,15 +126,23 @@ def missing_pgp_keys(hosts: DataFrame, build_runs: DataFrame, keyring: DataFrame
 
 
 def flaky_builds(build_runs: DataFrame) -> DataFrame:
-    """Host-package pairs whose finished runs switch between success and failure at least twice."""
-    from pyspark.sql import Window
-    r = finished_runs(build_runs)
-    w = Window.partitionBy("host_id", "name").orderBy("started_at", "run_id")
-    flips = (r.select("host_id", "name", "failed",
-                      (F.lag("failed").over(w) != F.col("failed")).cast("int").alias("flip")))
-    return (flips.groupBy("host_id", "name")
+    """Host-package pairs whose finished runs switch between success and failure at least twice.
+
+    Runs are numbered within their pair by ``(started_at, run_id)`` with
+    range-partitioned positions, and each run is joined to the next one by
+    ``(host_id, name, position + 1)``: an equi-join on unique keys, so a pair
+    with a huge history is spread over many tasks instead of one window.
+    """
+    from pkgledger.operators.ordering import positions
+    r = finished_runs(build_runs).select("host_id", "name", "started_at", "run_id", "failed")
+    numbered = positions(r, ["host_id", "name"], ["started_at", "run_id"], "pos").select(
+        "host_id", "name", "pos", "failed")
+    nxt = numbered.select("host_id", "name", (F.col("pos") - 1).alias("pos"), F.col("failed").alias("next_failed"))
+    pairs = numbered.join(nxt, ["host_id", "name", "pos"], "left")
+    return (pairs.groupBy("host_id", "name")
             .agg(F.count(F.lit(1)).alias("n_runs"), F.count_if("failed").alias("n_failed"),
-                 F.coalesce(F.sum("flip"), F.lit(0)).cast("long").alias("n_flips"))
+                 F.count_if(F.col("next_failed").isNotNull() & (F.col("next_failed") != F.col("failed")))
+                 .alias("n_flips"))
             .where(F.col("n_flips") >= 2))
 
 

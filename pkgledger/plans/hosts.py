@@ -9,7 +9,7 @@ never windows over a host's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pkgledger.functions import sources as S
@@ -63,17 +63,14 @@ def relocked_catalog(entries: DataFrame, moved: DataFrame) -> DataFrame:
 
 
 def update_changes(entries: DataFrame, moved: DataFrame, change_log: DataFrame, ts) -> DataFrame:
-    """``update`` history rows for moved locks, numbered after each catalog's last commit.
-
-    The numbering window spans one catalog's moved entries, which is bounded
-    by the catalog's size, not by the fleet.
-    """
+    """``update`` history rows for moved locks, numbered after each catalog's last commit in name order."""
+    from pkgledger.operators.ordering import positions
     last = change_log.groupBy("catalog_id").agg(F.max("seq").alias("last_seq"))
-    w = Window.partitionBy("catalog_id").orderBy("name")
-    return (moved.join(entries.select("catalog_id", "name", "git_url", "pkgbuild_path"), ["catalog_id", "name"])
+    numbered = positions(moved.select("catalog_id", "name", "new_rev"), ["catalog_id"], ["name"], "pos")
+    return (numbered.join(entries.select("catalog_id", "name", "git_url", "pkgbuild_path"), ["catalog_id", "name"])
             .join(last, "catalog_id", "left")
             .select("catalog_id",
-                    (F.coalesce("last_seq", F.lit(0)) + F.row_number().over(w)).cast("long").alias("seq"),
+                    (F.coalesce("last_seq", F.lit(0)) + F.col("pos")).cast("long").alias("seq"),
                     F.lit(ts).cast("timestamp_ntz").alias("ts"), F.lit("update").alias("action"), "name",
                     "git_url", "pkgbuild_path", F.col("new_rev").alias("rev"),
                     F.lit(None).cast("string").alias("fingerprint"), F.lit(None).cast("string").alias("armored")))

@@ -21,6 +21,20 @@ FILES = "files"
 REPO_NAME_PATTERN = r"^[A-Za-z0-9._-]+\z"
 
 
+def read_dump_files(spark, path: str) -> DataFrame:
+    """Raw dumps kept as text files ``<path>/host_id=<id>/<source>.txt`` as host_dumps rows.
+
+    ``source`` is the file name without extension (``sync``, ``local`` or
+    ``files``); every line becomes one row, blank lines included, so the
+    parsers above see exactly what the host wrote.
+    """
+    meta = F.col("_metadata.file_path")
+    return (spark.read.option("recursiveFileLookup", "true").text(path)
+            .select(F.regexp_extract(meta, r"host_id=([0-9]+)/", 1).cast("long").alias("host_id"),
+                    F.regexp_extract(meta, r"([^/]+)\.txt\z", 1).alias("source"),
+                    F.col("value").alias("line")))
+
+
 def _parsed(host_dumps: DataFrame, source: str) -> DataFrame:
     return (host_dumps.where(F.col("source") == source)
             .select("host_id", fields("line").alias("f")))

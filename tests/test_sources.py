@@ -96,3 +96,44 @@ def test_runs_upsert_is_idempotent(spark, data_root, scratch):
     first = sorted(tuple(r) for r in jobs.ingest_build_runs(spark, d, runs_dir=scratch).collect())
     second = sorted(tuple(r) for r in jobs.ingest_build_runs(spark, d, runs_dir=scratch).collect())
     assert first == second
+
+
+def test_dump_files_parse_like_the_table(spark, scratch):
+    from pkgledger.sources.host_dumps import read_built, read_dump_files, read_installed
+    folder = os.path.join(_local(scratch), "host_id=4")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "sync.txt"), "w") as fh:
+        fh.write("custom foo 1.0-1 [installed]\nextra bar 2-1\nwarning: stale db\n")
+    with open(os.path.join(folder, "local.txt"), "w") as fh:
+        fh.write("foo 1.0-1\r\n\nbar 2-1\n")
+    dumps = read_dump_files(spark, scratch)
+    hosts = spark.createDataFrame([(4, "h", 1, "custom", "x86_64")], "host_id long, hostname string, catalog_id long, "
+                                  "repo_name string, arch string")
+    assert sorted(tuple(r) for r in read_built(hosts, dumps).collect()) == [(4, "foo", "1.0-1")]
+    assert sorted(tuple(r) for r in read_installed(dumps).collect()) == [(4, "bar", "2-1"), (4, "foo", "1.0-1")]
+
+
+def test_add_and_update_record_their_changes(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from pkgledger.tables import read_table
+    d = os.path.join(data_root, "sf0.01")
+    log = read_table(spark, d, "change_log")
+    last = {r.catalog_id: r.m for r in log.groupBy("catalog_id").agg(F.max("seq").alias("m")).collect()}
+
+    plan = jobs.add_packages(spark, d, snapshot_dir=f"{scratch}/add")
+    added = {(r.catalog_id, r.name): r.rev for r in plan.where(F.col("outcome") == "added").collect()}
+    cat = {(r.catalog_id, r.name): r.locked_rev for r in SNAP.read_catalog(spark, f"{scratch}/add/packages").collect()}
+    assert all(cat[k] == v for k, v in added.items())
+    hist = SNAP.read_snapshot_history(spark, f"{scratch}/add")
+    new = [r for r in hist.collect() if r.seq > last.get(r.catalog_id, 0)]
+    assert sorted((r.catalog_id, r.name) for r in new) == sorted(added)
+    assert all(r.action == "add" for r in new)
+
+    upd = jobs.update_packages(spark, d, snapshot_dir=f"{scratch}/update")
+    moved = {(r.catalog_id, r.name): r.new_rev for r in upd.where(F.col("outcome") == "recipe_updated").collect()}
+    cat = {(r.catalog_id, r.name): r.locked_rev for r in SNAP.read_catalog(spark, f"{scratch}/update/packages").collect()}
+    assert all(cat[k] == v for k, v in moved.items())
+    rows = [r for r in SNAP.read_snapshot_history(spark, f"{scratch}/update").collect() if r.seq > last.get(r.catalog_id, 0)]
+    assert sorted((r.catalog_id, r.name) for r in rows) == sorted(moved)
+    assert len({(r.catalog_id, r.seq) for r in rows}) == len(rows)
