@@ -1,10 +1,11 @@
 """Where jobs keep the files they write.
 
 Jobs that write (snapshots, stores, plan folders, streaming checkpoints) put
-their output under a shared folder that every executor can reach.  The folder
-is the cluster's ``spark.checkpoint.dir``; a job never falls back to a
-machine-local temporary folder.  Each run writes into a fresh sub-folder, so
-re-running a job never collides with an earlier run.
+their output under a shared folder that every executor can reach: the
+cluster's ``spark.checkpoint.dir``, or else the session's warehouse folder
+(``spark.sql.warehouse.dir``), which is cluster-wide by design.  A job never
+falls back to a machine-local temporary folder.  Each run writes into a
+fresh sub-folder, so re-running a job never collides with an earlier run.
 """
 
 from __future__ import annotations
@@ -15,23 +16,22 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; fails when none is configured."""
+    """The cluster's shared checkpoint folder, else the warehouse folder."""
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        try:
-            d = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            d = None
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+        d = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not d:
+        raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
     return d.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable with the configured shared folder."""
+    """Make ``DataFrame.checkpoint()`` usable: use the configured folder, else one under the shared folder."""
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(spark) + "/rdd")
+        sc.setCheckpointDir(shared_dir(spark) + "/pkgledger/rdd-checkpoints")
 
 
 def new_run_dir(spark: SparkSession, kind: str) -> str:
