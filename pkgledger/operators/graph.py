@@ -1,11 +1,12 @@
 """Dependency graph: closures, reverse counts, cycles, build levels, host walks.
 
-Every walk is a breadth-first frontier loop written with DataFrame joins: the
-frontier is joined to the edge table, rows already reached are removed with an
-anti-join, and the new frontier is checkpointed to the shared checkpoint
-folder (``DataFrame.checkpoint``), which both materialises it and cuts the
-lineage so the plan does not grow with the number of rounds.  A round that
-reaches nothing new ends the loop; because each row can be reached only once
+Every walk is a loop of DataFrame joins: the rows found in the last round are
+joined to the edge table (breadth-first walks per host) or to all pairs found
+so far (path doubling for the all-pairs closure), rows already known are
+removed with an anti-join, and the new rows are checkpointed to the shared
+checkpoint folder (``DataFrame.checkpoint``), which both materialises them and
+cuts the lineage so the plan does not grow with the number of rounds.  A round
+that finds nothing new ends the loop; because each row can be found only once
 the loop always ends, cycles and self-edges included.
 """
 
@@ -53,17 +54,36 @@ def _frontier_loop(start: DataFrame, step, keys: list[str]) -> DataFrame:
 
 
 def dependency_closure(edges: DataFrame) -> DataFrame:
-    """Every ``(name, depends_on)`` reachable by one or more edges, with the shortest depth."""
-    edges, _ = _materialize(edges.select("name", "depends_on"))
-    e = edges.select(F.col("name").alias("via"), F.col("depends_on").alias("next"))
-    start = edges.select("name", "depends_on", F.lit(1).alias("depth"))
-
-    def step(frontier: DataFrame) -> DataFrame:
-        return (frontier.join(e, frontier["depends_on"] == e["via"], "inner")
-                .select("name", F.col("next").alias("depends_on"), (F.col("depth") + 1).alias("depth")))
-
-    return _frontier_loop(start, step, ["name", "depends_on"]).select(
-        "name", "depends_on", F.col("depth").cast("int").alias("depth"))
+    """Every ``(name, depends_on)`` reachable by one or more edges, with the shortest depth.
+
+    Path doubling: after round ``k`` every pair within ``2**k`` edges is known
+    with its shortest depth.  A pair first reachable in ``(2**(k-1), 2**k]``
+    edges splits at its midpoint into two known pairs, the longer of them
+    found in the previous round, so each round joins only the newest pairs
+    (the delta) with all known pairs, on both sides.  Rounds grow with the
+    logarithm of the longest shortest path instead of the path itself.
+    """
+    known, n = _materialize(edges.select("name", "depends_on", F.lit(1).alias("depth")).distinct())
+    delta = known
+    rnd = 0
+    while n > 0:
+        rnd += 1
+        k = known.select(F.col("name").alias("k_name"), F.col("depends_on").alias("k_dep"),
+                         F.col("depth").alias("k_depth"))
+        d = delta.select(F.col("name").alias("d_name"), F.col("depends_on").alias("d_dep"),
+                         F.col("depth").alias("d_depth"))
+        right = (d.join(k, F.col("d_dep") == F.col("k_name"), "inner")
+                 .select(F.col("d_name").alias("name"), F.col("k_dep").alias("depends_on"),
+                         (F.col("d_depth") + F.col("k_depth")).alias("depth")))
+        left = (k.join(d, F.col("k_dep") == F.col("d_name"), "inner")
+                .select(F.col("k_name").alias("name"), F.col("d_dep").alias("depends_on"),
+                        (F.col("k_depth") + F.col("d_depth")).alias("depth")))
+        fresh = (right.unionByName(left)
+                 .join(known.select("name", "depends_on"), ["name", "depends_on"], "left_anti")
+                 .groupBy("name", "depends_on").agg(F.min("depth").alias("depth")))
+        delta, n = _materialize(fresh, rnd)
+        known = known.unionByName(delta)
+    return known.select("name", "depends_on", F.col("depth").cast("int").alias("depth"))
 
 
 def all_names(edges: DataFrame) -> DataFrame:
