@@ -46,15 +46,17 @@ def read_built(hosts: DataFrame, host_dumps: DataFrame) -> DataFrame:
     A sync line counts when it has at least three fields and its first field is
     the host's ``repo_name``; lines of hosts missing from ``hosts`` are ignored.
     When one name is listed with several versions the greatest by binary string
-    order is kept.
+    order is kept.  Lines are reduced to one row per host, repository and name
+    (map-side) before the host table is joined; a host has one repository name,
+    so the join leaves one row per host and name.
     """
     sync = (_parsed(host_dumps, SYNC)
             .where(F.size("f") >= 3)
             .select("host_id", field(F.col("f"), 1).alias("repo"),
-                    field(F.col("f"), 2).alias("name"), field(F.col("f"), 3).alias("version")))
+                    field(F.col("f"), 2).alias("name"), field(F.col("f"), 3).alias("version"))
+            .groupBy("host_id", "repo", "name").agg(F.max("version").alias("version")))
     repos = hosts.select("host_id", F.col("repo_name").alias("repo"))
-    return (sync.join(repos, ["host_id", "repo"], "inner")
-            .groupBy("host_id", "name").agg(F.max("version").alias("version")))
+    return sync.join(repos, ["host_id", "repo"], "inner").select("host_id", "name", "version")
 
 
 def read_installed(host_dumps: DataFrame) -> DataFrame:
