@@ -611,3 +611,15 @@ def build_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     scored, held_out = RISK.failure_risk(runs, targets, at[0], at[1], at[2])
     return scored.select("host_id", "catalog_id", "name", "risk",
                          F.lit(held_out).cast("double").alias("heldout_auc"))
+
+
+def shadowed_packages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packages of each host's own repository that another repository also lists."""
+    t = Tables(spark, data_dir)
+    return RP.shadowed_packages(t.hosts, t.host_dumps)
+
+
+def build_time_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host: packages its check-mode build plan builds and their expected build time."""
+    f = _Fleet(spark, data_dir)
+    return RP.build_time_estimate(DR.build_plan(f.stale, "check"), B.duration_quantiles(f.t.build_runs))

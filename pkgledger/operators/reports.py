@@ -106,3 +106,43 @@ def pending_approvals(hosts: DataFrame, entries: DataFrame, changes: DataFrame,
     return (pending.join(hosts_per_catalog(hosts), "catalog_id", "left")
             .select("catalog_id", "name", "stage", F.col("n_files").cast("long").alias("n_files"),
                     F.coalesce("n_hosts", F.lit(0)).cast("long").alias("n_hosts")))
+
+
+def shadowed_packages(hosts: DataFrame, host_dumps: DataFrame) -> DataFrame:
+    """Packages of a host's own repository that another sync repository also lists.
+
+    The package manager takes the first repository that lists a name, so a
+    fleet-built package shadowed by a distribution package (or the reverse)
+    is a common source of drift.  One row per host, name and other
+    repository, with both versions.
+    """
+    from pkgledger.sources.host_dumps import REPO_NAME_PATTERN, SYNC
+    from pkgledger.functions.text import field, fields
+    lines = (host_dumps.where(F.col("source") == SYNC).select("host_id", fields("line").alias("f"))
+             .where((F.size("f") >= 3) & field(F.col("f"), 1).rlike(REPO_NAME_PATTERN))
+             .select("host_id", field(F.col("f"), 1).alias("repo"), field(F.col("f"), 2).alias("name"),
+                     field(F.col("f"), 3).alias("version"))
+             .groupBy("host_id", "repo", "name").agg(F.max("version").alias("version")))
+    own = (lines.join(hosts.select("host_id", F.col("repo_name").alias("repo")), ["host_id", "repo"], "inner")
+           .select("host_id", "name", F.col("version").alias("own_version"), F.col("repo").alias("own_repo")))
+    other = lines.select("host_id", "name", F.col("repo").alias("other_repo"), F.col("version").alias("other_version"))
+    return (own.join(other, ["host_id", "name"], "inner")
+            .where(F.col("other_repo") != F.col("own_repo"))
+            .select("host_id", "name", "own_version", "other_repo", "other_version"))
+
+
+def build_time_estimate(plan: DataFrame, durations: DataFrame) -> DataFrame:
+    """Per host: packages to build and the expected build time from fleet-wide medians.
+
+    ``plan`` is check-mode build plan rows; ``durations`` is
+    ``(name, n_runs, p50, p90, p99)``.  Packages never built anywhere have no
+    estimate and are counted in ``n_unestimated``.
+    """
+    todo = plan.where(F.col("action") != "skip").select("host_id", "name")
+    j = todo.join(durations.select("name", "p50", "p90"), "name", "left")
+    return (j.groupBy("host_id")
+            .agg(F.count(F.lit(1)).alias("n_builds"), F.count_if(F.col("p50").isNull()).alias("n_unestimated"),
+                 F.sum("p50").alias("median_seconds"), F.sum("p90").alias("p90_seconds"))
+            .select("host_id", F.col("n_builds").cast("long"), F.col("n_unestimated").cast("long"),
+                    F.coalesce("median_seconds", F.lit(0.0)).cast("double").alias("median_seconds"),
+                    F.coalesce("p90_seconds", F.lit(0.0)).cast("double").alias("p90_seconds")))

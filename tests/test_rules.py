@@ -283,3 +283,26 @@ def test_positions_match_row_number(spark):
     got = positions(d, ["g"], ["k"]).select("g", "k", "seq")
     want = d.select("g", "k", F.row_number().over(Window.partitionBy("g").orderBy("k")).cast("long").alias("seq"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_shadowed_packages(spark):
+    hosts = df(spark, "hosts", [{"host_id": 1, "repo_name": "custom"}, {"host_id": 2, "repo_name": "fleet"}])
+    dumps = df(spark, "host_dumps", [
+        {"host_id": 1, "source": "sync", "line": "custom foo 1.0-1"},
+        {"host_id": 1, "source": "sync", "line": "extra foo 1.1-1 [installed]"},
+        {"host_id": 1, "source": "sync", "line": "extra bar 2-1"},
+        {"host_id": 2, "source": "sync", "line": "fleet bar 2-2"},
+        {"host_id": 2, "source": "sync", "line": "error: could not open"},
+    ])
+    from pkgledger.operators.reports import shadowed_packages
+    assert sorted(tuple(r) for r in shadowed_packages(hosts, dumps).collect()) == [(1, "foo", "1.0-1", "extra", "1.1-1")]
+
+
+def test_build_time_estimate(spark):
+    from pkgledger.operators.reports import build_time_estimate
+    plan = spark.createDataFrame([(1, "a", "build"), (1, "b", "build"), (1, "c", "skip"), (2, "z", "build")],
+                                 "host_id long, name string, action string")
+    durations = spark.createDataFrame([("a", 3, 10.0, 20.0, 30.0), ("b", 5, 5.0, 6.0, 7.0), ("c", 1, 1.0, 1.0, 1.0)],
+                                      "name string, n_runs long, p50 double, p90 double, p99 double")
+    got = sorted(tuple(r) for r in build_time_estimate(plan, durations).collect())
+    assert got == [(1, 2, 0, 15.0, 26.0), (2, 1, 1, 0.0, 0.0)]
