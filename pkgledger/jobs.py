@@ -62,9 +62,9 @@ def classify_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.classify_sources(_entries(Tables(spark, data_dir)))
 
 
-def catalog_as_of(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Catalogs and locks replayed from the change history up to a time."""
-    return C.catalog_as_of(Tables(spark, data_dir).change_log, as_of)
+def catalog_as_of(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, seq: int | None = None) -> DataFrame:
+    """Catalogs and locks replayed from the change history up to a time (and/or commit number)."""
+    return C.catalog_as_of(Tables(spark, data_dir).change_log, as_of, seq)
 
 
 def apply_changes(spark: SparkSession, data_dir: str, since=DEFAULT_CHANGES_SINCE) -> DataFrame:

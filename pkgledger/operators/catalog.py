@@ -91,15 +91,18 @@ def last_change(changes: DataFrame) -> DataFrame:
             .select("catalog_id", "name", "w.*"))
 
 
-def catalog_as_of(change_log: DataFrame, as_of=None) -> DataFrame:
-    """Catalogs and locks replayed from history up to ``as_of`` (inclusive; None = all).
+def catalog_as_of(change_log: DataFrame, as_of=None, seq: int | None = None) -> DataFrame:
+    """Catalogs and locks replayed from history up to time ``as_of`` and/or commit ``seq``.
 
+    Both bounds are inclusive; with neither, the whole history is replayed.
     The greatest ``seq`` per package wins whatever its time stamp or arrival
     order, and a winning ``remove`` deletes the package.
     """
     changes = package_changes(change_log)
     if as_of is not None:
         changes = changes.where(F.col("ts") <= _ts_literal(as_of))
+    if seq is not None:
+        changes = changes.where(F.col("seq") <= F.lit(seq))
     return (last_change(changes)
             .where(F.col("action") != "remove")
             .select("catalog_id", "name", "git_url", "pkgbuild_path",
