@@ -496,19 +496,45 @@ def build_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per host: transitive dependencies of its catalog packages that it lacks."""
+    """Per host: transitive dependencies of its catalog packages that it lacks.
+
+    Walked once per class of hosts with the same catalog and installed set.
+    """
     f = _Fleet(spark, data_dir)
-    pairs = FL.host_pairs(f.t.hosts, f.entries.select("catalog_id", "name")).select("host_id", "name")
-    return G.missing_dependencies(pairs, G.distinct_edges(f.t.depends), f.installed)
+    installed = G.checkpointed(f.installed)
+    classes = G.host_classes(f.t.hosts, installed)
+    edges = G.distinct_edges(f.t.depends)
+
+    def walk(reps: DataFrame) -> DataFrame:
+        rep_hosts = reps.withColumnRenamed("rep_id", "host_id")
+        pairs = (FL.host_pairs(f.t.hosts.join(rep_hosts, "host_id", "left_semi"), f.entries.select("catalog_id", "name"))
+                 .select("host_id", "name"))
+        return G.missing_dependencies(pairs, edges, installed.join(rep_hosts, "host_id", "left_semi"))
+
+    return G.for_representatives(classes, walk)
 
 
 def removal_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per host: installed packages depending on a package being removed."""
+    """Per host: installed packages depending on a package being removed.
+
+    Walked once per class of hosts with the same catalog and installed set.
+    """
     f = _Fleet(spark, data_dir)
-    targets = (FL.followed_hosts(f.t.hosts).join(PH.removal_targets(f.t.change_log), "catalog_id", "inner")
-               .join(f.installed.select("host_id", "name"), ["host_id", "name"], "left_semi")
-               .select("host_id", "name"))
-    return G.removal_cascade(targets, G.distinct_edges(f.t.depends), f.installed)
+    installed = G.checkpointed(f.installed)
+    classes = G.host_classes(f.t.hosts, installed)
+    edges = G.distinct_edges(f.t.depends)
+    removed = PH.removal_targets(f.t.change_log)
+
+    def walk(reps: DataFrame) -> DataFrame:
+        rep_hosts = reps.withColumnRenamed("rep_id", "host_id")
+        inst = installed.join(rep_hosts, "host_id", "left_semi")
+        targets = (FL.followed_hosts(f.t.hosts).join(rep_hosts, "host_id", "left_semi")
+                   .join(removed, "catalog_id", "inner")
+                   .join(inst.select("host_id", "name"), ["host_id", "name"], "left_semi")
+                   .select("host_id", "name"))
+        return G.removal_cascade(targets, edges, inst)
+
+    return G.for_representatives(classes, walk)
 
 
 def update_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,11 @@ def _materialize(df: DataFrame, rnd: int = 0) -> tuple[DataFrame, int]:
     return out, out.count()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed to the shared folder, for reuse across rounds and steps."""
+    return _materialize(df)[0]
+
+
 def _frontier_loop(start: DataFrame, step, keys: list[str]) -> DataFrame:
     """Run a breadth-first walk; ``step(frontier) -> candidates`` with a ``depth`` column.
 
@@ -215,3 +220,33 @@ def update_impact(hosts: DataFrame, changed: DataFrame, installed: DataFrame, cl
             .select("catalog_id", "name", F.col("n_files").cast("long").alias("n_files"),
                     F.coalesce("n_hosts", F.lit(0)).cast("long").alias("n_hosts"),
                     F.coalesce("n_dependents", F.lit(0)).cast("long").alias("n_dependents")))
+
+
+def host_classes(hosts: DataFrame, installed: DataFrame) -> DataFrame:
+    """``(host_id, rep_id)``: hosts with the same catalog and the same installed names share a representative.
+
+    The installed set is summarised by two XOR-folded 64-bit hashes of the
+    names and their count - partial aggregates, so no host's list is ever
+    collected.  Per-host walks depend only on the catalog and the installed
+    set, so they run once per representative; fleets built from common images
+    have far fewer classes than hosts.
+    """
+    sig = installed.groupBy("host_id").agg(
+        F.bit_xor(F.xxhash64("name")).alias("h1"),
+        F.bit_xor(F.xxhash64(F.lit("installed-set"), F.col("name"))).alias("h2"),
+        F.count(F.lit(1)).alias("n"))
+    h = (hosts.where(F.col("catalog_id").isNotNull()).select("host_id", "catalog_id")
+         .join(sig, "host_id", "left").fillna(0, ["h1", "h2", "n"]))
+    keys = ["catalog_id", "h1", "h2", "n"]
+    reps = h.groupBy(*keys).agg(F.min("host_id").alias("rep_id"))
+    return h.join(reps, keys, "inner").select("host_id", "rep_id")
+
+
+def for_representatives(classes: DataFrame, walk) -> DataFrame:
+    """Run ``walk(rep_ids)`` (a DataFrame of ``rep_id``) and give each member host its class's rows."""
+    classes, _ = _materialize(classes)
+    reps = classes.select("rep_id").distinct()
+    rows = walk(reps)
+    return (rows.withColumnRenamed("host_id", "rep_id")
+            .join(classes, "rep_id", "inner")
+            .select("host_id", *[c for c in rows.columns if c != "host_id"]))
