@@ -96,10 +96,11 @@ def _revision_pairs(e: DataFrame) -> DataFrame:
 
 
 def _side(tree_files: DataFrame, pairs: DataFrame, rev_col: str, tag: str) -> DataFrame:
+    # Digest in the scan stage, so file text never enters the join's shuffle.
+    digests = tree_files.select("git_url", "rev", "path", F.sha2("content", 256).alias(f"{tag}_hash"))
     k = pairs.select("git_url", "locked_rev", "head_rev", F.col(rev_col).alias("rev"))
-    return (tree_files.join(k, ["git_url", "rev"], "inner")
-            .select("git_url", "locked_rev", "head_rev", "path",
-                    F.sha2("content", 256).alias(f"{tag}_hash")))
+    return (digests.join(k, ["git_url", "rev"], "inner")
+            .select("git_url", "locked_rev", "head_rev", "path", f"{tag}_hash"))
 
 
 def changed_files(pairs: DataFrame, tree_files: DataFrame) -> DataFrame:
