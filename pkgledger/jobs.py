@@ -184,14 +184,16 @@ def add_packages(spark: SparkSession, data_dir: str, snapshot_dir: str | None =
     The admitted packages are added to the catalogs and a new snapshot (the
     catalogs plus the history with one ``add`` row per admitted package) is
     written to ``snapshot_dir`` (a fresh folder under the shared folder by
-    default), refusing to overwrite an existing one.  Returns one row per
-    request.
+    default), refusing to overwrite an existing one; the decisions are kept
+    beside it (``requests``).  Returns one row per request.
     """
     t = Tables(spark, data_dir)
-    plan = _add_plan(t).persist()
+    target = snapshot_dir or context.new_run_dir(spark, "snapshots")
+    SNAP.refuse_existing(spark, target)
+    plan = SNAP.stage(_add_plan(t), f"{target}/requests")
     catalog = _entries(t).unionByName(ADD.added_packages(plan))
     history = t.change_log.unionByName(ADD.added_changes(plan, t.change_log))
-    SNAP.write_snapshot(spark, catalog, history, snapshot_dir or context.new_run_dir(spark, "snapshots"))
+    SNAP.write_snapshot(spark, catalog, history, target, checked=True)
     return plan.drop("requested_at")
 
 
@@ -311,14 +313,17 @@ def update_packages(spark: SparkSession, data_dir: str, snapshot_dir: str | None
 
     Each approved recipe change moves its entry's lock once; the catalogs with
     the moved locks and the history with one ``update`` row per moved lock are
-    written as a new snapshot (``snapshot_dir`` or a fresh shared folder).
+    written as a new snapshot (``snapshot_dir`` or a fresh shared folder),
+    with the per-host decisions beside it (``update_plan``).
     """
     f = _Fleet(spark, data_dir)
-    plan = f.update_plan.persist()
+    target = snapshot_dir or context.new_run_dir(spark, "snapshots")
+    SNAP.refuse_existing(spark, target)
+    plan = SNAP.stage(f.update_plan, f"{target}/update_plan")
     moved = PH.moved_locks(plan)
     catalog = PH.relocked_catalog(f.entries, moved)
     history = f.t.change_log.unionByName(PH.update_changes(f.entries, moved, f.t.change_log, ts))
-    SNAP.write_snapshot(spark, catalog, history, snapshot_dir or context.new_run_dir(spark, "snapshots"))
+    SNAP.write_snapshot(spark, catalog, history, target, checked=True)
     return plan.select("host_id", "catalog_id", "name", "outcome", "new_rev")
 
 
@@ -356,7 +361,8 @@ def export_host_plans(spark: SparkSession, data_dir: str, export_dir: str | None
                           DR.install_plan(f.t.hosts, f.entries, f.built, f.installed),
                           f.remove_plan())
     target = export_dir or f"{context.shared_dir(spark)}/pkgledger/host_plans"
-    return EXP.export_host_plans(spark, plans, target)
+    staged = SNAP.stage(plans, context.new_run_dir(spark, "host_plan_runs"))
+    return EXP.export_host_plans(spark, staged, target)
 
 
 # -- builds ------------------------------------------------------------------------
@@ -618,7 +624,7 @@ def build_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     the whole history.
     """
     f = _Fleet(spark, data_dir)
-    runs = RISK.runs_table(f.t.build_runs).persist()
+    runs = G.checkpointed(RISK.runs_table(f.t.build_runs))
     micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', finished_at)")
     q = runs.agg(F.percentile_approx(micros, [0.5, 0.75], 10000).alias("q"), F.max(micros).alias("mx")).first()
     epoch = dt.datetime(1970, 1, 1)

@@ -27,13 +27,17 @@ def distinct_edges(depends: DataFrame) -> DataFrame:
 def _materialize(df: DataFrame, rnd: int = 0) -> tuple[DataFrame, int]:
     """Checkpoint a round's rows to the shared folder; return them and their count.
 
-    The rows are persisted first so the checkpoint write does not recompute
-    them; the checkpointed plan is a plain scan, so later rounds never
-    re-plan earlier ones.
+    The rows are persisted while the count runs, so the checkpoint write that
+    follows it does not recompute them, and released once the files exist; the
+    checkpointed plan is a plain scan, so later rounds never re-plan earlier
+    ones.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK).checkpoint(eager=False)
-    return out, out.count()
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=False)
+    n = out.count()
+    cached.unpersist(blocking=False)
+    return out, n
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

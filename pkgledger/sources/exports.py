@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from pkgledger.functions import files as FN
 from pkgledger.functions.text import field
-from pkgledger.sources.snapshots import path_exists, refuse_existing
+from pkgledger.sources.snapshots import path_exists, refuse_existing, stage
 
 
 def _by_host(df: DataFrame) -> DataFrame:
@@ -28,8 +28,11 @@ def _by_host(df: DataFrame) -> DataFrame:
 
 
 def export_host_plans(spark: SparkSession, plans: DataFrame, target: str) -> DataFrame:
-    """Write ``plans`` to ``target/plans/host_id=<id>`` and a per-host manifest; return the rows."""
-    plans = plans.persist()
+    """Write ``plans`` to ``target/plans/host_id=<id>`` and a per-host manifest; return the rows.
+
+    ``plans`` should be file-backed (staged) so writing it twice does not
+    recompute it.
+    """
     (plans.hint("rebalance", "host_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("host_id").parquet(f"{target}/plans"))
     manifest = plans.groupBy("host_id").agg(
@@ -98,7 +101,7 @@ def write_ingested(spark: SparkSession, classified: DataFrame, target: str) -> D
     Returns the classified distinct lines.
     """
     refuse_existing(spark, target)
-    c = classified.persist()
+    c = stage(classified, f"{target}/lines")
     f = F.split(F.col("line"), r"\s+")
     built = c.where(F.col("kind") == "built").select(
         "host_id", field(f, 2).alias("name"), field(f, 3).alias("version"))

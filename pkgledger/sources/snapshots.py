@@ -44,12 +44,22 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CATALOG_SCHEMA).parquet(path).select(*CATALOG_COLUMNS)
 
 
-def write_snapshot(spark: SparkSession, catalog: DataFrame, change_log: DataFrame, target: str) -> DataFrame:
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` and return it as read back (file-backed, nothing cached)."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_snapshot(spark: SparkSession, catalog: DataFrame, change_log: DataFrame, target: str,
+                   checked: bool = False) -> DataFrame:
     """Write ``catalog`` and ``change_log`` (repeats once) under a new folder ``target``.
 
-    Returns the catalog as read back from the written files.
+    ``checked`` says the caller already refused an existing ``target`` (and
+    may have written files of its own there).  Returns the catalog as read
+    back from the written files.
     """
-    refuse_existing(spark, target)
+    if not checked:
+        refuse_existing(spark, target)
     write_catalog(catalog, f"{target}/packages")
     (change_log.select(*SCHEMAS["change_log"].fieldNames()).distinct()
      .write.mode("errorifexists").partitionBy("catalog_id").parquet(f"{target}/change_log"))
