@@ -81,29 +81,22 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toString().rstrip("/")
 
 
-def list_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
-    """Every file under ``root``, recursively, with its length (listed by the file system)."""
+def list_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders directly under ``root`` (one per exported repository)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(root)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(p, True)
-    out = []
-    while it.hasNext():
-        st = it.next()
-        out.append((st.getPath().toString(), int(st.getLen())))
-    return out
+    return [st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory()]
 
 
-def _hidden(path: str) -> bool:
-    name = path.rsplit("/", 1)[-1]
-    return name.startswith(".") or name.startswith("_")
+def _read_skipped_files(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Files under ``folders`` that Spark's file sources do not return, read on the executors.
 
-
-def _read_with_pyarrow(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read files that Spark's file sources skip (names starting with ``.`` or ``_``).
-
-    Only the names pass through the driver; the bytes are read on the
-    executors through ``pyarrow.fs``, which speaks the same URIs.
+    Spark's listing leaves out names starting with ``.`` or ``_`` (and
+    everything below such folders), and its scans skip empty files.  Each
+    task walks one repository folder through ``pyarrow.fs`` and returns just
+    those files, so the rest of the tree is read by the binary file source and
+    only folder names pass through the driver.
     """
     schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("content", T.BinaryType())])
 
@@ -121,41 +114,51 @@ def _read_with_pyarrow(spark: SparkSession, paths: list[str]) -> DataFrame:
         inner = sp.netloc + sp.path if sp.scheme in ("s3", "s3a", "gs", "gcs") else sp.path
         return f, inner
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            contents = []
-            for p in b["path"]:
-                f, inner = open_raw(p)
-                with f.open_input_stream(inner) as fh:
-                    contents.append(fh.read())
-            yield pd.DataFrame({"path": b["path"], "content": contents})
+    def skipped_by_spark(name: str) -> bool:
+        # Names Spark's file listing leaves out: hidden, temporary or metadata files and folders.
+        return (name.startswith("_") and "=" not in name) or name.startswith(".") or name.endswith("._COPYING_")
 
-    n = max(1, min(len(paths) // 1000 + 1, spark.sparkContext.defaultParallelism))
-    return spark.createDataFrame([(p,) for p in paths], "path string").repartition(n).mapInPandas(read, schema)
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs as pafs
+        for b in batches:
+            paths, contents = [], []
+            for folder in b["folder"]:
+                f, inner = open_raw(folder)
+                for info in f.get_file_info(pafs.FileSelector(inner, recursive=True)):
+                    if info.type != pafs.FileType.File:
+                        continue
+                    rel = info.path[len(inner):].lstrip("/")
+                    if info.size and not any(skipped_by_spark(part) for part in rel.split("/")):
+                        continue
+                    with f.open_input_stream(info.path) as fh:
+                        contents.append(fh.read())
+                    paths.append(folder.rstrip("/") + "/" + rel)
+            yield pd.DataFrame({"path": paths, "content": contents})
+
+    n = max(1, min(len(folders), spark.sparkContext.defaultParallelism))
+    return (spark.createDataFrame([(d,) for d in folders], "folder string").repartition(n)
+            .mapInPandas(walk, schema))
 
 
 def read_trees(spark: SparkSession, root: str) -> DataFrame:
     """Exported repository trees ``<url-encoded git_url>/<rev>/<path>`` as tree_files rows.
 
-    Ordinary files are read by the binary file source; files whose names
-    Spark's sources treat as hidden (``.SRCINFO``, say) are read on the
-    executors separately, and empty files (which file scans skip) come from
-    the listing, so every exported file comes back.  File listings
-    spell names as stored, so only the repository folder is URL-decoded.
-    File bytes are decoded as UTF-8; carriage returns and non-ASCII text are
-    kept.
+    Ordinary files are listed and read by Spark's binary file source; the
+    files it leaves out (``.SRCINFO``, anything under a ``_``-folder, empty
+    files) are found and read per repository folder on the executors, so
+    every exported file comes back.  File listings spell names as stored, so
+    only the repository folder is URL-decoded.  File bytes are decoded as
+    UTF-8; carriage returns and non-ASCII text are kept.
     """
     prefix = qualified(spark, root) + "/"
-    files = list_files(spark, root)
-    visible = [f for f, n in files if n > 0 and not _hidden(f)]
-    hidden = [f for f, n in files if n > 0 and _hidden(f)]
-    empty = [f for f, n in files if n == 0]
+    folders = list_folders(spark, root)
     schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("content", T.BinaryType())])
-    raw = spark.createDataFrame([(f, b"") for f in empty], schema)
-    if visible:
-        raw = raw.unionByName(spark.read.format("binaryFile").load(visible).select("path", "content"))
-    if hidden:
-        raw = raw.unionByName(_read_with_pyarrow(spark, hidden))
+    if not folders:
+        raw = spark.createDataFrame([], schema)
+    else:
+        raw = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+               .select("path", "content")
+               .unionByName(_read_skipped_files(spark, folders)))
     parts = F.split(F.substring("path", len(prefix) + 1, 1 << 30), "/", -1)
     return raw.select(
         F.url_decode(F.get(parts, 0)).alias("git_url"),
