@@ -565,7 +565,7 @@ def follow_changes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Pass the same ``out_dir`` and ``checkpoint_dir`` again to resume.
     """
     out, chk = _stream_dirs(spark, "follow_changes", out_dir, checkpoint_dir)
-    ST.follow_changes(ST.read_stream(spark, data_dir, "change_log", "change_log.parquet"), out, chk)
+    ST.follow_changes(ST.stream_table(spark, data_dir, "change_log"), out, chk)
     return ST.replica(spark, out)
 
 
@@ -573,7 +573,7 @@ def latest_build_state(spark: SparkSession, data_dir: str, out_dir: str | None =
                        checkpoint_dir: str | None = None) -> DataFrame:
     """Newest build run and its status per host and package, from build reports as a stream."""
     out, chk = _stream_dirs(spark, "latest_build_state", out_dir, checkpoint_dir)
-    ST.latest_build_state(ST.read_stream(spark, data_dir, "build_runs", "build_runs.parquet"), out, chk)
+    ST.latest_build_state(ST.stream_table(spark, data_dir, "build_runs"), out, chk)
     return ST.build_state(spark, out)
 
 
@@ -581,7 +581,7 @@ def change_rate_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
                        checkpoint_dir: str | None = None) -> DataFrame:
     """Catalog changes per catalog, day and action, late rows included."""
     out, chk = _stream_dirs(spark, "change_rate", out_dir, checkpoint_dir)
-    ST.change_rate(ST.read_stream(spark, data_dir, "change_log", "change_log.parquet"), out, chk)
+    ST.change_rate(ST.stream_table(spark, data_dir, "change_log"), out, chk)
     return ST.change_rate_result(spark, out)
 
 
@@ -589,7 +589,7 @@ def build_activity_windows(spark: SparkSession, data_dir: str, out_dir: str | No
                            checkpoint_dir: str | None = None) -> DataFrame:
     """Hourly finished and failed builds per package, late reports included."""
     out, chk = _stream_dirs(spark, "build_activity", out_dir, checkpoint_dir)
-    ST.build_activity(ST.read_stream(spark, data_dir, "build_runs", "build_runs.parquet"), out, chk)
+    ST.build_activity(ST.stream_table(spark, data_dir, "build_runs"), out, chk)
     return ST.build_activity_result(spark, out)
 
 

@@ -30,6 +30,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def refuse_existing(spark: SparkSession, target: str) -> None:
     if path_exists(spark, target):
         raise FileExistsError(f"refusing to overwrite existing snapshot {target}")

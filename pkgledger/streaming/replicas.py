@@ -22,12 +22,15 @@ resumes where the last run stopped, without loss or duplicates.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pkgledger.sources.snapshots import is_dir
 from pkgledger.streaming.sinks import latest_or_empty, read_latest, upsert_version
-from pkgledger.tables import SCHEMAS
+from pkgledger.tables import SCHEMAS, table_path
 
 # Change rows may arrive this long after later-stamped rows and must still count.
 CHANGE_LATENESS = "41 days"
@@ -54,6 +57,15 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str
     return r.load(source_dir)
 
 
+def stream_table(spark: SparkSession, data_dir: str, table: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of one input table, whether it is a single Parquet file or a folder of them."""
+    path = table_path(data_dir, table)
+    if is_dir(spark, path):
+        return read_stream(spark, path, table, max_files_per_trigger=max_files_per_trigger)
+    return read_stream(spark, data_dir, table, posixpath.basename(path), max_files_per_trigger)
+
+
 def _run_batches(stream: DataFrame, checkpoint_dir: str, step, name: str) -> None:
     """Run ``step(batch, batch_id)`` over every available micro-batch (append mode), then stop."""
     q = (stream.writeStream.outputMode("append")

@@ -82,3 +82,13 @@ def test_stream_job_on_table_folder(spark, data_root):
     got = rows_of(jobs.follow_changes(spark, os.path.join(data_root, "sf0.001")))
     want = sql_rows(duck(os.path.join(data_root, "sf0.001")), SQL["follow_changes"])
     assert got == want
+
+
+def test_stream_job_on_table_written_as_folder(spark, data_root, scratch):
+    # The same table stored as a folder of part files, as Spark writes it.
+    src = os.path.join(data_root, "sf0.001")
+    spark.read.schema(SCHEMAS["change_log"]).parquet(f"{src}/change_log.parquet").repartition(3).write.parquet(
+        f"{scratch}/data/change_log.parquet")
+    got = rows_of(jobs.follow_changes(spark, f"{scratch}/data"))
+    want = sql_rows(duck(src), SQL["follow_changes"])
+    assert got == want
