@@ -34,8 +34,6 @@ from pkgledger.tables import SCHEMAS, table_path
 
 # Change rows may arrive this long after later-stamped rows and must still count.
 CHANGE_LATENESS = "41 days"
-# Build reports may arrive this long after later-finished reports and must still count.
-REPORT_LATENESS = "21 days"
 
 
 def event_time(ntz_col: str) -> F.Column:
