@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from pkgledger import jobs, oracle
+from pkgledger import jobs, statements
 from tests.compare import diff, duck, rows_of, sql_rows
 
-SQL = oracle.all_sql()
+SQL = statements.all_sql()
 # Writing jobs are compared on what they return, under a fresh folder per run.
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
 

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pkgledger import jobs, oracle
+from pkgledger import jobs, statements
 from pkgledger.streaming import replicas as ST
 from pkgledger.tables import SCHEMAS
 from tests.compare import diff, duck, rows_of, sql_rows
 
-SQL = oracle.all_sql()
+SQL = statements.all_sql()
 
 
 def _split(spark, data_dir: str, table: str, target: str, parts: int, seed: int, repeat: float = 0.0,
