@@ -111,15 +111,18 @@ def status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.status_report(t.hosts, _entries(t), HD.read_built(t.hosts, dumps), HD.read_installed(dumps))
 
 
-def validate_catalog(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+def validate_catalog(spark: SparkSession, data_dir: str, report_dir: str | None = None,
+                     snapshot_dir: str | None = None) -> DataFrame:
     """Catalog rows a keyed, not-null store would reject, written next to the snapshot.
 
-    The report is written as Parquet to ``report_dir`` (a fresh folder under
-    the shared folder by default) and returned as read back.
+    The report is written as Parquet to ``report_dir``, else to
+    ``<snapshot_dir>/validation``, else to a fresh folder under the shared
+    folder, and returned as read back.
     """
     t = Tables(spark, data_dir)
     report = C.validate_catalog(t.packages)
-    target = report_dir or context.new_run_dir(spark, "validation")
+    target = report_dir or (f"{snapshot_dir.rstrip('/')}/validation" if snapshot_dir
+                            else context.new_run_dir(spark, "validation"))
     report.write.mode("errorifexists").parquet(target)
     return spark.read.schema(report.schema).parquet(target)
 

@@ -306,3 +306,25 @@ def test_build_time_estimate(spark):
                                       "name string, n_runs long, p50 double, p90 double, p99 double")
     got = sorted(tuple(r) for r in build_time_estimate(plan, durations).collect())
     assert got == [(1, 2, 0, 15.0, 26.0), (2, 1, 1, 0.0, 0.0)]
+
+
+def test_replay_by_commit_number(spark):
+    log = df(spark, "change_log", [
+        {"catalog_id": 1, "seq": 1, "ts": dt.datetime(2026, 1, 1), "action": "add", "name": "foo", "rev": "a"},
+        {"catalog_id": 1, "seq": 2, "ts": dt.datetime(2026, 1, 2), "action": "update", "name": "foo", "rev": "b"},
+        {"catalog_id": 1, "seq": 3, "ts": dt.datetime(2026, 1, 3), "action": "remove", "name": "foo"},
+    ])
+    assert [r.locked_rev for r in C.catalog_as_of(log, seq=1).collect()] == ["a"]
+    assert [r.locked_rev for r in C.catalog_as_of(log, seq=2).collect()] == ["b"]
+    assert C.catalog_as_of(log, seq=3).count() == 0
+    assert [r.locked_rev for r in C.catalog_as_of(log, as_of="2026-01-02 12:00:00").collect()] == ["b"]
+
+
+def test_validation_report_beside_snapshot(spark, data_root, scratch):
+    import os
+
+    from pkgledger import jobs
+    d = os.path.join(data_root, "odd")
+    jobs.write_snapshot(spark, d, target=scratch)
+    report = jobs.validate_catalog(spark, d, snapshot_dir=scratch)
+    assert report.count() == spark.read.parquet(f"{scratch}/validation").count() > 0
