@@ -10,7 +10,7 @@ from __future__ import annotations
 import sqlite3
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,28 +29,32 @@ def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
 
     Each file is a single-table database ``packages(name, git_url,
     pkgbuild_path)``; files are read as binary rows and opened in memory with
-    the standard library on the executors.  Text is kept exactly as stored.
+    the standard library on the executors, which hand back Arrow batches.
+    Text is kept exactly as stored.
     """
-    cols = [f.name for f in CATALOG_FILE_SCHEMA.fields]
-
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for catalog_id, content in zip(batch["catalog_id"], batch["content"]):
+            ids, names, urls, paths = [], [], [], []
+            for catalog_id, content in zip(batch.column("catalog_id").to_pylist(), batch.column("content").to_pylist()):
                 con = sqlite3.connect(":memory:")
                 try:
                     con.deserialize(bytes(content))
                     for name, git_url, pkgbuild_path in con.execute(
                             "SELECT name, git_url, pkgbuild_path FROM packages"):
-                        out.append((int(catalog_id), name, git_url, pkgbuild_path))
+                        ids.append(catalog_id)
+                        names.append(name)
+                        urls.append(git_url)
+                        paths.append(pkgbuild_path)
                 finally:
                     con.close()
-            yield pd.DataFrame(out, columns=cols)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(names, pa.string()), pa.array(urls, pa.string()),
+                 pa.array(paths, pa.string())], names=["catalog_id", "name", "git_url", "pkgbuild_path"])
 
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.db")
              .option("recursiveFileLookup", "true").load(path)
              .select(F.regexp_extract("path", CATALOG_ID_IN_PATH, 1).cast("long").alias("catalog_id"), "content"))
-    return files.mapInPandas(rows, CATALOG_FILE_SCHEMA)
+    return files.mapInArrow(rows, CATALOG_FILE_SCHEMA)
 
 
 def read_locks(spark: SparkSession, path: str) -> DataFrame:
@@ -118,11 +122,11 @@ def _read_skipped_files(spark: SparkSession, folders: list[str]) -> DataFrame:
         # Names Spark's file listing leaves out: hidden, temporary or metadata files and folders.
         return (name.startswith("_") and "=" not in name) or name.startswith(".") or name.endswith("._COPYING_")
 
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs as pafs
         for b in batches:
             paths, contents = [], []
-            for folder in b["folder"]:
+            for folder in b.column("folder").to_pylist():
                 f, inner = open_raw(folder)
                 for info in f.get_file_info(pafs.FileSelector(inner, recursive=True)):
                     if info.type != pafs.FileType.File:
@@ -133,11 +137,12 @@ def _read_skipped_files(spark: SparkSession, folders: list[str]) -> DataFrame:
                     with f.open_input_stream(info.path) as fh:
                         contents.append(fh.read())
                     paths.append(folder.rstrip("/") + "/" + rel)
-            yield pd.DataFrame({"path": paths, "content": contents})
+            yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(contents, pa.binary())],
+                                             names=["path", "content"])
 
     n = max(1, min(len(folders), spark.sparkContext.defaultParallelism))
     return (spark.createDataFrame([(d,) for d in folders], "folder string").repartition(n)
-            .mapInPandas(walk, schema))
+            .mapInArrow(walk, schema))
 
 
 def read_trees(spark: SparkSession, root: str) -> DataFrame:
