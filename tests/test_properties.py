@@ -119,4 +119,4 @@ def test_plans_have_no_cartesian_or_python(spark, data_root, name):
     plan = out.getvalue()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     if name not in PYTHON_ALLOWED:
-        assert "EvalPython" not in plan and "MapInPandas" not in plan and "FlatMapGroupsInPandas" not in plan
+        assert not any(k in plan for k in ("EvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsIn"))
