@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,3 +38,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_run_dir(spark: SparkSession, kind: str) -> str:
     """A fresh folder name for one run of a writing job."""
     return f"{shared_dir(spark)}/pkgledger/{kind}/{uuid.uuid4().hex}"
+
+
+def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``df`` to the shared folder and count it, computing it once.
+
+    The rows are persisted while the count runs, so the checkpoint write that
+    follows does not recompute them, and released once the files exist.  The
+    returned DataFrame's plan is a plain scan of the checkpoint.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=False)
+    n = out.count()
+    cached.unpersist(blocking=False)
+    return out, n
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed, for plans that read it more than once."""
+    return checkpoint_counted(df)[0]

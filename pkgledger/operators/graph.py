@@ -12,11 +12,10 @@ the loop always ends, cycles and self-edges included.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pkgledger.context import ensure_checkpoint_dir
+from pkgledger.context import checkpoint_counted
 
 
 def distinct_edges(depends: DataFrame) -> DataFrame:
@@ -25,19 +24,8 @@ def distinct_edges(depends: DataFrame) -> DataFrame:
 
 
 def _materialize(df: DataFrame, rnd: int = 0) -> tuple[DataFrame, int]:
-    """Checkpoint a round's rows to the shared folder; return them and their count.
-
-    The rows are persisted while the count runs, so the checkpoint write that
-    follows it does not recompute them, and released once the files exist; the
-    checkpointed plan is a plain scan, so later rounds never re-plan earlier
-    ones.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=False)
-    n = out.count()
-    cached.unpersist(blocking=False)
-    return out, n
+    """One round's rows, checkpointed to the shared folder, and their count."""
+    return checkpoint_counted(df)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pkgledger.context import checkpointed
 from pkgledger.functions import sources as S
 from pkgledger.functions.answers import APPROVED
 from pkgledger.functions.versions import CURRENT
@@ -106,7 +107,8 @@ def upgrade_plan(update_plan: DataFrame, build_runs: DataFrame) -> DataFrame:
                .when(F.col("run_id").isNull(), F.lit("awaiting_build"))
                .when(F.col("exit_code").eqNullSafe(0), F.lit("installed"))
                .otherwise(F.lit("build_failed")))
-    rows = j.select("host_id", "name", "update_outcome", outcome.alias("outcome"))
+    # Read twice below (rows and per-host flag), so computed once.
+    rows = checkpointed(j.select("host_id", "name", "update_outcome", outcome.alias("outcome")))
     failed_hosts = (rows.where(F.col("outcome") == "build_failed").select("host_id").distinct()
                     .withColumn("host_failed", F.lit(True)))
     return (rows.join(failed_hosts, "host_id", "left")
