@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pkgledger.context import checkpointed
 from pkgledger.functions import files as FN
 from pkgledger.functions.text import lines, trim_ws
 from pkgledger.operators.ordering import positions
@@ -152,8 +153,9 @@ def failure_streaks(build_runs: DataFrame) -> DataFrame:
     Two partial aggregates and a join instead of a window: the latest run and
     the latest success per pair, then the runs after that success.
     """
-    r = finished_runs(build_runs).select("host_id", "name", "run_id", "started_at", "finished_at", "failed",
-                                         F.struct("finished_at", "run_id").alias("k"))
+    # Read twice below, so the de-duplicated runs are computed once.
+    r = checkpointed(finished_runs(build_runs).select("host_id", "name", "run_id", "started_at", "finished_at",
+                                                      "failed", F.struct("finished_at", "run_id").alias("k")))
     last = (r.groupBy("host_id", "name")
             .agg(F.max_by("failed", "k").alias("last_failed"),
                  F.max(F.when(~F.col("failed"), F.col("k"))).alias("ok_k")))
@@ -230,10 +232,11 @@ def match_artifacts(target_outputs: DataFrame, host_files: DataFrame) -> DataFra
     hyphen-delimited prefixes and joined on the output's stem, then the
     suffix is checked - never a ``LIKE`` join over all pairs of a host.
     """
-    outs = (target_outputs.where(FN.splits("output"))
-            .select("host_id", "name", FN.stem("output").alias("stem"), FN.suffix("output").alias("suffix"))
-            .distinct())
-    files = host_files.select("host_id", "file_name")
+    # Both sides are read by the exact and the loose match, so each is reduced and computed once.
+    outs = checkpointed(target_outputs.where(FN.splits("output"))
+                        .select("host_id", "name", FN.stem("output").alias("stem"), FN.suffix("output").alias("suffix"))
+                        .distinct())
+    files = checkpointed(host_files.select("host_id", "file_name"))
     exact = (files.where(FN.splits("file_name"))
              .select("host_id", "file_name", FN.stem("file_name").alias("stem"), FN.suffix("file_name").alias("suffix"))
              .join(outs, ["host_id", "stem", "suffix"], "inner")
