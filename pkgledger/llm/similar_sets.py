@@ -48,16 +48,21 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]
                 yield at + k, np.empty(0, np.uint64)
 
 
+def signature(tokens: np.ndarray) -> tuple[int, int, int]:
+    """Size and 128 bits that tell sets apart."""
+    sums = (mixed(tokens).sum(dtype=np.uint64), mixed(tokens ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
+    return len(tokens), *(int(x.astype(np.int64)) for x in sums)
+
+
 def _signatures(size: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            sets = [s for _, s in shingle_sets(b.column(1), size)]
-            sums = [[int(f(s).sum(dtype=np.uint64).astype(np.int64)) for s in sets] for f in (mixed, lambda s: mixed(s ^ np.uint64(0x5851F42D4C957F2D)))]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(map(len, sets), pa.int64()), *(pa.array(x, pa.int64()) for x in sums)], names=["doc_id", "n", "k1", "k2"])
+            keys = zip(*(signature(s) for _, s in shingle_sets(b.column(1), size))) if b.num_rows else ([], [], [])
+            yield pa.RecordBatch.from_arrays([b.column(0), *(pa.array(k, pa.int64()) for k in keys)], names=["doc_id", "n", "k1", "k2"])
     return sign
 
 
-def _common(size: int, least: int = 3):
+def _common(size: int, least: int = 2):
     """Shingles that several sets of one input partition hold, with how many do."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -71,7 +76,7 @@ def _common(size: int, least: int = 3):
             for _, tokens in shingle_sets(b.column(1), size):
                 held.append(tokens)
                 n += len(tokens)
-                if n > 6_000_000:
+                if n > 1_500_000:
                     yield counted()
                     held, n = [], 0
         if held:
@@ -79,15 +84,19 @@ def _common(size: int, least: int = 3):
     return count
 
 
-def _sketch(tokens: np.ndarray) -> np.ndarray:
-    """Parity of the tokens per bit: two sets differ in at least as many tokens as their sketches in bits."""
-    bits = np.bincount((mixed(tokens) >> np.uint64(40)).astype(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) & 1
+def _sketch(tokens: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
+    """Parity of the tokens per bit: two sets differ in at least as many tokens as their sketches in bits.
+
+    The halves of a sketch of twice the words, combined by exclusive or, are the sketch.
+    """
+    bits = np.bincount((mixed(tokens) >> np.uint64(40)).astype(np.int64) % (64 * words), minlength=64 * words) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.uint64)
 
 
 def _entries(size: int, percent: int, common):
-    """The first tokens of every set, rare ones first, with their position."""
+    """The first tokens of every set, rare ones first, with their position. Of equal sets in a partition one is indexed."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         tokens_known, counts_known = (np.frombuffer(x, np.int64) for x in common.value)
         tokens_known = tokens_known.view(np.uint64)
         for b in batches:
@@ -103,8 +112,9 @@ def _entries(size: int, percent: int, common):
 
             waiting = 0
             for k, own in shingle_sets(b.column(1), size):
-                if not len(own) or docs[k] is None:
+                if not len(own) or docs[k] is None or (key := signature(own)) in seen:
                     continue
+                seen.add(key)
                 rank = np.zeros(len(own), np.int64)
                 if len(tokens_known):
                     at = np.minimum(np.searchsorted(tokens_known, own), len(tokens_known) - 1)
@@ -232,19 +242,51 @@ def _remaining(percent: int):
     return answer
 
 
+def _only_marked(rows: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
+    """Rows that may belong to one of ``ids``, found without moving any: a filter of fixed size goes to every task."""
+    wanted = rows.sparkSession.sparkContext.broadcast(_marked(ids))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.frombuffer(wanted.value, np.uint64)
+        for b in batches:
+            slot = b.column("slot").to_numpy()
+            yield b.filter(pa.array((marks[slot >> 6] >> (slot & 63).astype(np.uint64) & np.uint64(1)).astype(bool)))
+
+    slotted = rows.withColumn("slot", _slot(id_col))
+    return slotted.mapInArrow(keep, slotted.schema).drop("slot")
+
+
 def _whole_sets(size: int):
+    """Sets with sketches fine enough for their size."""
+    def batch(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
+        fine = [_sketch(s, 1 << max(0, (len(s) // 32).bit_length())).astype(np.int64) for s in sets]
+        return pa.RecordBatch.from_arrays([ids, pa.array(map(len, sets), pa.int64()), pa.array(fine, pa.list_(pa.int64())), pa.array([s.tobytes() for s in sets], pa.binary())], names=["id", "n", "sketch", "tokens"])
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             held, first, n = [], 0, 0
-            for k, own in shingle_sets(b.column(1), size):
-                held.append(own.tobytes())
-                n += len(held[-1])
-                if n > 8 << 20 or k == b.num_rows - 1:
-                    yield pa.RecordBatch.from_arrays([b.column(0).slice(first, len(held)), pa.array(held, pa.binary())], names=["id", "tokens"])
+            for k, own in shingle_sets(b.column("text"), size):
+                held.append(own)
+                n += len(own)
+                if n > 1 << 20 or k == b.num_rows - 1:
+                    yield batch(b.column("doc_id").slice(first, len(held)), held)
                     held, first, n = [], k + 1, 0
     return sets
 
 
+def _slot(column: str, bits: int = 1 << 26):
+    return F.pmod(F.xxhash64(column), F.lit(bits))
+
+
+def _marked(ids: DataFrame, bits: int = 1 << 26) -> bytes:
+    """A bit per slot that an id falls into."""
+    words = ids.select(_slot("id").alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(slot & 63 AS INT))")).alias("mark")).toArrow()
+    out = np.zeros(bits // 64, np.int64)
+    out[words.column("word").to_numpy()] = words.column("mark").to_numpy()
+    return out.tobytes()
+
+
 def _linked(percent: int):
     """Compare each set with the one its group starts with."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,14 +307,26 @@ def _linked(percent: int):
     return compare
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the distinct ``pairs`` (``a, b``) whose whole sets reach the threshold.
+def _possible(percent: int):
+    """Whether the sketches of both sides leave the threshold within reach; the finer one is folded to the other's size."""
+    def folded(x, y):
+        half = F.size(y).cast("int")
+        return F.when(F.size(x) > half, F.zip_with(F.slice(x, 1, half), F.slice(x, half + 1, half), lambda p, q: p.bitwiseXOR(q))).otherwise(x)
+    x, y = F.col("sketch_a"), F.col("sketch_b")
+    apart = F.aggregate(F.zip_with(folded(x, y), folded(y, x), lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, k: n + F.coalesce(k, F.lit(0)))
+    return apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+
 
-    ``a``'s set is sent once to each of the up to 16 groups that its partners are dealt into.
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the ``pairs`` (``a, b``) whose whole sets reach the threshold.
+
+    Only pairs that their sketches allow are compared. ``a``'s set is sent once
+    to each of the up to 16 groups that its partners are dealt into.
     """
-    pairs = stored(pairs.distinct().withColumn("deal", F.pmod(F.xxhash64("b"), F.lit(16))), "set-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(texts.join(ids, texts["doc_id"] == ids["id"], "left_semi").mapInArrow(_whole_sets(size), "id long, tokens binary").dropDuplicates(["id"]), "shingle-sets")
+    side = lambda c: sets.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
+    likely = pairs.distinct().join(side("a"), "a").join(side("b"), "b").filter(_possible(percent))
+    pairs = stored(likely.select("a", "b", F.pmod(F.xxhash64("b"), F.lit(16)).alias("deal")), "set-pairs")
+    sets = _only_marked(sets.select("id", "tokens"), "id", pairs.select(F.explode(F.array("a", "b")).alias("id")))
     heads = pairs.select("a", "deal").distinct().join(sets, F.col("a") == F.col("id")).select("a", "deal", F.lit(None).cast("long").alias("b"), "tokens")
     others = pairs.join(sets, F.col("b") == F.col("id")).select("a", "deal", "b", "tokens")
     dealt = heads.unionByName(others).repartition("a", "deal").sortWithinPartitions("a", "deal", F.asc_nulls_first("b"))
@@ -293,24 +347,26 @@ def similar_documents(docs: DataFrame, size: int = 3, percent: int = 90, text_co
     key = ["n", "k1", "k2"]
     same = signed.filter("n > 0").groupBy(key).agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")).filter("rows > 1").drop("rows")
     named = stored(signed.join(same, key, "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")), "set-classes")
-    repeats = named.filter("first <> doc_id").select("doc_id")
-    single = texts.join(repeats, "doc_id", "left_anti")
-
-    counted = single.mapInArrow(_common(size), "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token").limit(max_common)
+    counted = texts.mapInArrow(_common(size), "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token").limit(max_common)
     common = counted.toArrow()
     tokens, counts = (common.column(n).to_numpy() for n in ("token", "n"))
     order = np.argsort(tokens.astype(np.int64).view(np.uint64))
     table = docs.sparkSession.sparkContext.broadcast(tuple(x[order].astype(np.int64).tobytes() for x in (tokens, counts)))
 
-    entries = single.mapInArrow(_entries(size, percent, table), _ENTRY_SQL).repartition("token").sortWithinPartitions("token", "n", "doc")
+    entries = texts.mapInArrow(_entries(size, percent, table), _ENTRY_SQL).repartition("token").sortWithinPartitions("token", "n", "doc")
     live = stored(entries.mapInArrow(_first_answers(percent), f"{_ENTRY_SQL}, central long, nearest long"), "live-entries")
+    near = _only_marked(texts, "doc_id", live.select(F.col("doc").alias("id")))
+    sets = stored(near.mapInArrow(_whole_sets(size), "id long, n long, sketch array<long>, tokens binary"), "shingle-sets")
     ordered = lambda c: live.select(F.least("doc", c).alias("a"), F.greatest("doc", c).alias("b")).filter("a <> b")
-    edges = _verified(ordered("central").unionByName(ordered("nearest")), single, size, percent)
+    edges = _verified(ordered("central").unionByName(ordered("nearest")), sets, percent)
+    # Copies of a set in several partitions: one edge each to the first of them.
+    copies = named.filter("first <> doc_id").join(live.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    edges = edges.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
     linked = components(edges)
 
     labelled = live.join(linked, live["doc"] == linked["id"], "left").select(*_ENTRY, F.coalesce("component", "doc").alias("component"))
     rest = labelled.repartition("token").sortWithinPartitions("token", "n", "doc").mapInArrow(_remaining(percent), "a long, b long")
-    more = _verified(rest.filter("a <> b"), single, size, percent)
+    more = _verified(rest.filter("a <> b"), sets, percent)
     if not more.isEmpty():
         linked = components(edges.unionByName(more))
     smallest = F.coalesce("component", "first")
