@@ -11,7 +11,7 @@ import functools
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,16 +34,19 @@ def tokenizer_json(path: str | None = None) -> str:
 class PieceEncoder:
     """Encodes texts piece by piece; keeps about ``max_pieces`` pieces in memory."""
 
-    def __init__(self, vocabulary: str, max_pieces: int = 1_200_000):
+    def __init__(self, vocabulary: str, max_pieces: int = 900_000):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.max_pieces = max_pieces
-        self._forget()
-
-    def _forget(self) -> None:
         self.number: dict[bytes, int] = {}
         self.ids, self.used = np.empty(1 << 16, np.uint32), 0
         self.starts, self.sizes = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
 
+    def _forget(self) -> None:
+        """Drop the pieces learnt last: frequent ones are met, and so learnt, first."""
+        keep = len(self.number) // 2
+        self.number = dict(islice(self.number.items(), keep))
+        self.used = int(self.starts[keep])
+
     def _keep(self, pieces: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
         n, m = len(self.number), len(pieces)
         if self.used + len(ids) > len(self.ids):
@@ -61,8 +64,13 @@ class PieceEncoder:
         split = {p: m.groups() for p in pieces if (m := _WORD_AND_MARKS.fullmatch(p))}
         whole = list({p for p in chain(pieces - split.keys(), *split.values()) if p not in self.number})
         if whole:
-            found = [e.ids for e in self.tokenizer.encode_batch([p.decode("utf-8", "replace") for p in whole], add_special_tokens=False)]
-            self._keep(whole, np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)))
+            ids, sizes = [], []
+            for at in range(0, len(whole), 4096):  # the library's own results take far more memory than the ids
+                part = [p.decode("utf-8", "replace") for p in whole[at:at + 4096]]
+                found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+                ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+                sizes += map(len, found)
+            self._keep(whole, np.concatenate(ids), np.array(sizes, np.int64))
         if split:
             word, marks = (np.array([self.number[g[i]] for g in split.values()], np.int64) for i in (0, 1))
             both = np.stack([word, marks], 1).ravel()
@@ -81,7 +89,7 @@ class PieceEncoder:
         if len(new := np.flatnonzero(numbers < 0)):
             if len(self.number) > self.max_pieces:
                 self._forget()
-                new = np.arange(len(pieces))
+                new = np.flatnonzero((numbers < 0) | (numbers >= len(self.number)))
             unknown = [pieces[i] for i in new]
             self._learn(set(unknown))
             numbers[new] = np.fromiter(map(self.number.__getitem__, unknown), np.int64, len(unknown))
@@ -97,13 +105,13 @@ def encoder(vocabulary: str) -> PieceEncoder:
     return PieceEncoder(vocabulary)
 
 
-def encoded(texts: pa.Array, vocabulary: str, end_id: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def encoded(texts: pa.Array, vocabulary: str, end_id: int | None = None, max_bytes: int = 2 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For runs of texts: the place of the first, all their ids, and how many ids each text has.
 
     Null counts as empty. ``end_id`` follows every text, empty ones too.
     """
     tokens = encoder(vocabulary)
-    for at, part in sliced(texts):
+    for at, part in sliced(texts, max_bytes):
         ids, sizes = tokens.encode([t or b"" for t in part.cast(pa.large_binary()).to_pylist()])
         if end_id is not None:
             ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
