@@ -35,13 +35,19 @@ _BLOCK_SQL = "shard int, start long, n_ids long, doc_ids array<long>, sizes arra
 
 def _frequent_pairs(symbols: np.ndarray, least: int, most: int) -> np.ndarray:
     """The up to ``most`` commonest pairs that occur ``least`` times or more, as 64-bit codes in order."""
-    codes = np.sort(symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:])
+    if symbols.max() < 1 << 16:
+        codes = np.sort(symbols[:-1] << np.uint32(16) | symbols[1:])
+    else:
+        codes = np.sort(symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:])
     first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
     counts = np.diff(np.append(first, len(codes)))
     often = np.flatnonzero(counts >= least)
     if len(often) > most:
         often = often[np.argsort(-counts[often], kind="stable")[:most]]
-    return np.sort(codes[first[often]])
+    found = np.sort(codes[first[often]])
+    if found.dtype == np.uint32:
+        found = (found >> np.uint32(16)).astype(np.uint64) << np.uint64(32) | (found & np.uint32(0xFFFF))
+    return found
 
 
 def _replaced(symbols: np.ndarray, pairs: np.ndarray, first_new: int) -> np.ndarray:
