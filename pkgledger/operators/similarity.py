@@ -1,53 +1,41 @@
 """Catalogs with strongly overlapping package sets (Jaccard similarity of names).
 
-Each catalog is summarised by a MinHash signature computed as one partial
-aggregate (``min`` of seeded 64-bit hashes), so no per-name explosion is
-shuffled.  Signatures are cut into bands; catalogs sharing a band value
-become candidate pairs (locality-sensitive hashing), which avoids comparing
-every pair of catalogs.  Candidates are then verified exactly: the returned
-``jaccard`` is the true value, and only pairs at or above ``threshold`` are
-kept.  With 64 bands of 2 rows a pair at J = 0.35 is missed with
-probability about 2e-4.
+Names are put in one order for all catalogs, those that few catalogs list
+first. Two sets can only reach the threshold if they share a name among their
+first ones, so joining on these finds every pair; names that most catalogs
+list lie behind and bring no candidates. Candidates are then compared exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-NUM_BANDS = 64
-ROWS_PER_BAND = 2
 THRESHOLD = 0.3
 
 
-def minhash_signatures(sets: DataFrame, num_hashes: int) -> DataFrame:
-    """``(catalog_id, size, h0..h{k-1})`` from ``(catalog_id, name)`` rows."""
-    aggs = [F.min(F.xxhash64(F.lit(i), F.col("name"))).alias(f"h{i}") for i in range(num_hashes)]
-    return sets.groupBy("catalog_id").agg(F.count(F.lit(1)).alias("size"), *aggs)
-
-
-def candidate_pairs(sig: DataFrame, bands: int, rows: int) -> DataFrame:
-    keyed = sig.select("catalog_id", F.explode(F.array(*[
-        F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"h{b * rows + j}") for j in range(rows)]).alias("bucket"))
-        for b in range(bands)])).alias("k")).select("catalog_id", "k.band", "k.bucket")
-    a = keyed.select(F.col("catalog_id").alias("catalog_a"), "band", "bucket")
-    b = keyed.select(F.col("catalog_id").alias("catalog_b"), "band", "bucket")
-    return (a.join(b, ["band", "bucket"], "inner").where(F.col("catalog_a") < F.col("catalog_b"))
-            .select("catalog_a", "catalog_b").distinct())
-
-
-def similar_catalogs(entries: DataFrame, threshold: float = THRESHOLD, bands: int = NUM_BANDS,
-                     rows: int = ROWS_PER_BAND) -> DataFrame:
-    """Pairs ``catalog_a < catalog_b`` with exact Jaccard similarity of entry names >= ``threshold``."""
+def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of catalogs, with their sizes, that share one of their first names and whose sizes allow the threshold."""
+    ranked = sets.join(sets.groupBy("name").agg(F.count(F.lit(1)).alias("catalogs")), "name")
+    own = Window.partitionBy("catalog_id")
+    place = F.row_number().over(own.orderBy("catalogs", "name"))
+    size = F.count(F.lit(1)).over(own)
+    # The small allowance keeps rounding from shortening the prefix.
+    first = (ranked.select("catalog_id", "name", place.alias("place"), size.alias("size"))
+             .where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * F.lit(threshold) - 1e-9) + 1))
+    a = first.select(F.col("catalog_id").alias("catalog_a"), "name", F.col("size").alias("size_a"))
+    b = first.select(F.col("catalog_id").alias("catalog_b"), "name", F.col("size").alias("size_b"))
+    close = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * threshold - 1e-9
+    return (a.join(b, "name").where((F.col("catalog_a") < F.col("catalog_b")) & close)
+            .select("catalog_a", "catalog_b", "size_a", "size_b").distinct())
+
+
+def similar_catalogs(entries: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """All pairs ``catalog_a < catalog_b`` with exact Jaccard similarity of entry names >= ``threshold``."""
     sets = entries.select("catalog_id", "name").distinct()
-    sig = minhash_signatures(sets, bands * rows)
-    cand = candidate_pairs(sig, bands, rows)
-    sizes = sig.select("catalog_id", "size")
-    inter = (cand.join(sets.withColumnRenamed("catalog_id", "catalog_a"), "catalog_a", "inner")
+    inter = (candidate_pairs(sets, threshold)
+             .join(sets.withColumnRenamed("catalog_id", "catalog_a"), "catalog_a", "inner")
              .join(sets.withColumnRenamed("catalog_id", "catalog_b"), ["catalog_b", "name"], "left_semi")
-             .groupBy("catalog_a", "catalog_b").agg(F.count(F.lit(1)).alias("inter")))
-    j = (inter.join(sizes.withColumnRenamed("catalog_id", "catalog_a").withColumnRenamed("size", "size_a"), "catalog_a")
-         .join(sizes.withColumnRenamed("catalog_id", "catalog_b").withColumnRenamed("size", "size_b"), "catalog_b"))
+             .groupBy("catalog_a", "catalog_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("inter")))
     jac = F.col("inter") / (F.col("size_a") + F.col("size_b") - F.col("inter"))
-    return (j.select("catalog_a", "catalog_b", jac.cast("double").alias("jaccard"))
-            .where(F.col("jaccard") >= threshold))
+    return inter.select("catalog_a", "catalog_b", jac.cast("double").alias("jaccard")).where(F.col("jaccard") >= threshold)

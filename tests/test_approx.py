@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from pkgledger import jobs
 from pkgledger.operators import risk as RISK
+import pytest
+
 from pkgledger.operators import similarity as SIM
 from pkgledger.tables import SCHEMAS
 
@@ -51,8 +53,9 @@ def test_reach_estimates_within_tolerance(spark, data_root):
             assert abs(est - true) <= (2 if true < 100 else 0.03 * true), (name, est, true)
 
 
-def test_similar_catalogs_against_brute_force(spark):
-    rnd = random.Random(3)
+@pytest.mark.parametrize("seed", [3, 4, 5])
+def test_similar_catalogs_against_brute_force(spark, seed):
+    rnd = random.Random(seed)
     universe = [f"p{i}" for i in range(400)]
     sets = {}
     base = rnd.sample(universe, 120)
@@ -67,8 +70,7 @@ def test_similar_catalogs_against_brute_force(spark):
         for b in sets:
             if a < b:
                 j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
-                if j >= 0.35:
-                    assert (a, b) in got
+                assert ((a, b) in got) == (j >= 0.3)
                 if (a, b) in got:
                     assert j >= 0.25 and abs(got[(a, b)] - j) <= 0.05
 
