@@ -32,9 +32,6 @@ from pkgledger.sources.snapshots import is_dir
 from pkgledger.streaming.sinks import latest_or_empty, read_latest, upsert_version
 from pkgledger.tables import SCHEMAS, table_path
 
-# Change rows may arrive this long after later-stamped rows and must still count.
-CHANGE_LATENESS = "41 days"
-
 
 def event_time(ntz_col: str) -> F.Column:
     """The UTC instant of a wall-clock (``timestamp_ntz``) column, for watermarks and windows.
@@ -196,10 +193,13 @@ CHANGE_RATE = T.StructType([
 
 
 def change_rate(changes: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
-    """Changes per catalog, day and action; each ``(catalog_id, seq)`` counts once."""
+    """Changes per catalog, day and action; each ``(catalog_id, seq)`` counts once, however late it arrives.
+
+    There is no watermark, so no row is ever dropped as late; the state keeps one
+    short key per commit. Long histories belong in the RocksDB state store.
+    """
     counted = (changes.withColumn("event", event_time("ts"))
-               .withWatermark("event", CHANGE_LATENESS)
-               .dropDuplicatesWithinWatermark(["catalog_id", "seq"])
+               .dropDuplicates(["catalog_id", "seq"])
                .groupBy("catalog_id", F.window("event", "1 day").alias("w"), F.to_date("ts").alias("day"), "action")
                .agg(F.count(F.lit(1)).alias("n"))
                .select("catalog_id", "day", "action", "n"))

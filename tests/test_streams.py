@@ -54,7 +54,7 @@ def _stage(spark, folders: list[str], inbox: str):
 CASES = [
     ("follow_changes", "change_log", ST.follow_changes, ST.replica, None),
     ("latest_build_state", "build_runs", ST.latest_build_state, ST.build_state, None),
-    ("change_rate_stream", "change_log", ST.change_rate, ST.change_rate_result, ("ts", 40)),
+    ("change_rate_stream", "change_log", ST.change_rate, ST.change_rate_result, None),
     ("build_activity_windows", "build_runs", ST.build_activity, ST.build_activity_result, None),
 ]
 
@@ -92,3 +92,16 @@ def test_stream_job_on_table_written_as_folder(spark, data_root, scratch):
     got = rows_of(jobs.follow_changes(spark, f"{scratch}/data"))
     want = sql_rows(duck(src), SQL["follow_changes"])
     assert got == want
+
+
+def test_change_rate_counts_rows_months_late(spark, scratch):
+    """Three deliveries, the last 92 days behind, then the first again."""
+    local = scratch[len("file:"):] if scratch.startswith("file:") else scratch
+    days = ["2026-06-01", "2026-06-02", "2026-03-01", "2026-06-01"]
+    for k, day in enumerate(days):
+        rows = spark.sql(f"SELECT 1L AS catalog_id, {k % 3}L AS seq, TIMESTAMP_NTZ'{day} 10:00:00' AS ts, 'add' AS action")
+        rows.write.parquet(f"{scratch}/parts/{k}")
+        _stage(spark, [f"{scratch}/parts/{k}"], f"{local}/inbox")
+        ST.change_rate(ST.read_stream(spark, f"{local}/inbox", "change_log", max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/checkpoint")
+    got = sorted((str(r.day), r.n) for r in ST.change_rate_result(spark, f"{scratch}/out").collect())
+    assert got == [("2026-03-01", 1), ("2026-06-01", 1), ("2026-06-02", 1)]
