@@ -27,16 +27,24 @@ def _by_host(df: DataFrame) -> DataFrame:
     return df.repartitionByRange("host_id").sortWithinPartitions("host_id")
 
 
-def export_host_plans(spark: SparkSession, plans: DataFrame, target: str) -> DataFrame:
+def export_host_plans(spark: SparkSession, plans: DataFrame, target: str, hosts: DataFrame | None = None) -> DataFrame:
     """Write ``plans`` to ``target/plans/host_id=<id>`` and a per-host manifest; return the rows.
 
+    ``hosts`` (``host_id``) are the hosts of the run. One with nothing to do
+    gets a plan of a single row without name, plan and action, which replaces
+    its previous plan, and a manifest row with 0.
+
     ``plans`` should be file-backed (staged) so writing it twice does not
     recompute it.
     """
-    (plans.hint("rebalance", "host_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    written = plans
+    if hosts is not None:
+        idle = hosts.select("host_id").distinct().join(plans, "host_id", "left_anti")
+        written = plans.unionByName(idle, allowMissingColumns=True)
+    (written.hint("rebalance", "host_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("host_id").parquet(f"{target}/plans"))
-    manifest = plans.groupBy("host_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    manifest = written.groupBy("host_id").agg(
+        F.count("plan").alias("n_rows"),
         *[F.count_if(F.col("plan") == p).alias(f"n_{p}") for p in ("build", "install", "remove")])
     (manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("host_id").parquet(f"{target}/manifest"))

@@ -91,6 +91,29 @@ def test_host_plans_replace_only_hosts_in_run(spark, data_root, scratch):
     assert spark.read.parquet(f"{scratch}/plans").where(F.col("host_id") == 2).count() == 1
 
 
+def test_host_plans_clear_finished_plans(spark, scratch):
+    from pkgledger.sources.exports import export_host_plans
+    schema = "host_id long, name string, plan string, action string"
+    export_host_plans(spark, spark.createDataFrame([(1, "a", "build", "build"), (2, "b", "install", "install"), (3, "c", "build", "build")], schema), scratch)
+    again = spark.createDataFrame([(2, "d", "remove", "drop")], schema)
+    rows = export_host_plans(spark, again, scratch, spark.createDataFrame([(1,), (2,)], "host_id long")).collect()
+    assert [tuple(r) for r in rows] == [(2, "d", "remove", "drop")]
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/plans").select("host_id", "name").collect())
+    assert got == [(1, None), (2, "d"), (3, "c")]
+    manifest = {r.host_id: r.n_rows for r in spark.read.parquet(f"{scratch}/manifest").select("host_id", "n_rows").collect()}
+    assert manifest == {1: 0, 2: 1, 3: 1}
+
+
+def test_registry_takes_only_strings_from_whole_replies(spark):
+    from pkgledger.sources.registry import read_registry
+    reply = '{"results":[{"PackageBase":%s},{"PackageBase":"later"}]}'
+    odd = [reply % v for v in ("123", "true", '{"a":1}', "null", '""', "'base'")]
+    odd += [None, "", "[]", "1", '{"results":[]}', '{"results":7}', reply % '"base"' + " more", reply % '"base"' + ",{}", (reply % '"base"')[:-3]]
+    rows = [(str(k), r, "t") for k, r in enumerate(odd)] + [("good", reply % '"base"', "t")]
+    got = read_registry(spark.createDataFrame(rows, "name string, response string, fetched_at string")).collect()
+    assert [tuple(r) for r in got] == [("good", "base", "t")]
+
+
 def test_runs_upsert_is_idempotent(spark, data_root, scratch):
     d = os.path.join(data_root, "odd")
     first = sorted(tuple(r) for r in jobs.ingest_build_runs(spark, d, runs_dir=scratch).collect())
