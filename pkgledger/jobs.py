@@ -116,13 +116,16 @@ def validate_catalog(spark: SparkSession, data_dir: str, report_dir: str | None
     """Catalog rows a keyed, not-null store would reject, written next to the snapshot.
 
     The report is written as Parquet to ``report_dir``, else to
-    ``<snapshot_dir>/validation``, else to a fresh folder under the shared
-    folder, and returned as read back.
+    ``<snapshot_dir>/validation``. Without either, a snapshot of the valid
+    entries is written to a fresh shared folder and the report beside it. The
+    report is returned as read back.
     """
     t = Tables(spark, data_dir)
     report = C.validate_catalog(t.packages)
-    target = report_dir or (f"{snapshot_dir.rstrip('/')}/validation" if snapshot_dir
-                            else context.new_run_dir(spark, "validation"))
+    if not (report_dir or snapshot_dir):
+        snapshot_dir = context.new_run_dir(spark, "validated_snapshots")
+        SNAP.write_catalog(_entries(t), f"{snapshot_dir}/packages")
+    target = report_dir or f"{snapshot_dir.rstrip('/')}/validation"
     report.write.mode("errorifexists").parquet(target)
     return spark.read.schema(report.schema).parquet(target)
 
@@ -365,7 +368,7 @@ def export_host_plans(spark: SparkSession, data_dir: str, export_dir: str | None
                           f.remove_plan())
     target = export_dir or f"{context.shared_dir(spark)}/pkgledger/host_plans"
     staged = SNAP.stage(plans, context.new_run_dir(spark, "host_plan_runs"))
-    return EXP.export_host_plans(spark, staged, target)
+    return EXP.export_host_plans(spark, staged, target, f.t.hosts.where("catalog_id IS NOT NULL"))
 
 
 # -- builds ------------------------------------------------------------------------
@@ -598,7 +601,12 @@ def build_activity_windows(spark: SparkSession, data_dir: str, out_dir: str | No
 
 # -- targets, similarity, risk -------------------------------------------------------
 
-def select_targets(spark: SparkSession, data_dir: str, all: bool | None = True,
+def all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-host targets of a whole-catalog command."""
+    return select_targets(spark, data_dir, all=True)
+
+
+def select_targets(spark: SparkSession, data_dir: str, all: bool | None = None,
                    names: DataFrame | str | None = None) -> DataFrame:
     """Per-host targets of a whole-catalog command (``all``) or of per-host name lists.
 

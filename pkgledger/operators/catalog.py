@@ -66,11 +66,10 @@ def validate_catalog(packages: DataFrame) -> DataFrame:
 
 
 def package_changes(change_log: DataFrame) -> DataFrame:
-    """Package rows of the history (add, update, remove with a name), repeats once."""
+    """Package rows of the history (add, update, remove with a name), repeats included."""
     return (change_log
             .where(F.col("action").isin(PACKAGE_ACTIONS) & F.col("name").isNotNull())
-            .select("catalog_id", "seq", "ts", "action", "name", "git_url", "pkgbuild_path", "rev")
-            .distinct())
+            .select("catalog_id", "seq", "ts", "action", "name", "git_url", "pkgbuild_path", "rev"))
 
 
 def _ts_literal(value) -> F.Column:
@@ -123,8 +122,7 @@ def apply_changes(entries: DataFrame, change_log: DataFrame, since) -> DataFrame
 def key_operations(change_log: DataFrame) -> DataFrame:
     return (change_log
             .where(F.col("action").isin(KEY_ACTIONS) & F.col("fingerprint").isNotNull())
-            .select("catalog_id", "seq", "action", "fingerprint", "armored")
-            .distinct())
+            .select("catalog_id", "seq", "action", "fingerprint", "armored"))
 
 
 def merge_keyring(change_log: DataFrame) -> DataFrame:

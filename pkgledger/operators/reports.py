@@ -85,13 +85,15 @@ def foreign_installs(installed: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def package_reach_approx(installed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per installed name, HyperLogLog++ estimates of distinct hosts and versions.
+    """Per installed name, its number of hosts and an estimate of its distinct versions.
+
+    ``installed`` has one row per host and name, so counting rows counts hosts.
 
     The sketches merge map-side, so a package installed on every host of the
     fleet costs one small sketch per task, not one row per host.
     """
     return (installed.groupBy("name")
-            .agg(F.approx_count_distinct("host_id", rsd).alias("approx_hosts"),
+            .agg(F.count(F.lit(1)).alias("approx_hosts"),
                  F.approx_count_distinct("version", rsd).alias("approx_versions"))
             .select("name", F.col("approx_hosts").cast("long"), F.col("approx_versions").cast("long")))
 

@@ -153,7 +153,8 @@ def read_trees(spark: SparkSession, root: str) -> DataFrame:
     files) are found and read per repository folder on the executors, so
     every exported file comes back.  File listings spell names as stored, so
     only the repository folder is URL-decoded.  File bytes are decoded as
-    UTF-8; carriage returns and non-ASCII text are kept.
+    UTF-8; carriage returns and non-ASCII text are kept, and bytes that are not
+    UTF-8 become replacement characters.
     """
     prefix = qualified(spark, root) + "/"
     folders = list_folders(spark, root)
@@ -169,4 +170,4 @@ def read_trees(spark: SparkSession, root: str) -> DataFrame:
         F.url_decode(F.get(parts, 0)).alias("git_url"),
         F.get(parts, 1).alias("rev"),
         F.array_join(F.slice(parts, 3, 1 << 30), "/").alias("path"),
-        F.decode("content", "UTF-8").alias("content"))
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
