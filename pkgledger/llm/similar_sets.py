@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pkgledger.llm.components import components
-from pkgledger.llm.storage import stored
+from pkgledger.llm.storage import stored, text_batches
 from pkgledger.llm.text import NOT_SPACE, mixed, raw_bytes, run_hashes, sliced, word_hashes, word_spans
 
 SKETCH_WORDS = 4
@@ -242,28 +242,28 @@ def _remaining(percent: int):
     return answer
 
 
-def _only_marked(rows: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
-    """Rows that may belong to one of ``ids``, found without moving any: a filter of fixed size goes to every task."""
+def _filter(rows: DataFrame, id_col: str, ids: DataFrame):
+    """``rows`` with the slot of their id, and a function that keeps those of a batch that may belong to one of ``ids``.
+
+    The filter has a fixed size and goes to every task, so other rows need not move.
+    """
     wanted = rows.sparkSession.sparkContext.broadcast(_marked(ids))
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.frombuffer(wanted.value, np.uint64)
-        for b in batches:
-            slot = b.column("slot").to_numpy()
-            yield b.filter(pa.array((marks[slot >> 6] >> (slot & 63).astype(np.uint64) & np.uint64(1)).astype(bool)))
+    def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
+        marks, slot = np.frombuffer(wanted.value, np.uint64), batch.column("slot").to_numpy()
+        return batch.filter(pa.array((marks[slot >> 6] >> (slot & 63).astype(np.uint64) & np.uint64(1)).astype(bool)))
 
-    slotted = rows.withColumn("slot", _slot(id_col))
-    return slotted.mapInArrow(keep, slotted.schema).drop("slot")
+    return rows.withColumn("slot", _slot(id_col)), keep
 
 
-def _whole_sets(size: int):
-    """Sets with sketches fine enough for their size."""
+def _whole_sets(size: int, keep):
+    """Sets of the documents that ``keep`` lets through, with sketches fine enough for their size."""
     def batch(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
         fine = [_sketch(s, 1 << max(0, (len(s) // 32).bit_length())).astype(np.int64) for s in sets]
         return pa.RecordBatch.from_arrays([ids, pa.array(map(len, sets), pa.int64()), pa.array(fine, pa.list_(pa.int64())), pa.array([s.tobytes() for s in sets], pa.binary())], names=["id", "n", "sketch", "tokens"])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in map(keep, batches):
             held, first, n = [], 0, 0
             for k, own in shingle_sets(b.column("text"), size):
                 held.append(own)
@@ -326,7 +326,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     side = lambda c: sets.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
     likely = pairs.distinct().join(side("a"), "a").join(side("b"), "b").filter(_possible(percent))
     pairs = stored(likely.select("a", "b", F.pmod(F.xxhash64("b"), F.lit(16)).alias("deal")), "set-pairs")
-    sets = _only_marked(sets.select("id", "tokens"), "id", pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    slotted, keep = _filter(sets.select("id", "tokens"), "id", pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    sets = slotted.mapInArrow(lambda batches: map(keep, batches), slotted.schema)
     heads = pairs.select("a", "deal").distinct().join(sets, F.col("a") == F.col("id")).select("a", "deal", F.lit(None).cast("long").alias("b"), "tokens")
     others = pairs.join(sets, F.col("b") == F.col("id")).select("a", "deal", "b", "tokens")
     dealt = heads.unionByName(others).repartition("a", "deal").sortWithinPartitions("a", "deal", F.asc_nulls_first("b"))
@@ -348,15 +349,16 @@ def similar_documents(docs: DataFrame, size: int = 3, percent: int = 90, text_co
     same = signed.filter("n > 0").groupBy(key).agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")).filter("rows > 1").drop("rows")
     named = stored(signed.join(same, key, "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")), "set-classes")
     counted = texts.mapInArrow(_common(size), "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token").limit(max_common)
-    common = counted.toArrow()
+    with text_batches(docs.sparkSession):
+        common = counted.toArrow()
     tokens, counts = (common.column(n).to_numpy() for n in ("token", "n"))
     order = np.argsort(tokens.astype(np.int64).view(np.uint64))
     table = docs.sparkSession.sparkContext.broadcast(tuple(x[order].astype(np.int64).tobytes() for x in (tokens, counts)))
 
     entries = texts.mapInArrow(_entries(size, percent, table), _ENTRY_SQL).repartition("token").sortWithinPartitions("token", "n", "doc")
     live = stored(entries.mapInArrow(_first_answers(percent), f"{_ENTRY_SQL}, central long, nearest long"), "live-entries")
-    near = _only_marked(texts, "doc_id", live.select(F.col("doc").alias("id")))
-    sets = stored(near.mapInArrow(_whole_sets(size), "id long, n long, sketch array<long>, tokens binary"), "shingle-sets")
+    near, keep = _filter(texts, "doc_id", live.select(F.col("doc").alias("id")))
+    sets = stored(near.mapInArrow(_whole_sets(size, keep), "id long, n long, sketch array<long>, tokens binary"), "shingle-sets")
     ordered = lambda c: live.select(F.least("doc", c).alias("a"), F.greatest("doc", c).alias("b")).filter("a <> b")
     edges = _verified(ordered("central").unionByName(ordered("nearest")), sets, percent)
     # Copies of a set in several partitions: one edge each to the first of them.

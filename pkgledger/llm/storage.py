@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from pkgledger.context import new_run_dir
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def text_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Inside, Spark hands texts to Python in batches of fewer rows: the default of 10,000 long texts takes much memory on both sides."""
+    before = spark.conf.get(_BATCH_ROWS)
+    spark.conf.set(_BATCH_ROWS, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_ROWS, before)
+
 
 def stored(df: DataFrame, kind: str) -> DataFrame:
     """``df`` computed once, written to a fresh shared folder and read back.
@@ -14,5 +30,6 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     executors are lost later.
     """
     spark, path = df.sparkSession, new_run_dir(df.sparkSession, kind)
-    df.write.parquet(path)
+    with text_batches(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

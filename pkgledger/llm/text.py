@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_STEP = 1 << 20
+_STEP = 1 << 18
 
 
 def _lowered() -> np.ndarray:
@@ -61,7 +61,7 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def sliced(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, pa.Array]]:
+def sliced(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
     """Runs of texts of about ``max_bytes`` at most (a longer text stands alone), with the place of their first."""
     _, offsets = raw_bytes(texts)
     at = 0

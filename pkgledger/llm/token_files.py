@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pkgledger.context import new_run_dir
+from pkgledger.llm.storage import text_batches
 from pkgledger.llm.tokens import encoded, tokenizer_json
 
 _MARK = 0x31505254
@@ -165,7 +166,8 @@ def write_token_files(docs: DataFrame, end_id: int = 2, text_col: str = "text",
     path = path or new_run_dir(spark, "token-files")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(_blocks(vocabulary, end_id, block_ids), _BLOCK_SQL).write.parquet(path)
+    with text_batches(spark):
+        ordered.mapInArrow(_blocks(vocabulary, end_id, block_ids), _BLOCK_SQL).write.parquet(path)
     return path
 
 

@@ -34,7 +34,7 @@ def tokenizer_json(path: str | None = None) -> str:
 class PieceEncoder:
     """Encodes texts piece by piece; keeps about ``max_pieces`` pieces in memory."""
 
-    def __init__(self, vocabulary: str, max_pieces: int = 900_000):
+    def __init__(self, vocabulary: str, max_pieces: int = 700_000):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.max_pieces = max_pieces
         self.number: dict[bytes, int] = {}
@@ -105,7 +105,7 @@ def encoder(vocabulary: str) -> PieceEncoder:
     return PieceEncoder(vocabulary)
 
 
-def encoded(texts: pa.Array, vocabulary: str, end_id: int | None = None, max_bytes: int = 2 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def encoded(texts: pa.Array, vocabulary: str, end_id: int | None = None, max_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For runs of texts: the place of the first, all their ids, and how many ids each text has.
 
     Null counts as empty. ``end_id`` follows every text, empty ones too.
