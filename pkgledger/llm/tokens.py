@@ -2,14 +2,15 @@
 
 Such a tokenizer treats what stands between ASCII white space on its own, and
 letters apart from the punctuation behind them. So each distinct piece is
-encoded once per worker and looked up from then on.
+encoded once per worker and looked up from then on. Words of Latin
+letters skip the tokenizer's normal forms and cutting, which leave them as they are.
 """
 
 from __future__ import annotations
 
 import functools
 import os
-import re
+import string
 from collections.abc import Iterator
 from itertools import chain, islice, repeat
 
@@ -21,8 +22,11 @@ from pkgledger.llm.text import sliced
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-#: Letters of Latin-1, then ASCII punctuation: the tokenizer always cuts between the two.
-_WORD_AND_MARKS = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!-/:-@\[-`{-~]+)")
+_MARKS = string.punctuation.encode()
+
+#: Byte-level vocabularies write bytes that are no visible Latin-1 character as the characters from 256 on, in order.
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = {b: 256 + k for k, b in enumerate(_HIDDEN)}
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -31,6 +35,16 @@ def tokenizer_json(path: str | None = None) -> str:
         return f.read()
 
 
+def _lower(text: bytes) -> bytes:
+    """ASCII letters in lower case, as the tokenizer has them, unless special tokens or combining marks may stand in the text."""
+    return text if b"<|" in text or b"\xcc" in text else text.lower()
+
+
+def _is_latin(word: bytes) -> bool:
+    """Whether all are letters of Latin-1: no normal form turns their ends into marks."""
+    return word.isalpha() or not word.isascii() and (text := word.decode("utf-8", "replace")).isalpha() and max(text) <= "\xff"
+
+
 class PieceEncoder:
     """Encodes texts piece by piece; keeps about ``max_pieces`` pieces in memory."""
 
@@ -60,19 +74,37 @@ class PieceEncoder:
         self.used += len(ids)
         self.number.update(zip(pieces, range(n, n + m)))
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and sizes of Latin words, which need no cutting and so go straight to the merges."""
+        merged = self.tokenizer.model.tokenize
+        letters = (w.lower() if w.isascii() else w.lower().encode().decode("latin-1").translate(_BYTE_LETTERS) for w in words)
+        found = [[t.id for t in merged(w)] for w in letters]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _encode_each(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+
     def _learn(self, pieces: set[bytes]) -> None:
-        split = {p: m.groups() for p in pieces if (m := _WORD_AND_MARKS.fullmatch(p))}
-        whole = list({p for p in chain(pieces - split.keys(), *split.values()) if p not in self.number})
-        if whole:
-            ids, sizes = [], []
-            for at in range(0, len(whole), 4096):  # the library's own results take far more memory than the ids
-                part = [p.decode("utf-8", "replace") for p in whole[at:at + 4096]]
-                found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-                ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
-                sizes += map(len, found)
-            self._keep(whole, np.concatenate(ids), np.array(sizes, np.int64))
+        split, whole = {}, set()
+        for p in pieces:
+            word = p.rstrip(_MARKS)
+            if len(word) < len(p) and _is_latin(word):
+                split[p] = word, p[len(word):]
+                whole.update(split[p])
+            else:
+                whole.add(p)
+        letters, others = {}, {}
+        for p in whole:
+            if p not in self.number:
+                text = p.decode("utf-8", "replace")
+                (letters if _is_latin(p) else others)[p] = text
+        for kind, encode in ((letters, self._encode_words), (others, self._encode_each)):
+            names, texts = list(kind), list(kind.values())
+            for at in range(0, len(names), 4096):  # the library's own results take far more memory than the ids
+                self._keep(names[at:at + 4096], *encode(texts[at:at + 4096]))
         if split:
-            word, marks = (np.array([self.number[g[i]] for g in split.values()], np.int64) for i in (0, 1))
+            word, marks = (np.fromiter((self.number[g[i]] for g in split.values()), np.int64, len(split)) for i in (0, 1))
             both = np.stack([word, marks], 1).ravel()
             self._keep(list(split), self._looked_up(both), self.sizes[word] + self.sizes[marks])
 
@@ -83,7 +115,7 @@ class PieceEncoder:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of UTF-8 texts one after the other, without special tokens added, and how many each text has."""
-        words = [t.split() for t in texts]
+        words = [_lower(t).split() for t in texts]
         pieces = list(chain.from_iterable(words))
         numbers = np.fromiter(map(self.number.get, pieces, repeat(-1)), np.int64, len(pieces))
         if len(new := np.flatnonzero(numbers < 0)):
