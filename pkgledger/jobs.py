@@ -639,7 +639,8 @@ def build_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', finished_at)")
     q = runs.agg(F.percentile_approx(micros, [0.5, 0.75], 10000).alias("q"), F.max(micros).alias("mx")).first()
     epoch = dt.datetime(1970, 1, 1)
-    at = [epoch + dt.timedelta(microseconds=int(v)) for v in (q["q"][0], q["q"][1], q["mx"] + 1)]
+    marks = (q["q"][0], q["q"][1], q["mx"] + 1) if q["mx"] is not None else (0, 0, 0)
+    at = [epoch + dt.timedelta(microseconds=int(v)) for v in marks]
     targets = FL.host_pairs(f.t.hosts, f.entries.select("catalog_id", "name")).select("host_id", "catalog_id", "name")
     scored, held_out = RISK.failure_risk(runs, targets, at[0], at[1], at[2])
     return scored.select("host_id", "catalog_id", "name", "risk",

@@ -49,8 +49,12 @@ def _smooth(failed: str, runs: str, base: float) -> Column:
         F.coalesce(F.col(runs), F.lit(0)) + F.lit(PRIOR_RUNS))
 
 
-def features_at(runs: DataFrame, cutoff, base_rate: float) -> DataFrame:
-    """Features per ``(host_id, name)`` from the runs finished before ``cutoff``."""
+def features_at(runs: DataFrame, cutoff, base_rate: float, pairs: DataFrame | None = None, start=None) -> DataFrame:
+    """Features per ``(host_id, name)`` from the runs finished before ``cutoff``.
+
+    With ``pairs``, one row for each of them: a pair never built has its package's
+    and host's rates, and counts as last built at ``start``, when the history begins.
+    """
     c = _ts(cutoff)
     past = runs.where(F.col("finished_at") < c)
     recent = F.col("finished_at") >= c - F.expr("INTERVAL 30 DAYS")
@@ -59,16 +63,19 @@ def features_at(runs: DataFrame, cutoff, base_rate: float) -> DataFrame:
         F.max_by(F.col("failed").cast("double"), F.struct("finished_at", "run_id")).alias("last_failed"),
         F.count_if(recent).alias("recent_runs"), F.count_if(recent & F.col("failed")).alias("recent_failed"),
         F.max("finished_at").alias("last_at"), F.avg(F.col("pgp").cast("double")).alias("pgp_rate"))
+    if pairs is not None:
+        pair = pairs.select("host_id", "name").join(pair, ["host_id", "name"], "left").withColumn(
+            "last_at", F.coalesce("last_at", _ts(start)))
     by_name = past.groupBy("name").agg(F.count(F.lit(1)).alias("nr"), F.count_if("failed").alias("nf"))
     by_host = past.groupBy("host_id").agg(F.count(F.lit(1)).alias("hr"), F.count_if("failed").alias("hf"))
     hours = F.greatest(F.lit(0.0), (F.unix_micros(c.cast("timestamp")) - F.unix_micros(F.col("last_at").cast("timestamp")))
                        / F.lit(3.6e9))
     return (pair.join(by_name, "name", "left").join(by_host, "host_id", "left")
             .select("host_id", "name",
-                    F.log1p(F.col("pair_runs").cast("double")).alias("log_runs"),
+                    F.log1p(F.coalesce("pair_runs", F.lit(0)).cast("double")).alias("log_runs"),
                     _smooth("pair_failed", "pair_runs", base_rate).alias("pair_fail_rate"),
                     _smooth("recent_failed", "recent_runs", base_rate).alias("recent_fail_rate"),
-                    F.col("last_failed"),
+                    F.coalesce("last_failed", F.lit(base_rate)).alias("last_failed"),
                     _smooth("nf", "nr", base_rate).alias("name_fail_rate"),
                     _smooth("hf", "hr", base_rate).alias("host_fail_rate"),
                     F.log1p(hours).alias("log_hours_since"),
@@ -113,22 +120,20 @@ def auc(model: PipelineModel, labelled: DataFrame) -> float:
 def failure_risk(runs: DataFrame, targets: DataFrame, train_cutoff, test_cutoff, score_at) -> tuple[DataFrame, float]:
     """Fit at ``train_cutoff``, measure AUC at ``test_cutoff``, score ``targets`` at ``score_at``.
 
-    ``targets`` is ``(host_id, catalog_id, name)``; pairs with no history get
-    the fleet's base rates as features.  Returns the scored targets and the
-    held-out AUC.
+    ``targets`` is ``(host_id, catalog_id, name)``, one row per host and name.
+    Returns the scored targets and the held-out AUC.  Without builds to learn
+    from, every target has the fleet's failure rate and the AUC is not a number.
     """
+    b_now = base_rate(runs, score_at)
     b_train = base_rate(runs, train_cutoff)
     train = features_at(runs, train_cutoff, b_train).join(labels_after(runs, train_cutoff, test_cutoff),
                                                           ["host_id", "name"], "inner")
+    if train.isEmpty():
+        return targets.select("host_id", "name", F.lit(b_now).alias("risk"), "catalog_id"), float("nan")
     model = fit(train)
     b_test = base_rate(runs, test_cutoff)
     test = features_at(runs, test_cutoff, b_test).join(labels_after(runs, test_cutoff), ["host_id", "name"], "inner")
     held_out = auc(model, test) if not test.isEmpty() else float("nan")
-    b_now = base_rate(runs, score_at)
-    feats = features_at(runs, score_at, b_now)
-    fill = {"log_runs": 0.0, "pair_fail_rate": b_now, "recent_fail_rate": b_now, "last_failed": b_now,
-            "name_fail_rate": b_now, "host_fail_rate": b_now, "log_hours_since": 0.0, "pgp_rate": 0.0}
-    t = targets.join(feats.drop("is_vcs"), ["host_id", "name"], "left").fillna(fill).withColumn(
-        "is_vcs", is_vcs("name").cast("double"))
-    scored = score(model, t).join(t.select("host_id", "name", "catalog_id", "pair_fail_rate"), ["host_id", "name"])
-    return scored, held_out
+    start = runs.agg(F.min("finished_at")).first()[0]
+    scored = score(model, features_at(runs, score_at, b_now, targets, start))
+    return scored.join(targets.select("host_id", "name", "catalog_id"), ["host_id", "name"]), held_out

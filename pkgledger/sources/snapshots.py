@@ -70,7 +70,7 @@ def write_snapshot(spark: SparkSession, catalog: DataFrame, change_log: DataFram
     if not checked:
         refuse_existing(spark, target)
     write_catalog(catalog, f"{target}/packages")
-    (change_log.select(*SCHEMAS["change_log"].fieldNames()).distinct()
+    (change_log.select(*SCHEMAS["change_log"].fieldNames()).distinct().hint("rebalance", "catalog_id")
      .write.mode("errorifexists").partitionBy("catalog_id").parquet(f"{target}/change_log"))
     return read_catalog(spark, f"{target}/packages")
 

@@ -101,6 +101,21 @@ def test_failure_risk_learns_predictable_failures(spark):
     assert min(bad) > max(good)
 
 
+def test_failure_risk_of_pairs_never_built(spark):
+    # Made-up history: one package always fails, the other never; host 99 has built neither.
+    start = dt.datetime(2026, 1, 1)
+    rows = [(1000 * h + 100 * p + k, h, f"pkg{p}", start + dt.timedelta(days=15 * k), start + dt.timedelta(days=15 * k, hours=1), p, "log", [])
+            for h in range(6) for p in range(2) for k in range(20)]
+    runs = RISK.runs_table(spark.createDataFrame(rows, SCHEMAS["build_runs"]))
+    targets = spark.createDataFrame([(99, 1, "pkg0"), (99, 1, "pkg1")], "host_id long, catalog_id long, name string")
+    times = dt.datetime(2026, 5, 1), dt.datetime(2026, 8, 1), dt.datetime(2027, 1, 1)
+    risk = {r.name: r.risk for r in RISK.failure_risk(runs, targets, *times)[0].collect()}
+    assert risk["pkg0"] < risk["pkg1"]
+
+    scored, auc = RISK.failure_risk(runs.limit(0), targets, *times)
+    assert [r.risk for r in scored.collect()] == [0.0, 0.0] and math.isnan(auc)
+
+
 def test_failure_risk_job_scores_every_target(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     out = jobs.build_failure_risk(spark, d)
