@@ -10,7 +10,8 @@ import pytest
 from pkgledger.llm import chat_windows, html_text, packing, token_files
 from pkgledger.llm.tokens import PieceEncoder, encoder, tokenizer_json
 
-TEXTS = [None, "", " ", "The cat's hat, THE CAT!", "a\x1cb ć e ́x don't 've <|endoftext|>x İ ΑΣ\tΣ 123 a1b2 😀!! É.. e', <|ENDOFTEXT|>.", "word " * 9000, "x" * 20_000]
+TEXTS = [None, "", " ", "The cat's hat, THE CAT!", "a\x1cb ć e ́x don't 've <|endoftext|>x İ ΑΣ\tΣ 123 a1b2 😀!! É.. e', <|ENDOFTEXT|>.", "word " * 9000, "x" * 20_000,
+         "H\u0331 T\u0308a, I\u0307. ÀÉÎ!! \u0130. ΟΔΟΣ, ªº µm² L's DOGS' 'SA 日本語, हिन्दी. \u212a."]
 
 
 def expected(text, end_id):
