@@ -1,8 +1,8 @@
 """Main text of web pages by the containers that a host's pages agree on.
 
-Every page scores its containers by the running text they hold. The best ones
-vote, by a path of tags and classes without numbers, on where their host keeps
-its articles. Each page is then read again at its host's winning path; where a
+Every page scores its containers by the running text they hold, and widens the
+best one to the whole article around it. These vote, by a path of tags and
+classes without numbers, on where their host keeps its articles. Each page is then read again at its host's winning path; where a
 page lacks that path, its own best container counts.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +34,11 @@ _BOILERPLATE_NAMES = frozenset(
     "footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices notification pagination pager popup promo promoted promotion recommended "
     "related replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription tags toolbar topbar widget widgets".split())
 _INSIDE_ARTICLES = frozenset(["article", "main"])
+#: Words for the head of a page, and those that make it the head of an article.
+_HEADS = frozenset(["header", "masthead", "banner"])
+_ARTICLE_NAMES = frozenset("article entry post story".split())
+#: Boilerplate that stands around articles, not in them.
+_FRAME_NAMES = _HEADS | frozenset("nav navbar navigation menu sidebar topbar toolbar".split())
 
 
 def _names(attrs: str) -> list[str]:
@@ -41,9 +47,9 @@ def _names(attrs: str) -> list[str]:
 
 
 class _Part:
-    """A container on the way: its generalised path, and whether it stands in boilerplate."""
+    """A container on the way: its generalised path, whether it stands in boilerplate, and how many parts of the page's frame it holds."""
 
-    __slots__ = ("tag", "path", "boilerplate", "in_article", "order")
+    __slots__ = ("tag", "path", "boilerplate", "in_article", "order", "is_frame", "frames")
 
     def __init__(self, tag: str, attrs: str, parent: _Part | None, order: int):
         names = _names(attrs)
@@ -52,14 +58,26 @@ class _Part:
         if names:
             self.path += "." + ".".join(sorted(set(names)))
         self.in_article = tag in _INSIDE_ARTICLES or bool(parent and parent.in_article)
-        page_header = tag == "header" and not self.in_article
-        named = tag not in ("html", "body", *_INSIDE_ARTICLES) and not _BOILERPLATE_NAMES.isdisjoint(names)
-        self.boilerplate = bool(parent and parent.boilerplate) or tag in _BOILERPLATE_TAGS or page_header or named
+        article_head = self.in_article or not _ARTICLE_NAMES.isdisjoint(names)
+        page_header = tag == "header" and not article_head
+        telling = set() if tag in ("html", "body", *_INSIDE_ARTICLES) else _BOILERPLATE_NAMES.intersection(names) - (_HEADS if article_head else set())
+        self.boilerplate = bool(parent and parent.boilerplate) or tag in _BOILERPLATE_TAGS or page_header or bool(telling)
+        self.is_frame, self.frames = tag == "nav" or page_header or not _FRAME_NAMES.isdisjoint(telling), 0
 
 
-def blocks(html: str) -> Iterator[tuple[list[_Part], str, int]]:
-    """Every block of text outside boilerplate with the containers around it and how much of it is link text."""
+class _Block(NamedTuple):
+    """A line of text with the containers around it, how much of it is link text, and the element that holds it."""
+
+    around: list[_Part]
+    line: str
+    linked: int
+    tag: str
+
+
+def blocks(html: str) -> Iterator[_Block]:
+    """Every block of text outside boilerplate."""
     stack: list[_Part] = []
+    leaf = ""
     text, at, in_link, linked, order = [], 0, False, 0, 0
 
     def add(piece: str) -> None:
@@ -68,10 +86,10 @@ def blocks(html: str) -> Iterator[tuple[list[_Part], str, int]]:
         if in_link:
             linked += len(piece)
 
-    def flush() -> tuple[list[_Part], str, int] | None:
+    def flush() -> _Block | None:
         nonlocal text, linked
         line = " ".join(unescape("".join(text)).split()) if text else ""
-        out = (list(stack), line, linked) if line and not (stack and stack[-1].boilerplate) else None
+        out = _Block(list(stack), line, linked, leaf) if line and not (stack and stack[-1].boilerplate) else None
         text, linked = [], 0
         return out
 
@@ -87,10 +105,15 @@ def blocks(html: str) -> Iterator[tuple[list[_Part], str, int]]:
         elif tag in _BLOCKS:
             if block := flush():
                 yield block
+            leaf = "" if m["close"] or tag in _CONTAINERS else tag
             if tag in _CONTAINERS:
                 if not m["close"]:
                     order += 1
-                    stack.append(_Part(tag, m["attrs"], stack[-1] if stack else None, order))
+                    part = _Part(tag, m["attrs"], stack[-1] if stack else None, order)
+                    if part.is_frame:
+                        for p in stack:
+                            p.frames += 1
+                    stack.append(part)
                 elif any(p.tag == tag for p in stack):
                     while stack.pop().tag != tag:
                         pass
@@ -99,15 +122,45 @@ def blocks(html: str) -> Iterator[tuple[list[_Part], str, int]]:
         yield block
 
 
-def best_path(found: list[tuple[list[_Part], str, int]]) -> tuple[str, float]:
-    """The path of the container with the best score, and that score.
+def _whole_article(found: list[_Block], core: _Part) -> _Part:
+    """The container of the whole article whose text ``core`` holds most of.
+
+    An article or main element around it counts whole. Beyond, a container is
+    taken if it adds more running text than links and no part of the page's
+    frame, or if it adds the headline that is missing so far.
+    """
+    chain = next(b.around for b in found if core in b.around)
+    at = chain.index(core)
+    at = next((i for i, p in enumerate(chain[:at]) if p.tag in _INSIDE_ARTICLES), at)
+    beside: list[list[_Block]] = [[] for _ in range(at)]
+    headed = False
+    for b in found:
+        shared = next((i for i, (p, q) in enumerate(zip(b.around, chain)) if p is not q), min(len(b.around), len(chain)))
+        if shared > at:
+            headed = headed or b.tag == "h1"
+        elif shared:
+            beside[shared - 1].append(b)
+    running, headline = 0, False
+    for i in range(at - 1, -1, -1):
+        for b in beside[i]:
+            # Neighbours at the same path are read with it anyway.
+            if len(b.around) <= at or b.around[at].path != chain[at].path:
+                running += len(b.line) - 2 * b.linked
+                headline = headline or b.tag == "h1" and len(b.line) > 2 * b.linked
+        if headline and not headed or running > 0 and chain[i].frames == chain[at].frames:
+            at, headed, running, headline = i, headed or headline, 0, False
+    return chain[at]
+
+
+def best_path(found: list[_Block]) -> tuple[str, float]:
+    """The path of the article around the container with the best score, and that score.
 
     A block's running text counts in full for the container around it and by
     shrinking shares for those further out; an article or main element counts double.
     """
     scores: dict[int, float] = {}
     parts: dict[int, _Part] = {}
-    for around, line, linked in found:
+    for around, line, linked, _ in found:
         worth = max(0, len(line) - 2 * linked)
         for depth, part in enumerate(reversed(around)):
             parts[part.order] = part
@@ -115,15 +168,15 @@ def best_path(found: list[tuple[list[_Part], str, int]]) -> tuple[str, float]:
     if not scores:
         return "", 0.0
     top = max(scores, key=lambda k: (scores[k], -k))
-    return parts[top].path, scores[top]
+    return _whole_article(found, parts[top]).path, scores[top]
 
 
-def text_at(found: list[tuple[list[_Part], str, int]], path: str | None) -> str:
+def text_at(found: list[_Block], path: str | None) -> str:
     """The lines of all containers at ``path``, or at the page's own best path where it has none there."""
-    lines = [line for around, line, _ in found if path and any(p.path == path for p in around)]
+    lines = [line for around, line, _, _ in found if path and any(p.path == path for p in around)]
     if not lines:
         path, _ = best_path(found)
-        lines = [line for around, line, _ in found if not around or any(p.path == path for p in around)] if path else [line for _, line, _ in found]
+        lines = [line for around, line, _, _ in found if not around or any(p.path == path for p in around)] if path else [line for _, line, _, _ in found]
     return "\n".join(lines)
 
 

@@ -116,3 +116,20 @@ def test_main_texts(spark):
     assert [got[i].text for i in (6, 7, 8)] == ["", "plain", ""]
     assert got[5].text == "Short."
     assert got[0].n_chars == len(got[0].text) and len(got) == len(rows)
+
+
+LONG = "A sentence of the article that is long enough to outweigh all that stands around it. " * 8
+WHOLE = {
+    "div": "<div class=nav>Home</div><div class=post><h1>Title</h1><p>Intro.</p><div class=entry><p>{}</p></div><div class=share>Share</div></div><div class=footer>Foot</div>",
+    "list": "<div class=nav>Home</div><div class=post><h2>Title</h2><p>Intro.</p><ul><li>{}</ul></div>",
+    "table": "<div class=post><div class=entry-header><h1>Title</h1></div><p>Intro.</p><table><tr><td>{}</table></div><div class=sidebar>Side</div>",
+    "quote": "<nav>Home</nav><h1>Title</h1><p>Intro.</p><blockquote>{}</blockquote><footer>Foot</footer>",
+    "article": "<nav>Home</nav><article><header class=entry-header><h1>Title</h1></header><p>Intro.</p><div><div><div><div><p>{}</p></div></div></div></div></article><p>Imprint</p>",
+}
+
+
+def test_main_texts_hold_the_whole_article(spark):
+    """Headline and introduction stand outside the container with most of the text."""
+    rows = [(f"{kind}{i}", f"http://{kind}.example/{i}", f"<html><body>{page.format(LONG)}</body></html>") for kind, page in WHOLE.items() for i in range(2)]
+    for r in html_text.main_texts(spark.createDataFrame(rows, "page_id string, url string, html string")).collect():
+        assert r.text == f"Title\nIntro.\n{LONG.strip()}", r.page_id
