@@ -23,6 +23,8 @@ _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^"'<>]|"[^"]*"|'[^']*')*+)>|<[!?/][^<>]*>|</?[a-zA-Z][^<>]*>""", re.S | re.I)
 _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Ids of headings and paragraphs repeat their words, so only classes tell what these are.
+_CLASS_ONLY = re.compile(r"""(?<![\w-])class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Elements that hold others; only they form paths, so unclosed paragraphs and inline tags do no harm.
 _CONTAINERS = frozenset("html body main article section div header footer nav aside form table tbody tr td ul ol dl figure blockquote fieldset dialog details menu center".split())
@@ -37,12 +39,18 @@ _INSIDE_ARTICLES = frozenset(["article", "main"])
 #: Words for the head of a page, and those that make it the head of an article.
 _HEADS = frozenset(["header", "masthead", "banner"])
 _ARTICLE_NAMES = frozenset("article entry post story".split())
+#: What a paragraph, list item or inline element may be; a heading's class may well say header.
+_LEAF_NAMES = _BOILERPLATE_NAMES - _HEADS
 #: Boilerplate that stands around articles, not in them.
 _FRAME_NAMES = _HEADS | frozenset("nav navbar navigation menu sidebar topbar toolbar".split())
+#: Elements without a closing tag, those whose classes name parts of a program, and those that end whatever their neighbour left open.
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_CODE = frozenset("pre code kbd samp".split())
+_ITEMS = frozenset("li dt dd tr td th".split())
 
 
-def _names(attrs: str) -> list[str]:
-    found = " ".join(a or b or c for a, b, c in _CLASS.findall(attrs)) if "=" in attrs else ""
+def _names(attrs: str, labels: re.Pattern = _CLASS) -> list[str]:
+    found = " ".join(a or b or c for a, b, c in labels.findall(attrs)) if "=" in attrs else ""
     return [n for n in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", found).lower()) if n]
 
 
@@ -74,14 +82,41 @@ class _Block(NamedTuple):
     tag: str
 
 
+class _Skipped:
+    """A boilerplate element inside a container, such as a paragraph or a span, whose text is left out until it ends."""
+
+    __slots__ = ("tag", "block", "depth", "inner")
+
+    def __init__(self, tag: str, block: str, depth: int):
+        self.tag, self.block, self.depth, self.inner = tag, block, depth, 0
+
+    @staticmethod
+    def starts(tag: str, attrs: str) -> bool:
+        if tag in _CONTAINERS or tag in _VOID or attrs.endswith("/"):
+            return False
+        return tag in _BOILERPLATE_TAGS or bool(attrs) and not _LEAF_NAMES.isdisjoint(_names(attrs, _CLASS_ONLY))
+
+    def ends(self, tag: str, close: bool, depth: int) -> bool:
+        """Whether this tag ends it, be it that closing tags are left out."""
+        if depth != self.depth:
+            return False
+        if tag in _ITEMS or not close and tag in _BLOCKS and "p" in (self.tag, self.block):
+            return True
+        if tag == self.tag:
+            self.inner += -1 if close else 1
+        return self.inner < 0 or close and tag == self.block
+
+
 def blocks(html: str) -> Iterator[_Block]:
     """Every block of text outside boilerplate."""
     stack: list[_Part] = []
-    leaf = ""
+    leaf, code, skipped = "", False, None
     text, at, in_link, linked, order = [], 0, False, 0, 0
 
     def add(piece: str) -> None:
         nonlocal linked
+        if skipped:
+            return
         text.append(piece)
         if in_link:
             linked += len(piece)
@@ -98,6 +133,8 @@ def blocks(html: str) -> Iterator[_Block]:
             add(html[at:m.start()])
         at = m.end()
         tag = (m["tag"] or "").lower()
+        if skipped and tag and skipped.ends(tag, bool(m["close"]), len(stack)):
+            skipped = None
         if tag == "a":
             in_link = not m["close"]
         elif tag == "br":
@@ -117,6 +154,12 @@ def blocks(html: str) -> Iterator[_Block]:
                 elif any(p.tag == tag for p in stack):
                     while stack.pop().tag != tag:
                         pass
+                    if skipped and len(stack) < skipped.depth:
+                        skipped = None
+        if tag in _CODE or tag in _CONTAINERS:
+            code = tag in _CODE and not m["close"]
+        elif tag and not m["close"] and not skipped and not code and _Skipped.starts(tag, m["attrs"]):
+            skipped = _Skipped(tag, "" if tag == leaf else leaf, len(stack))
     add(html[at:])
     if block := flush():
         yield block
@@ -198,6 +241,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def main_texts(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars``: the article of every page (``page_id, url, html``), one line per block.
 
+    Adverts, notices, forms and the like are left out, whichever element holds them.
     Character references are decoded and white space inside a block is one
     space. A page without text, or null, gives an empty text; pages without a
     host share one vote. Equal votes go to the path first in order.

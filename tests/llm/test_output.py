@@ -133,3 +133,17 @@ def test_main_texts_hold_the_whole_article(spark):
     rows = [(f"{kind}{i}", f"http://{kind}.example/{i}", f"<html><body>{page.format(LONG)}</body></html>") for kind, page in WHOLE.items() for i in range(2)]
     for r in html_text.main_texts(spark.createDataFrame(rows, "page_id string, url string, html string")).collect():
         assert r.text == f"Title\nIntro.\n{LONG.strip()}", r.page_id
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<p>One<p class=ad>Buy<p>two</p><p class='cookie-notice'>Cookies</p>three", "One\ntwo\nthree"),
+    ("<ul><li>One<li class=share>Share <b>now</b><li>two</ul><ul><li class=share>Share</ul>three", "One\ntwo\nthree"),
+    ("<p>One <span class=promo>Buy <span>now</span> or never</span>two <img class=ad>three<br class=ad> four", "One two three four"),
+    ("<p>One <button>Send</button><label>Name <input class=ad></label>two", "One two"),
+    ("<p>One <span class=promo>never closed</p><p>two</p><ul><li><p>a</p><span class=ad>b<li>three</ul>", "One\ntwo\na\nthree"),
+    ("<span class=promo><div>Buy</div> now</span><h2 id=related-work class=header>One</h2>", "One"),
+    ("<pre><code>x = 1 <span class='token comment'># one</span></code></pre>", "x = 1 # one"),
+])
+def test_boilerplate_inside_articles(html, text):
+    found = list(html_text.blocks(f"<body><article>{html}</article></body>"))
+    assert html_text.text_at(found, None) == text
