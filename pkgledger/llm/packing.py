@@ -7,7 +7,7 @@ islands evolve the district's packing: a crossover injects whole well-filled
 sequences of one parent into the other, removes the sequences that now hold
 duplicates, and best-fits the displaced pieces. Between epochs every island
 sends its elite to the next. Sequences that stay poorly filled are opened again
-and packed together across districts.
+and dealt into new districts, as long as that saves sequences.
 """
 
 from __future__ import annotations
@@ -180,8 +180,8 @@ def _evolve(capacity: int, generations: int, epoch: int, population: int = 6):
     return evolve
 
 
-def _packed_once(pieces: DataFrame, districts: int, capacity: int, islands: int, epochs: int, generations: int) -> DataFrame:
-    dealt = pieces.select("key", "length", F.pmod(F.xxhash64("key"), F.lit(districts)).alias("district"))
+def _packed_once(pieces: DataFrame, districts: int, capacity: int, islands: int, epochs: int, generations: int, level: int) -> DataFrame:
+    dealt = pieces.select("key", "length", F.pmod(F.xxhash64("key", F.lit(level)), F.lit(districts)).alias("district"))
     first = stored(dealt.groupBy("district").applyInArrow(_settle(capacity), _PLACED), "packing")
     open_, done = first.filter("excess > 0"), first.filter("excess = 0")
     if open_.isEmpty():
@@ -205,23 +205,30 @@ def packed(pieces: DataFrame, capacity: int = 4096, district_rows: int = 50_000,
     """``key, sequence_id, offset`` for every piece of ``pieces`` (``key``, ``length`` up to ``capacity``).
 
     Every piece is in one sequence, and a sequence's pieces follow each other
-    without gaps from 0. Without pieces the result is empty.
+    without gaps from 0. Without pieces the result is empty. No task packs many
+    more than ``district_rows`` pieces at once, however poorly they fit together;
+    packing ends when dealing the rest anew saves less than a sequence per district.
     """
     waiting, level, found = pieces.filter(F.col("length") < capacity).select("key", "length"), 0, []
     whole = pieces.filter(F.col("length") >= capacity).select("key", (-1 - F.col("key")).alias("id"), F.lit(0).cast("long").alias("place"))
-    rows = waiting.count()
+    rows, sequences = waiting.count(), None
     while rows:
         districts = -(-rows // district_rows)
-        placed = _packed_once(waiting, districts, capacity, islands, epochs, generations)
+        placed = _packed_once(waiting, districts, capacity, islands, epochs, generations, level)
         named = placed.select("key", "length", _number(level).alias("id"), "place")
-        if districts == 1:
+        # Every sequence has one piece at 0.
+        saved = districts if sequences is None else sequences - named.filter("place = 0").count()
+        if saved <= 0:
+            found.append(waiting.select("key", "id", "place"))
+            break
+        if districts == 1 or saved < districts:
             found.append(named.drop("length"))
             break
         loose = named.groupBy("id").agg(F.sum("length").alias("filled")).filter(F.col("filled") < 0.97 * capacity).select("id")
         found.append(named.join(loose, "id", "left_anti").select("key", "id", "place"))
-        waiting = stored(named.join(loose, "id", "left_semi").select("key", "length"), "packing")
-        before, rows, level = rows, waiting.count(), level + 1
-        district_rows = max(district_rows, rows) if 2 * rows > before else district_rows
+        waiting = stored(named.join(loose, "id", "left_semi").select("key", "length", "id", "place"), "packing")
+        rows, sequences = waiting.agg(F.count("*"), F.count_if(F.col("place") == 0)).first()
+        level += 1
     for part in found:
         whole = whole.unionByName(part)
     return whole.select("key", F.col("id").alias("sequence_id"), F.col("place").alias("offset"))

@@ -74,6 +74,20 @@ def test_packed_documents(spark):
     assert packing.packed_documents(docs.limit(0)).count() == 0
 
 
+def test_districts_stay_small_where_nothing_fits_together(spark, monkeypatch):
+    dealt, once = [], packing._packed_once
+
+    def counted(pieces, districts, *rest):
+        dealt.append(pieces.count() / districts)
+        return once(pieces, districts, *rest)
+
+    monkeypatch.setattr(packing, "_packed_once", counted)
+    pieces = spark.range(400).selectExpr("id AS key", "2100 + id * 4 AS length")
+    got = packing.packed(pieces, district_rows=100, epochs=1).collect()
+    assert max(dealt) <= 100
+    assert len({r.key for r in got}) == len({r.sequence_id for r in got}) == len(got) == 400
+
+
 def test_evolution_saves_a_sequence():
     """Best-fit decreasing needs three bins of 10 here; two are enough."""
     lengths = [5, 4, 3, 3, 3, 2]
