@@ -7,10 +7,9 @@ hit. Hits are reported as spans of the original text.
 
 from __future__ import annotations
 
-import functools
 import pickle
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -43,13 +42,34 @@ def windows(items: list[tuple[str, str | None]], size: int) -> dict[str, tuple[i
     return {k: (n, tuple(sorted(ids))) for k, (n, ids) in found.items()}
 
 
-@functools.lru_cache(maxsize=1)
+def stretches(items: Iterable[tuple[str, str | None]], size: int, max_chars: int, longest: int = 10_000) -> Iterator[list[tuple[str, str]]]:
+    """The items in parts of about ``max_chars``; items of more than ``longest`` words are cut so that no window is lost."""
+    part, chars = [], 0
+    for item, text in items:
+        w = words(text)
+        for at in range(0, max(1, len(w) - size + 1), longest):
+            stretch = b" ".join(w[at:at + longest + size - 1]).decode()
+            if part and chars + len(stretch) > max_chars:
+                yield part
+                part, chars = [], 0
+            part.append((item, stretch))
+            chars += len(stretch)
+    yield part
+
+
+_built: dict[bytes, ahocorasick.Automaton] = {}
+
+
 def _automaton(packed: bytes) -> ahocorasick.Automaton:
-    out = ahocorasick.Automaton()
-    for window, value in pickle.loads(packed).items():
-        out.add_word(window, value)
-    out.make_automaton()
-    return out
+    if packed not in _built:
+        # The last one goes before the next is built, so that a worker never holds two.
+        _built.clear()
+        out = ahocorasick.Automaton()
+        for window, value in pickle.loads(packed).items():
+            out.add_word(window, value)
+        out.make_automaton()
+        _built[packed] = out
+    return _built[packed]
 
 
 def _runs(mask: np.ndarray) -> list[tuple[int, int]]:
@@ -89,50 +109,49 @@ def _scanner(packed):
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_col: str = "text", id_col: str = "doc_id",
-                   item_col: str = "item_id", max_chars: int = 20_000_000) -> DataFrame:
+                   item_col: str = "item_id", max_chars: int = 1_000_000) -> DataFrame:
     """Per document: number of words, test items found in it, hit runs of words and their spans in the original text.
 
     Returns ``doc_id, n_words, items, words_hit, spans``; spans are code points,
     end exclusive. An item of fewer words than ``window`` is one window; null or
     wordless texts hold none. An item without an id counts as item "". An
-    automaton takes ``max_chars`` of test text at most; a larger benchmark is
-    dealt into several by item, each reading the documents once. Rows that
+    automaton takes about ``max_chars`` of test text at most (a million takes
+    about 440 MB in every Python worker); a larger benchmark is dealt into
+    several, each reading the documents once, with the same result. Rows that
     repeat a document id are read one by one.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"), F.col("text"))
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = 1 + total // max_chars
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    if parts == 1:
-        return _hits(rows, items, window)
+    if total <= max_chars:
+        return _hits(rows, [tuple(r) for r in items.collect()], window)
     rows = rows.withColumn("row", F.monotonically_increasing_id())
     keys = rows.select("row", "doc_id")
     found = None
-    for k in range(parts):
-        own = items.filter(F.pmod(F.xxhash64("item"), F.lit(parts)) == k)
+    for own in stretches(items.toLocalIterator(), window, max_chars):
         hits = stored(_hits(rows.select(F.col("row").alias("doc_id"), "text"), own, window), "benchmark-hits")
         found = hits if found is None else found.unionByName(hits)
     merged = found.groupBy(F.col("doc_id").alias("row")).agg(
         F.max("n_words").alias("n_words"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        _joined_runs("words_hit"), _joined_runs("spans"))
-    return keys.join(merged, "row").select("doc_id", "n_words", "items", "words_hit", "spans")
+        _joined_runs().alias("runs"))
+    return keys.join(merged, "row").select("doc_id", "n_words", "items", F.col("runs.words_hit").alias("words_hit"), F.col("runs.spans").alias("spans"))
 
 
-def _joined_runs(name: str):
-    """All runs of the automata of one document in order, overlapping ones made one."""
-    runs = F.array_sort(F.flatten(F.collect_list(name)))
+def _joined_runs():
+    """All runs of the automata of one document in order with their spans; runs whose words overlap or adjoin made one."""
+    runs = F.array_sort(F.flatten(F.collect_list(F.arrays_zip("words_hit", "spans"))))
     def add(done, x):
-        last = F.element_at(done, -1)
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], x["end"]).alias("end"))
-        touches = (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["end"] >= x["start"])
+        last = F.try_element_at(done, F.lit(-1))
+        joined = F.struct(*(F.struct(last[k]["start"].alias("start"), F.greatest(last[k]["end"], x[k]["end"]).alias("end")).alias(k) for k in ("words_hit", "spans")))
+        touches = (F.size(done) > 0) & (last["words_hit"]["end"] >= x["words_hit"]["start"])
         return F.when(touches, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))).otherwise(F.concat(done, F.array(x)))
-    empty = F.expr("CAST(array() AS array<struct<start:int,end:int>>)")
-    return F.aggregate(runs, empty, add).alias(name)
+    empty = F.expr("CAST(array() AS array<struct<words_hit:struct<start:int,end:int>,spans:struct<start:int,end:int>>>)")
+    return F.aggregate(runs, empty, add)
 
 
-def _hits(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    packed = pickle.dumps(windows([tuple(r) for r in items.collect()], window))
+def _hits(rows: DataFrame, items: list[tuple[str, str | None]], window: int) -> DataFrame:
+    packed = pickle.dumps(windows(items, window))
     return rows.mapInArrow(_scanner(rows.sparkSession.sparkContext.broadcast(packed)), _SCHEMA)
 
 
