@@ -2,8 +2,9 @@
 
 An inverted index holds the fingerprints of all templates. A document's own
 fingerprints that occur in it name a template and a diagonal; around that
-diagonal the words of both are aligned. A match reports how much of the template it covers,
-and where it stands in the text.
+diagonal the words of both are aligned. Relatives share most of their words, so
+a match also needs the version and the telling words of its template, and no
+others. It reports how much of the template it covers, and where it stands in the text.
 """
 
 from __future__ import annotations
@@ -16,24 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pkgledger.llm.license_notices import NAMES, TELLING, TEMPLATES
 from pkgledger.llm.text import ALPHANUMERIC, raw_bytes, run_hashes, sliced, word_hashes, word_spans
 
-#: Notices by SPDX identifier: short statements, and the standard texts that stand in source files.
-TEMPLATES: list[tuple[str, str]] = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-]
-
 #: Words of a fingerprinted run, and of how many neighbouring runs the smallest hash is kept.
 RUN, WINDOW = 3, 2
 
@@ -57,6 +43,45 @@ def _words(text: str) -> np.ndarray:
     return word_hashes(data, starts, ends)
 
 
+@functools.lru_cache(maxsize=1)
+def _telling() -> tuple[dict[int, list[tuple[list[int], str]]], dict[int, tuple[str, ...]]]:
+    """Telling words by their first, and the words that are numbers or versions such as v2."""
+    phrases: dict[int, list[tuple[list[int], str]]] = {}
+    for phrase, says in TELLING.items():
+        first, *rest = _words(phrase).tolist()
+        phrases.setdefault(first, []).append((rest, says))
+    numbers = {int(_words(f"{v}{n}")[0]): (str(n),) for v in ("", "v") for n in range(10)}
+    # GPLv2 is one word that says both.
+    for short in ("gpl", "lgpl", "agpl"):
+        for n in range(1, 4):
+            numbers[int(_words(f"{short}v{n}")[0])] = (short, str(n))
+    return phrases, numbers
+
+
+def marks(words: list[int]) -> tuple[frozenset[str], frozenset[str]]:
+    """What the telling words say, and the versions: neighbouring numbers, without a zero at the end."""
+    phrases, numbers = _telling()
+    says, versions, version = set(), set(), []
+    for i, word in enumerate([*words, 0]):
+        if word in numbers:
+            *short, digit = numbers[word]
+            says.update(short)
+            version.append(digit)
+            continue
+        if version:
+            versions.add(".".join(version[:-1] if len(version) > 1 and version[-1] == "0" else version))
+            version = []
+        for rest, what in phrases.get(word, ()):
+            if words[i + 1:i + 1 + len(rest)] == rest:
+                says.add(what)
+    return frozenset(says), frozenset(versions)
+
+
+@functools.lru_cache(maxsize=4)
+def _marks_of(templates: tuple[tuple[str, str], ...]) -> list[tuple[frozenset[str], frozenset[str]]]:
+    return [marks(_words(t).tolist()) for _, t in templates]
+
+
 @functools.lru_cache(maxsize=4)
 def _index(templates: tuple[tuple[str, str], ...]) -> tuple[list[list[int]], np.ndarray, np.ndarray, np.ndarray]:
     """Words of all templates, and the inverted index: sorted fingerprints with template and place."""
@@ -91,7 +116,8 @@ def aligned(template: list[int], words: list[int], diagonal: int, band: int) ->
     return max(above, key=lambda cell: cell[0])
 
 
-def _found(words: list[int], anchors: list[tuple[int, int]], templates: list[list[int]], least: float) -> list[tuple[int, float, int, int]]:
+def _found(words: list[int], anchors: list[tuple[int, int]], templates: list[list[int]], telling: list[tuple[frozenset[str], frozenset[str]]],
+           least: float) -> list[tuple[int, float, int, int]]:
     """Matches of one document: template, coverage, first and last word; of overlapping ones the longest stays."""
     matches, done = [], set()
     for k, diagonal in sorted(anchors):
@@ -99,10 +125,18 @@ def _found(words: list[int], anchors: list[tuple[int, int]], templates: list[lis
         band = max(2, len(template) // 10)
         if any((k, d) in done for d in range(diagonal - band, diagonal + band + 1)):
             continue
-        done.add((k, diagonal))
+        says, versions = telling[k]
+        near = marks(words[max(0, diagonal - band):max(0, diagonal + len(template) + band)])
+        if not (says <= near[0] and versions <= near[1]):
+            continue
         n, first, last = aligned(template, words, diagonal, band)
         if n >= least * len(template):
+            own = marks(words[first:last + 1])
+            # Numbers in a notice without a version count its conditions, names in one without a name are holders.
+            if (own[0] if says & NAMES else own[0] - NAMES) != says or versions and own[1] != versions:
+                continue
             matches.append((n, k, n / len(template), first, last))
+        done.add((k, diagonal))
     kept = []
     for n, k, coverage, first, last in sorted(matches, key=lambda m: (-m[0], -m[2], m[3], m[1])):
         if all(last < a or first > b for _, _, a, b in kept):
@@ -116,6 +150,7 @@ _MATCH = pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("star
 def _scan(templates: tuple[tuple[str, str], ...], least: float):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words_of, hashes, owners, places = _index(templates)
+        telling = _marks_of(templates)
         for b in batches:
             for at, part in sliced(b.column(1)):
                 data, offsets = raw_bytes(part)
@@ -133,7 +168,7 @@ def _scan(templates: tuple[tuple[str, str], ...], least: float):
                 for doc, own in anchors.items():
                     first, text = firsts[doc], data[offsets[doc]:offsets[doc + 1]].tobytes()
                     chars = lambda byte: len(text[:byte - offsets[doc]].decode("utf-8", "replace"))
-                    for k, coverage, a, z in _found(words[first:first + counts[doc]].tolist(), list(own), words_of, least):
+                    for k, coverage, a, z in _found(words[first:first + counts[doc]].tolist(), list(own), words_of, telling, least):
                         out[doc].append({"license": templates[k][0], "coverage": coverage, "start": chars(starts[first + a]), "end": chars(ends[first + z])})
                 yield pa.RecordBatch.from_arrays([b.column(0).slice(at, len(part)), pa.array(out, pa.list_(_MATCH))], names=["doc_id", "matches"])
     return scan
