@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pkgledger.llm import decontaminate, exact_dedup, html_text, license_scan, packing, quality, secret_scan, similar_sets, token_files
+from pkgledger.llm import decontaminate, exact_dedup, html_text, license_scan, near_vectors, packing, quality, secret_scan, similar_sets, token_files
 from pkgledger.tables import table_path
 
 
@@ -49,6 +49,11 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_sets.similar_documents(_table(spark, data_dir, "documents"))
 
 
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors that point nearly the same way."""
+    return near_vectors.near_vectors(_table(spark, data_dir, "embeddings"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 4096 tokens."""
     return packing.packed_documents(_table(spark, data_dir, "documents")).drop("ids")
