@@ -22,23 +22,28 @@ from pkgledger.operators import catalog as C
 from pkgledger.operators import drift as DR
 from pkgledger.operators import fleet as FL
 from pkgledger.operators import graph as G
+from pkgledger.operators import keys as K
+from pkgledger.operators import locks as L
 from pkgledger.operators import recipes as R
 from pkgledger.operators import reports as RP
 from pkgledger.operators import risk as RISK
 from pkgledger.operators import similarity as SIM
 from pkgledger.plans import add as ADD
 from pkgledger.plans import hosts as PH
+from pkgledger.plans import named as PN
+from pkgledger.plans import stored as PS
 from pkgledger.sources import exports as EXP
 from pkgledger.sources import host_dumps as HD
 from pkgledger.sources import registry as REG
 from pkgledger.sources import snapshots as SNAP
 from pkgledger.streaming import replicas as ST
-from pkgledger.tables import Tables
+from pkgledger.tables import Tables, table_path
 
 DEFAULT_AS_OF = "2026-07-01 00:00:00"
 DEFAULT_CHANGES_SINCE = "2026-10-01 00:00:00"
 DEFAULT_SNAPSHOT_BEFORE = "2026-04-01 00:00:00"
 DEFAULT_SNAPSHOT_AFTER = "2026-10-01 00:00:00"
+DEFAULT_AGE_AT = "2027-01-01 00:00:00"
 
 
 def _entries(t: Tables) -> DataFrame:
@@ -85,6 +90,18 @@ def snapshot_diff(spark: SparkSession, data_dir: str, before=DEFAULT_SNAPSHOT_BE
     return C.snapshot_diff(C.catalog_as_of(log, before), C.catalog_as_of(log, after))
 
 
+def stale_build_age(spark: SparkSession, data_dir: str, as_of=DEFAULT_AGE_AT) -> DataFrame:
+    """How long each host's build of a package has lagged behind its moved lock."""
+    t = Tables(spark, data_dir)
+    return L.stale_build_age(t.hosts, t.build_runs, t.change_log, as_of)
+
+
+def signing_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signing keys that each catalog's locked recipes need, against those it trusts."""
+    t = Tables(spark, data_dir)
+    return K.signing_key_audit(_entries(t), t.tree_files, C.merge_keyring(t.change_log))
+
+
 def lock_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Since when each lock is recorded, and whether the head moved past it."""
     t = Tables(spark, data_dir)
@@ -179,28 +196,51 @@ def apply_decisions(spark: SparkSession, data_dir: str, stage: str = "review") -
     return AP.apply_decisions(_entries(t), t.decisions, stage)
 
 
-def _add_plan(t: Tables) -> DataFrame:
+def _add_plan(t: Tables, any_host: bool = False) -> DataFrame:
     return ADD.plan_add(t.requests, _entries(t), REG.read_registry(t.registry_responses),
-                        t.repo_heads, t.tree_files)
+                        t.repo_heads, t.tree_files, any_host)
+
+
+def _record_added(t: Tables, snapshot_dir: str | None, any_host: bool) -> DataFrame:
+    """Decide every add request, write the snapshot with the admitted packages, and return the decisions as stored."""
+    target = snapshot_dir or context.new_run_dir(t.spark, "snapshots")
+    SNAP.refuse_existing(t.spark, target)
+    plan = SNAP.stage(_add_plan(t, any_host), f"{target}/requests")
+    catalog = _entries(t).unionByName(ADD.added_packages(plan))
+    SNAP.write_next_snapshot(t.spark, catalog, ADD.added_changes(plan, t.change_log),
+                             table_path(t.data_dir, "change_log"), target)
+    return plan
 
 
-def add_packages(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+def add_packages(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None,
+                 any_host: bool = False) -> DataFrame:
     """Decide every add request and record the admitted packages.
 
     The admitted packages are added to the catalogs and a new snapshot (the
     catalogs plus the history with one ``add`` row per admitted package) is
     written to ``snapshot_dir`` (a fresh folder under the shared folder by
     default), refusing to overwrite an existing one; the decisions are kept
-    beside it (``requests``).  Returns one row per request.
+    beside it (``requests``).  With ``any_host``, packages may come from any
+    git host.  Returns one row per request.
+    """
+    return _record_added(Tables(spark, data_dir), snapshot_dir, any_host).drop("requested_at")
+
+
+def add_and_install(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """Add the requested packages from any git host and plan their first build on every host.
+
+    Records the admitted packages as ``add_packages`` does.  Returns a row per
+    added package and host of its catalog: the locked revision, the version it
+    builds, and whether the host must build it.
     """
     t = Tables(spark, data_dir)
-    target = snapshot_dir or context.new_run_dir(spark, "snapshots")
-    SNAP.refuse_existing(spark, target)
-    plan = SNAP.stage(_add_plan(t), f"{target}/requests")
-    catalog = _entries(t).unionByName(ADD.added_packages(plan))
-    history = t.change_log.unionByName(ADD.added_changes(plan, t.change_log))
-    SNAP.write_snapshot(spark, catalog, history, target, checked=True)
-    return plan.drop("requested_at")
+    added = ADD.added_packages(_record_added(t, snapshot_dir, any_host=True))
+    versions = R.recipe_versions(added, t.tree_files, t.version_probes)
+    stale = DR.stale_builds(t.hosts, versions, HD.read_built(t.hosts, t.host_dumps))
+    plan = DR.build_plan(stale).join(versions, ["catalog_id", "name"])
+    revs = added.select("catalog_id", "name", F.col("locked_rev").alias("rev"))
+    return plan.join(revs, ["catalog_id", "name"]).select(
+        "host_id", "catalog_id", "name", "rev", "target_version", "state", "action")
 
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,10 +257,15 @@ def write_snapshot(spark: SparkSession, data_dir: str, target: str | None = None
 # -- drift -------------------------------------------------------------------------
 
 class _Fleet:
-    """Shared intermediate results of one job run, built lazily from the tables."""
+    """Shared intermediate results of one job run, built lazily from the tables.
+
+    With ``names`` (``host_id, name``), everything is limited to these targets
+    before any plan is joined.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, names: DataFrame | None = None):
         self.t = Tables(spark, data_dir)
+        self.targets = None if names is None else context.checkpointed(FL.named_targets(self.t.hosts, names))
         self.spark = spark
         self._cache: dict[str, DataFrame] = {}
 
@@ -229,9 +274,19 @@ class _Fleet:
             self._cache[key] = make()
         return self._cache[key]
 
+    def _wanted(self, rows: DataFrame, owner: str) -> DataFrame:
+        """``rows`` of the targets' names, per host or catalog."""
+        if self.targets is None:
+            return rows
+        return rows.join(self.targets.select(owner, "name").distinct(), [owner, "name"], "left_semi")
+
+    def keep(self, name: str) -> None:
+        """Compute a result once for several reads."""
+        self._cache[name] = context.checkpointed(getattr(self, name))
+
     @property
     def entries(self) -> DataFrame:
-        return self._get("entries", lambda: C.catalog_entries(self.t.packages))
+        return self._get("entries", lambda: self._wanted(C.catalog_entries(self.t.packages), "catalog_id"))
 
     @property
     def dumps(self) -> DataFrame:
@@ -239,11 +294,11 @@ class _Fleet:
 
     @property
     def built(self) -> DataFrame:
-        return self._get("built", lambda: HD.read_built(self.t.hosts, self.dumps))
+        return self._get("built", lambda: self._wanted(HD.read_built(self.t.hosts, self.dumps), "host_id"))
 
     @property
     def installed(self) -> DataFrame:
-        return self._get("installed", lambda: HD.read_installed(self.dumps))
+        return self._get("installed", lambda: self._wanted(HD.read_installed(self.dumps), "host_id"))
 
     @property
     def versions(self) -> DataFrame:
@@ -251,18 +306,20 @@ class _Fleet:
 
     @property
     def stale(self) -> DataFrame:
-        return self._get("stale", lambda: DR.stale_builds(self.t.hosts, self.versions, self.built))
+        return self._get("stale", lambda: DR.stale_builds(self.t.hosts, self.versions, self.built, self.targets))
 
     @property
     def changes(self) -> DataFrame:
         return self._get("changes", lambda: DR.upstream_changes(self.entries, self.t.repo_heads, self.t.tree_files))
 
+    @property
+    def updates(self) -> DataFrame:
+        return self._get("updates", lambda: PH.catalog_updates(self.entries, self.changes, self.t.decisions,
+                                                               self.t.repo_heads))
+
     @property
     def update_plan(self) -> DataFrame:
-        def make():
-            updates = PH.catalog_updates(self.entries, self.changes, self.t.decisions, self.t.repo_heads)
-            return PH.plan_update(self.stale, updates)
-        return self._get("update_plan", make)
+        return self._get("update_plan", lambda: PH.plan_update(self.stale, self.updates))
 
     @property
     def keyring(self) -> DataFrame:
@@ -281,9 +338,10 @@ class _Fleet:
         return self._get("matches", make)
 
     def remove_plan(self) -> DataFrame:
-        return self._get("remove_plan", lambda: PH.remove_plan(
-            self.t.hosts, self.entries, PH.removal_targets(self.t.change_log), self.built, self.installed,
-            self.matches()))
+        def make():
+            targets = PH.removal_targets(self.t.change_log) if self.targets is None else self.targets
+            return PH.remove_plan(self.t.hosts, self.entries, targets, self.built, self.installed, self.matches())
+        return self._get("remove_plan", make)
 
 
 def stale_builds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,34 +360,71 @@ def review_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return DR.review_diff(_entries(t), t.repo_heads, t.tree_files)
 
 
-def build_plan(spark: SparkSession, data_dir: str, mode: str = "check") -> DataFrame:
-    """Skip, build or rebuild per host and catalog entry."""
-    return DR.build_plan(_Fleet(spark, data_dir).stale, mode)
+def build_plan(spark: SparkSession, data_dir: str, mode: str = "check", names: DataFrame | None = None) -> DataFrame:
+    """Skip, build or rebuild per host and catalog entry, or only those of ``names`` (``host_id, name``)."""
+    return DR.build_plan(_Fleet(spark, data_dir, names).stale, mode)
+
+
+def install_plan(spark: SparkSession, data_dir: str, force: bool = False, names: DataFrame | None = None) -> DataFrame:
+    """Install, replace, skip, reinstall or unavailable per host and catalog entry, or only those of ``names``."""
+    f = _Fleet(spark, data_dir, names)
+    return DR.install_plan(f.t.hosts, f.entries, f.built, f.installed, force, f.targets)
+
 
+def named_package_plans(spark: SparkSession, data_dir: str, names: DataFrame | None = None) -> DataFrame:
+    """What build, install, update, upgrade and remove come to for packages named per host.
 
-def install_plan(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
-    """Install, replace, skip, reinstall or unavailable per host and catalog entry."""
+    ``names`` is ``(host_id, name)``, by default each known host's installed
+    packages.  Names that the host's catalog lacks are ``not_found``.
+    """
+    if names is None:
+        t = Tables(spark, data_dir)
+        names = HD.read_installed(t.host_dumps).join(t.hosts, "host_id", "left_semi")
+    f = _Fleet(spark, data_dir, names)
+    f.keep("stale")
+    return PN.named_outcomes(f.targets, DR.build_plan(f.stale), PH.upgrade_plan(f.update_plan, f.t.build_runs),
+                             f.built, f.installed)
+
+
+def command_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packages per host and outcome of its update, upgrade and remove commands."""
     f = _Fleet(spark, data_dir)
-    return DR.install_plan(f.t.hosts, f.entries, f.built, f.installed, force)
+    f.keep("update_plan")
+    return PN.command_summaries(f.update_plan, PH.upgrade_plan(f.update_plan, f.t.build_runs), f.remove_plan())
+
+
+def reusable_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned builds that another host's stored package file can replace."""
+    f = _Fleet(spark, data_dir)
+    return PS.reusable_builds(f.t.hosts, DR.build_plan(f.stale), f.versions, HD.repository_files(f.dumps))
+
+
+def rollback_plan(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What takes every host back to its catalog as it stood at a past time."""
+    f = _Fleet(spark, data_dir)
+    past = C.catalog_as_of(f.t.change_log, as_of)
+    return PS.rollback_plan(f.t.hosts, past, f.entries, f.t.tree_files, f.t.version_probes, f.installed,
+                            HD.repository_files(f.dumps))
 
 
 def update_packages(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None,
-                    ts: str = "2027-01-01 00:00:00") -> DataFrame:
-    """Decide per host and entry whether an upstream or VCS change is taken, and move locks.
+                    ts: str = "2027-01-01 00:00:00", names: DataFrame | None = None) -> DataFrame:
+    """Decide per host and entry (or only those of ``names``) whether an upstream or VCS change is taken, and move locks.
 
     Each approved recipe change moves its entry's lock once; the catalogs with
-    the moved locks and the history with one ``update`` row per moved lock are
+    the moved locks and one new ``update`` row of history per moved lock are
     written as a new snapshot (``snapshot_dir`` or a fresh shared folder),
     with the per-host decisions beside it (``update_plan``).
     """
-    f = _Fleet(spark, data_dir)
+    f = _Fleet(spark, data_dir, names)
     target = snapshot_dir or context.new_run_dir(spark, "snapshots")
     SNAP.refuse_existing(spark, target)
+    f.keep("updates")
     plan = SNAP.stage(f.update_plan, f"{target}/update_plan")
-    moved = PH.moved_locks(plan)
-    catalog = PH.relocked_catalog(f.entries, moved)
-    history = f.t.change_log.unionByName(PH.update_changes(f.entries, moved, f.t.change_log, ts))
-    SNAP.write_snapshot(spark, catalog, history, target, checked=True)
+    moved = PH.moved_locks(f.t.hosts, f.updates)
+    SNAP.write_next_snapshot(spark, PH.relocked_catalog(_entries(f.t), moved),
+                             PH.update_changes(f.entries, moved, f.t.change_log, ts),
+                             table_path(data_dir, "change_log"), target)
     return plan.select("host_id", "catalog_id", "name", "outcome", "new_rev")
 
 
@@ -339,15 +434,18 @@ def build_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return PH.build_gate(DR.build_plan(f.stale, "check"), f.t.build_runs)
 
 
-def upgrade_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per host: install what the update step changed and built; report failures."""
-    f = _Fleet(spark, data_dir)
+def upgrade_plan(spark: SparkSession, data_dir: str, names: DataFrame | None = None) -> DataFrame:
+    """Per host: install what the update step changed and built (of ``names`` only, if given); report failures."""
+    f = _Fleet(spark, data_dir, names)
     return PH.upgrade_plan(f.update_plan, f.t.build_runs)
 
 
-def remove_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per host and removed package: what to drop, which files go, what to uninstall."""
-    return _Fleet(spark, data_dir).remove_plan()
+def remove_plan(spark: SparkSession, data_dir: str, names: DataFrame | None = None) -> DataFrame:
+    """Per host and removed package: what to drop, which files go, what to uninstall.
+
+    By default packages whose last recorded change is a removal, else those of ``names`` (``host_id, name``).
+    """
+    return _Fleet(spark, data_dir, names).remove_plan()
 
 
 def match_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,6 +453,24 @@ def match_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _Fleet(spark, data_dir).matches()
 
 
+def _host_plans(f: _Fleet) -> DataFrame:
+    return PH.host_plans(DR.build_plan(f.stale, "check"), DR.install_plan(f.t.hosts, f.entries, f.built, f.installed),
+                         f.remove_plan())
+
+
+def host_plan_diff(spark: SparkSession, data_dir: str, diff_dir: str | None = None) -> DataFrame:
+    """What changed in each host's plan since it was last exported.
+
+    The differences are written to ``diff_dir`` (a fresh shared folder by
+    default), one folder per host, and returned as read back.
+    """
+    f = _Fleet(spark, data_dir)
+    diff = PH.plan_diff(f.t.hosts, PH.last_exported(f.t.exported_plans), _host_plans(f))
+    target = diff_dir or context.new_run_dir(spark, "host_plan_diffs")
+    diff.hint("rebalance", "host_id").write.mode("errorifexists").partitionBy("host_id").parquet(target)
+    return spark.read.schema(diff.schema).parquet(target).select(diff.columns)
+
+
 def export_host_plans(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Write each host's build, install and remove plan to its own folder.
 
@@ -363,9 +479,7 @@ def export_host_plans(spark: SparkSession, data_dir: str, export_dir: str | None
     Returns every row written.
     """
     f = _Fleet(spark, data_dir)
-    plans = PH.host_plans(DR.build_plan(f.stale, "check"),
-                          DR.install_plan(f.t.hosts, f.entries, f.built, f.installed),
-                          f.remove_plan())
+    plans = _host_plans(f)
     target = export_dir or f"{context.shared_dir(spark)}/pkgledger/host_plans"
     staged = SNAP.stage(plans, context.new_run_dir(spark, "host_plan_runs"))
     return EXP.export_host_plans(spark, staged, target, f.t.hosts.where("catalog_id IS NOT NULL"))
@@ -454,6 +568,18 @@ def fleet_drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.fleet_drift_summary(_Fleet(spark, data_dir).stale)
 
 
+def catalog_drift_between_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts with a package built that their catalog's hosts have in several versions."""
+    f = _Fleet(spark, data_dir)
+    return RP.catalog_drift_between_hosts(f.t.hosts, f.entries, f.built)
+
+
+def shared_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waiting recipe updates whose new revision other catalogs have approved."""
+    f = _Fleet(spark, data_dir)
+    return RP.shared_approvals(f.entries, f.changes, f.t.repo_heads, f.t.change_log)
+
+
 def version_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per catalog entry: installed versions in use across the catalog's hosts."""
     f = _Fleet(spark, data_dir)

@@ -168,9 +168,9 @@ def failure_streaks(build_runs: DataFrame) -> DataFrame:
                     F.col("ok_k.finished_at").alias("last_success_at")))
 
 
-def latest_finished(build_runs: DataFrame) -> DataFrame:
-    """The latest finished report per ``(host_id, name)``: greatest finish, then run id."""
-    rec = F.struct("run_id", "finished_at", "exit_code", "package_files")
+def latest_finished(build_runs: DataFrame, *more: str) -> DataFrame:
+    """The latest finished report per ``(host_id, name)``: greatest finish, then run id; ``more`` columns on request."""
+    rec = F.struct("run_id", "finished_at", "exit_code", *more)
     order = F.struct("finished_at", "run_id", "exit_code")
     return (build_runs.where(F.col("finished_at").isNotNull())
             .groupBy("host_id", "name").agg(F.max_by(rec, order).alias("r"))
@@ -195,7 +195,7 @@ def published_versions(build_runs: DataFrame) -> DataFrame:
     Every output file of that run publishes its stem; when two runs publish
     the same stem on a host, the later finish (then run id) wins.
     """
-    latest = latest_finished(build_runs).where(F.col("exit_code") == 0)
+    latest = latest_finished(build_runs, "package_files").where(F.col("exit_code") == 0)
     files = latest.select("host_id", "run_id", "finished_at", F.explode("package_files").alias("f"))
     return (files.where(FN.splits("f"))
             .select("host_id", FN.stem("f").alias("name"), FN.version("f").alias("version"),

@@ -72,7 +72,7 @@ def package_changes(change_log: DataFrame) -> DataFrame:
             .select("catalog_id", "seq", "ts", "action", "name", "git_url", "pkgbuild_path", "rev"))
 
 
-def _ts_literal(value) -> F.Column:
+def timestamp_literal(value) -> F.Column:
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     return F.lit(value).cast("timestamp_ntz")
@@ -100,7 +100,7 @@ def catalog_as_of(change_log: DataFrame, as_of=None, seq: int | None = None) ->
     """
     changes = package_changes(change_log)
     if as_of is not None:
-        changes = changes.where(F.col("ts") <= _ts_literal(as_of))
+        changes = changes.where(F.col("ts") <= timestamp_literal(as_of))
     if seq is not None:
         changes = changes.where(F.col("seq") <= F.lit(seq))
     return (last_change(changes)
@@ -111,7 +111,7 @@ def catalog_as_of(change_log: DataFrame, as_of=None, seq: int | None = None) ->
 
 def apply_changes(entries: DataFrame, change_log: DataFrame, since) -> DataFrame:
     """Stored catalog entries with the changes stamped at or after ``since`` applied."""
-    changes = package_changes(change_log).where(F.col("ts") >= _ts_literal(since))
+    changes = package_changes(change_log).where(F.col("ts") >= timestamp_literal(since))
     last = last_change(changes)
     kept = entries.join(last.select("catalog_id", "name"), ["catalog_id", "name"], "left_anti")
     changed = (last.where(F.col("action") != "remove")

@@ -19,10 +19,11 @@ from pkgledger.operators.fleet import host_pairs
 FILE_CHANGES = ("added", "deleted", "modified")
 
 
-def stale_builds(hosts: DataFrame, versions: DataFrame, built: DataFrame) -> DataFrame:
-    """Per host and catalog entry: built version, target version and build state."""
+def stale_builds(hosts: DataFrame, versions: DataFrame, built: DataFrame,
+                 targets: DataFrame | None = None) -> DataFrame:
+    """Per host and catalog entry (or ``targets`` only): built version, target version and build state."""
     b = built.select("host_id", "name", F.col("version").alias("built_version"))
-    return (host_pairs(hosts, versions.select("catalog_id", "name", "target_version"))
+    return (host_pairs(hosts, versions.select("catalog_id", "name", "target_version"), targets)
             .join(b, ["host_id", "name"], "left")
             .select("host_id", "catalog_id", "name", "built_version", "target_version",
                     build_state("built_version", "target_version").alias("state")))
@@ -45,9 +46,8 @@ def build_plan(stale: DataFrame, mode: str = "check") -> DataFrame:
     return stale.select("host_id", "catalog_id", "name", "state", action.alias("action"))
 
 
-def install_plan(hosts: DataFrame, entries: DataFrame, built: DataFrame, installed: DataFrame,
-                 force: bool = False) -> DataFrame:
-    """``unavailable``, ``install``, ``replace``, ``skip`` or ``reinstall`` per host and entry."""
+def install_actions(pairs: DataFrame, built: DataFrame, installed: DataFrame, force: bool = False) -> DataFrame:
+    """``unavailable``, ``install``, ``replace``, ``skip`` or ``reinstall`` per row of ``pairs`` (``host_id, name``)."""
     b = built.select("host_id", "name", F.col("version").alias("to_version"))
     i = installed.select("host_id", "name", F.col("version").alias("from_version"))
     same = F.lit("reinstall") if force else F.lit("skip")
@@ -55,12 +55,17 @@ def install_plan(hosts: DataFrame, entries: DataFrame, built: DataFrame, install
               .when(F.col("from_version").isNull(), F.lit("install"))
               .when(F.col("to_version") != F.col("from_version"), F.lit("replace"))
               .otherwise(same))
-    return (host_pairs(hosts, entries.select("catalog_id", "name"))
-            .join(b, ["host_id", "name"], "left")
+    return (pairs.join(b, ["host_id", "name"], "left")
             .join(i, ["host_id", "name"], "left")
             .select("host_id", "name", action.alias("action"), "from_version", "to_version"))
 
 
+def install_plan(hosts: DataFrame, entries: DataFrame, built: DataFrame, installed: DataFrame,
+                 force: bool = False, targets: DataFrame | None = None) -> DataFrame:
+    """The install action per host and catalog entry (or ``targets`` only)."""
+    return install_actions(host_pairs(hosts, entries.select("catalog_id", "name"), targets), built, installed, force)
+
+
 # -- upstream changes -------------------------------------------------------------
 
 def _locks_and_heads(entries: DataFrame, repo_heads: DataFrame, tree_files: DataFrame) -> DataFrame:
@@ -95,26 +100,23 @@ def _revision_pairs(e: DataFrame) -> DataFrame:
             .select("git_url", "locked_rev", "head_rev").distinct())
 
 
-def _side(tree_files: DataFrame, pairs: DataFrame, rev_col: str, tag: str) -> DataFrame:
-    # Digest in the scan stage, so file text never enters the join's shuffle.
-    digests = tree_files.select("git_url", "rev", "path", F.sha2("content", 256).alias(f"{tag}_hash"))
-    k = pairs.select("git_url", "locked_rev", "head_rev", F.col(rev_col).alias("rev"))
-    return (digests.join(k, ["git_url", "rev"], "inner")
-            .select("git_url", "locked_rev", "head_rev", "path", f"{tag}_hash"))
-
-
 def changed_files(pairs: DataFrame, tree_files: DataFrame) -> DataFrame:
     """Files added, deleted or modified between each distinct (lock, head) pair of a repository.
 
-    Contents are compared by SHA-256 so only digests cross the shuffle.
+    Contents are compared by SHA-256. One scan hashes each file once, so only
+    digests cross the shuffle, and both revisions of a file meet in an aggregate.
     """
-    lock = _side(tree_files, pairs, "locked_rev", "lock")
-    head = _side(tree_files, pairs, "head_rev", "head")
-    j = lock.join(head, ["git_url", "locked_rev", "head_rev", "path"], "full_outer")
-    change = (F.when(F.col("lock_hash").isNull(), F.lit("added"))
-              .when(F.col("head_hash").isNull(), F.lit("deleted"))
-              .when(F.col("lock_hash") != F.col("head_hash"), F.lit("modified")))
-    return (j.select("git_url", "locked_rev", "head_rev", "path", change.alias("change"))
+    digests = tree_files.select("git_url", "rev", "path", F.sha2("content", 256).alias("digest"))
+    sides = pairs.select("git_url", "locked_rev", "head_rev",
+                         F.explode(F.array("locked_rev", "head_rev")).alias("rev"))
+    at = lambda rev: F.max(F.when(F.col("rev") == F.col(rev), F.col("digest")))
+    both = (digests.join(sides, ["git_url", "rev"], "inner")
+            .groupBy("git_url", "locked_rev", "head_rev", "path")
+            .agg(at("locked_rev").alias("lock_digest"), at("head_rev").alias("head_digest")))
+    change = (F.when(F.col("lock_digest").isNull(), F.lit("added"))
+              .when(F.col("head_digest").isNull(), F.lit("deleted"))
+              .when(F.col("lock_digest") != F.col("head_digest"), F.lit("modified")))
+    return (both.select("git_url", "locked_rev", "head_rev", "path", change.alias("change"))
             .where(F.col("change").isNotNull()))
 
 
@@ -151,7 +153,8 @@ def review_diff(entries: DataFrame, repo_heads: DataFrame, tree_files: DataFrame
 
     Line counts are computed once per distinct repository revision pair and
     file, with a partial aggregate, so a line repeated thousands of times (a
-    blank line, say) costs one row per task before the shuffle.
+    blank line, say) costs one row per task before the shuffle.  One more scan
+    reads the text, of changed files only.
     """
     e = _locks_and_heads(entries, repo_heads, tree_files)
     changes = (changed_files(_revision_pairs(e), tree_files)
@@ -161,13 +164,10 @@ def review_diff(entries: DataFrame, repo_heads: DataFrame, tree_files: DataFrame
     targets = moved.join(changes, ["git_url", "locked_rev", "head_rev", "recipe_dir"], "inner").select(
         "catalog_id", "name", "git_url", "locked_rev", "head_rev", "path")
     files = targets.select("git_url", "locked_rev", "head_rev", "path").distinct()
-    lock_lines = (tree_files.join(files.withColumnRenamed("locked_rev", "rev"), ["git_url", "rev", "path"], "inner")
-                  .select("git_url", F.col("rev").alias("locked_rev"), "head_rev", "path",
-                          F.explode(lines("content")).alias("line"), F.lit(-1).alias("d")))
-    head_lines = (tree_files.join(files.withColumnRenamed("head_rev", "rev"), ["git_url", "rev", "path"], "inner")
-                  .select("git_url", "locked_rev", F.col("rev").alias("head_rev"), "path",
-                          F.explode(lines("content")).alias("line"), F.lit(1).alias("d")))
-    counts = (lock_lines.unionByName(head_lines)
+    sides = files.select("*", F.inline(F.array(F.struct(F.col("locked_rev").alias("rev"), F.lit(-1).alias("d")),
+                                               F.struct(F.col("head_rev").alias("rev"), F.lit(1).alias("d")))))
+    counts = (tree_files.join(sides, ["git_url", "rev", "path"], "inner")
+              .select("git_url", "locked_rev", "head_rev", "path", F.explode(lines("content")).alias("line"), "d")
               .groupBy("git_url", "locked_rev", "head_rev", "path", "line")
               .agg(F.sum("d").alias("delta"))
               .where(F.col("delta") != 0))

@@ -18,8 +18,18 @@ def followed_hosts(hosts: DataFrame) -> DataFrame:
     return hosts.where(F.col("catalog_id").isNotNull()).select("host_id", "catalog_id")
 
 
-def host_pairs(hosts: DataFrame, entries: DataFrame) -> DataFrame:
-    """One row per host and entry of the catalog it follows.
+def named_targets(hosts: DataFrame, names: DataFrame) -> DataFrame:
+    """``(host_id, catalog_id, name)`` for each distinct pair of ``names`` (``host_id, name``).
+
+    ``catalog_id`` is null for hosts that are unknown or follow no catalog.
+    """
+    return (names.select("host_id", "name").distinct()
+            .join(hosts.select("host_id", "catalog_id"), "host_id", "left")
+            .select("host_id", "catalog_id", "name"))
+
+
+def host_pairs(hosts: DataFrame, entries: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """One row per host and entry of the catalog it follows, or only those of ``targets`` (see ``named_targets``).
 
     Work that depends only on the catalog (origin, recipe versions) should be
     done on ``entries`` before this fan-out.  Catalogs are skewed (a few have
@@ -27,6 +37,8 @@ def host_pairs(hosts: DataFrame, entries: DataFrame) -> DataFrame:
     is broadcast at run time when its measured size allows, otherwise the
     skew-join split spreads a hot catalog over several tasks.
     """
+    if targets is not None:
+        return targets.join(entries, ["catalog_id", "name"], "inner")
     return followed_hosts(hosts).join(entries, "catalog_id", "inner")
 
 
@@ -58,7 +70,7 @@ def classify_sources(entries: DataFrame) -> DataFrame:
         S.recipe_url("git_url", "pkgbuild_path").alias("recipe_url"))
 
 
-def select_targets(hosts: DataFrame, entries: DataFrame, all: bool | None = True,
+def select_targets(hosts: DataFrame, entries: DataFrame, all: bool | None = None,
                    names: DataFrame | None = None) -> DataFrame:
     """Per-host targets ``(host_id, catalog_id, seq, name, known)``.
 

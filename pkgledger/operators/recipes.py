@@ -82,6 +82,11 @@ def _var_value(content: Column, var: str) -> Column:
     return F.array_join(F.filter(values, lambda v: v != ""), "\n")
 
 
+def _named_value(var: str) -> Column:
+    """``_var_value`` of a file's text, without splitting texts that never assign ``var``."""
+    return F.when(F.col("content").contains(var + "="), _var_value(F.col("content"), var)).otherwise("")
+
+
 def is_recipe_path(path: str | Column) -> Column:
     p = F.col(path) if isinstance(path, str) else path
     return (p == RECIPE_FILE) | p.endswith("/" + RECIPE_FILE)
@@ -110,22 +115,20 @@ def _static_value(content: Column, var: str) -> Column:
     return unquote(trim_ws(F.regexp_replace(raw, r"(?s)#.*", "")))
 
 
-def recipe_values(recipes: DataFrame) -> DataFrame:
-    """Static ``pkgver``, ``pkgrel`` and ``epoch`` of recipe rows (null when absent)."""
-    return recipes.select("*", *[_static_value(F.col("content"), v).alias(v) for v in VERSION_VARS])
+def locked_files(tree_files: DataFrame, **values: Column) -> DataFrame:
+    """``values`` of every file, keyed as catalog entries name their recipe.
 
+    The values are short and taken from the text in the scan, so a join with
+    entries never moves recipe text.
+    """
+    return tree_files.select("git_url", F.col("rev").alias("locked_rev"), F.col("path").alias("pkgbuild_path"),
+                             *[v.alias(k) for k, v in values.items()])
 
-def locked_recipes(entries: DataFrame, tree_files: DataFrame) -> DataFrame:
-    """Recipe text of each distinct locked recipe used by the catalogs.
 
-    Catalogs share recipes, so the join key set is reduced to distinct
-    ``(git_url, rev, path)`` first; the (large) ``content`` column is carried
-    only for recipes some entry actually locks.
-    """
-    keys = (entries.where(F.col("locked_rev").isNotNull() & F.col("pkgbuild_path").isNotNull())
-            .select("git_url", F.col("locked_rev").alias("rev"), F.col("pkgbuild_path").alias("path"))
-            .distinct())
-    return tree_files.join(keys, ["git_url", "rev", "path"], "left_semi")
+def static_versions() -> dict[str, Column]:
+    """Static ``pkgver``, ``pkgrel`` and ``epoch`` of a file's text (null when absent)."""
+    # Most files assign none of them; the cheap test spares splitting those into lines.
+    return {v: F.when(F.col("content").contains(v + "="), _static_value(F.col("content"), v)) for v in VERSION_VARS}
 
 
 def _computed(c: Column) -> Column:
@@ -139,8 +142,7 @@ def recipe_versions(entries: DataFrame, tree_files: DataFrame, version_probes: D
     take the outside probe; otherwise the static assignments give
     ``[epoch:]pkgver-pkgrel``.
     """
-    vals = recipe_values(locked_recipes(entries, tree_files)).select(
-        "git_url", F.col("rev").alias("locked_rev"), F.col("path").alias("pkgbuild_path"), *VERSION_VARS)
+    vals = locked_files(tree_files, **static_versions()).where(F.coalesce(*VERSION_VARS).isNotNull())
     probes = version_probes.groupBy("catalog_id", "name").agg(F.max("version").alias("probe"))
     j = (entries.select("catalog_id", "name", "git_url", "pkgbuild_path", "locked_rev")
          .join(vals, ["git_url", "locked_rev", "pkgbuild_path"], "left")
@@ -165,11 +167,8 @@ def _name_words(pkgname_value: Column) -> Column:
 
 def recipe_lint(entries: DataFrame, tree_files: DataFrame) -> DataFrame:
     """Problems in locked recipes that block static versioning, naming or building."""
-    recipes = recipe_values(locked_recipes(entries, tree_files)).select(
-        "git_url", F.col("rev").alias("locked_rev"), F.col("path").alias("pkgbuild_path"),
-        *VERSION_VARS,
-        F.col("content").contains("\r").alias("crlf"),
-        _name_words(_var_value(F.col("content"), "pkgname")).alias("words"))
+    recipes = locked_files(tree_files, **static_versions(), crlf=F.col("content").contains("\r"),
+                           words=_name_words(_named_value("pkgname")))
     j = (entries.select("catalog_id", "name", "git_url", "pkgbuild_path", "locked_rev")
          .join(recipes.withColumn("found", F.lit(True)), ["git_url", "locked_rev", "pkgbuild_path"], "left"))
     present = F.col("found").isNotNull()
@@ -200,15 +199,8 @@ def resolve_names(resolved: DataFrame, repo_heads: DataFrame, tree_files: DataFr
     ``name_unknown``.  Adds ``head_rev``, ``recipe_found``, ``name`` and ``error``.
     """
     heads = repo_heads.select("git_url", "head_rev")
-    want = (resolved.where(F.col("error").isNull())
-            .join(heads, "git_url", "inner")
-            .select("git_url", F.col("head_rev").alias("rev"), F.col("pkgbuild_path").alias("path"))
-            .distinct())
-    recipes = (tree_files.join(want, ["git_url", "rev", "path"], "left_semi")
-               .select("git_url", F.col("rev").alias("head_rev"), F.col("path").alias("pkgbuild_path"),
-                       F.lit(True).alias("recipe_found"),
-                       _var_value(F.col("content"), "pkgbase").alias("pkgbase_value"),
-                       _var_value(F.col("content"), "pkgname").alias("pkgname_value")))
+    recipes = locked_files(tree_files, recipe_found=F.lit(True), pkgbase_value=_named_value("pkgbase"),
+                           pkgname_value=_named_value("pkgname")).withColumnRenamed("locked_rev", "head_rev")
     j = (resolved.join(heads, "git_url", "left")
          .join(recipes, ["git_url", "head_rev", "pkgbuild_path"], "left"))
     found = F.coalesce(F.col("recipe_found"), F.lit(False))

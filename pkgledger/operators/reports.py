@@ -7,7 +7,7 @@ expanding every host against every catalog entry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pkgledger.functions.answers import PENDING, decision
@@ -148,3 +148,45 @@ def build_time_estimate(plan: DataFrame, durations: DataFrame) -> DataFrame:
             .select("host_id", F.col("n_builds").cast("long"), F.col("n_unestimated").cast("long"),
                     F.coalesce("median_seconds", F.lit(0.0)).cast("double").alias("median_seconds"),
                     F.coalesce("p90_seconds", F.lit(0.0)).cast("double").alias("p90_seconds")))
+
+
+def catalog_drift_between_hosts(hosts: DataFrame, entries: DataFrame, built: DataFrame) -> DataFrame:
+    """Hosts with a package built that their catalog's hosts have in several versions.
+
+    Hosts are counted per version and package before they are joined back, so
+    hosts of a large catalog are never compared with each other.
+    """
+    rows = (built.join(followed_hosts(hosts), "host_id")
+            .join(entries.select("catalog_id", "name"), ["catalog_id", "name"], "left_semi")
+            .select("catalog_id", "name", "host_id", F.col("version").alias("built_version")))
+    same = rows.groupBy("catalog_id", "name", "built_version").agg(F.count(F.lit(1)).alias("n_same"))
+    drifting = (same.groupBy("catalog_id", "name").agg(F.count(F.lit(1)).alias("n_versions"), F.sum("n_same").alias("n_hosts"))
+                .where(F.col("n_versions") > 1))
+    counts = same.join(drifting, ["catalog_id", "name"])
+    return rows.join(counts, ["catalog_id", "name", "built_version"]).select(
+        "catalog_id", "name", "host_id", "built_version", "n_versions", "n_hosts", "n_same")
+
+
+def shared_approvals(entries: DataFrame, changes: DataFrame, repo_heads: DataFrame, change_log: DataFrame) -> DataFrame:
+    """Waiting recipe updates whose new revision other catalogs have approved: how many, and when first.
+
+    Approvals are summed up per recipe and revision, with the two catalogs that
+    approved first; whatever the candidate's own catalog adds is taken off, so
+    catalogs are never paired with each other.
+    """
+    recipe = ["git_url", "pkgbuild_path", "head_rev"]
+    approved = (change_log.where(F.col("action").isin("add", "update") & F.col("rev").isNotNull())
+                .groupBy("git_url", "pkgbuild_path", F.col("rev").alias("head_rev"), "catalog_id").agg(F.min("ts").alias("ts")))
+    # The earliest approval, and the earliest by any catalog but that one.
+    order = Window.partitionBy(*recipe).orderBy("ts", "catalog_id")
+    firsts = (approved.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= 2).groupBy(*recipe)
+              .agg(F.min_by("catalog_id", "nth").alias("first_catalog"), F.min("ts").alias("first_ts"), F.max("ts").alias("second_ts")))
+    totals = approved.groupBy(*recipe).agg(F.count(F.lit(1)).alias("n")).join(firsts, recipe)
+    own = approved.select(*recipe, "catalog_id", F.lit(1).alias("own"))
+    waiting = (entries.select("catalog_id", "name", "git_url", "pkgbuild_path")
+               .join(file_change_counts(changes), ["catalog_id", "name"], "left_semi")
+               .join(repo_heads.select("git_url", "head_rev"), "git_url"))
+    n = F.col("n") - F.coalesce("own", F.lit(0))
+    first = F.when(F.col("first_catalog") == F.col("catalog_id"), F.col("second_ts")).otherwise(F.col("first_ts"))
+    return (waiting.join(totals, recipe).join(own, [*recipe, "catalog_id"], "left")
+            .where(n > 0).select("catalog_id", "name", "head_rev", n.alias("n_catalogs"), first.alias("first_approved_at")))

@@ -20,6 +20,7 @@ from pkgledger.operators import approvals as AP
 from pkgledger.operators import builds as B
 from pkgledger.operators import catalog as C
 from pkgledger.operators.drift import file_change_counts
+from pkgledger.operators.fleet import followed_hosts
 from pkgledger.operators.ordering import positions
 
 
@@ -51,10 +52,11 @@ def plan_update(stale: DataFrame, updates: DataFrame) -> DataFrame:
     return j.select("host_id", "catalog_id", "name", outcome.alias("outcome"), new_rev.alias("new_rev"))
 
 
-def moved_locks(plan: DataFrame) -> DataFrame:
-    """Each recipe_updated entry once, with its new lock."""
-    return (plan.where(F.col("outcome") == "recipe_updated")
-            .select("catalog_id", "name", "new_rev").distinct())
+def moved_locks(hosts: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each entry whose recipe change a host takes, with its new lock."""
+    followed = followed_hosts(hosts).select("catalog_id").distinct()
+    return (updates.where("recipe_ok").join(followed, "catalog_id", "left_semi")
+            .select("catalog_id", "name", F.col("head_rev").alias("new_rev")))
 
 
 def relocked_catalog(entries: DataFrame, moved: DataFrame) -> DataFrame:
@@ -124,11 +126,15 @@ def removal_targets(change_log: DataFrame) -> DataFrame:
 
 def remove_plan(hosts: DataFrame, entries: DataFrame, targets: DataFrame, built: DataFrame,
                 installed: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per host and removed package: drop from repository and catalog, files to delete, uninstall."""
-    h = hosts.where(F.col("catalog_id").isNotNull()).select("host_id", "catalog_id")
+    """Per host and removed package: drop from repository and catalog, files to delete, uninstall.
+
+    ``targets`` are ``(catalog_id, name)``, removed on every host of the
+    catalog, or ``(host_id, catalog_id, name)`` for names given per host.
+    """
+    pairs = targets if "host_id" in targets.columns else followed_hosts(hosts).join(targets, "catalog_id", "inner")
     files = (matches.where(F.col("match") == "exact")
              .groupBy("host_id", "name").agg(F.array_sort(F.collect_set("file_name")).alias("exact_files")))
-    j = (h.join(targets, "catalog_id", "inner")
+    j = (pairs
          .join(built.select("host_id", "name", F.lit(True).alias("b")), ["host_id", "name"], "left")
          .join(entries.select("catalog_id", "name", F.lit(True).alias("c")), ["catalog_id", "name"], "left")
          .join(installed.select("host_id", "name", F.lit(True).alias("i")), ["host_id", "name"], "left")
@@ -151,3 +157,22 @@ def host_plans(build: DataFrame, install: DataFrame, remove: DataFrame) -> DataF
          .select("host_id", "name", F.lit("remove").alias("plan"),
                  F.when(F.col("uninstall"), F.lit("uninstall")).otherwise(F.lit("drop")).alias("action")))
     return b.unionByName(i).unionByName(r)
+
+
+def last_exported(exported_plans: DataFrame) -> DataFrame:
+    """Each host's plan as last exported; an export with nothing to do has no rows here."""
+    last = exported_plans.groupBy("host_id").agg(F.max("exported_at").alias("exported_at"))
+    entry = F.col("name").isNotNull() & F.col("plan").isNotNull() & F.col("action").isNotNull()
+    return (exported_plans.join(last, ["host_id", "exported_at"], "left_semi").where(entry)
+            .select("host_id", "name", "plan", "action"))
+
+
+def plan_diff(hosts: DataFrame, before: DataFrame, now: DataFrame) -> DataFrame:
+    """Entries added to, removed from or changed in each followed host's plan."""
+    old = before.join(followed_hosts(hosts), "host_id", "left_semi").withColumnRenamed("action", "old_action")
+    j = old.join(now.withColumnRenamed("action", "new_action"), ["host_id", "name", "plan"], "full_outer")
+    change = (F.when(F.col("old_action").isNull(), F.lit("added"))
+              .when(F.col("new_action").isNull(), F.lit("removed"))
+              .when(F.col("old_action") != F.col("new_action"), F.lit("changed")))
+    return (j.select("host_id", "name", "plan", change.alias("change"), "old_action", "new_action")
+            .where(F.col("change").isNotNull()))

@@ -5,6 +5,10 @@ the target folder already present fails before writing anything.  The catalog
 is partitioned by ``catalog_id`` so a reader of one catalog prunes the rest;
 the ``rebalance`` hint lets AQE split a hot catalog over several files and
 merge small ones.
+
+A snapshot made by changing catalogs holds only the new rows of their history
+and names the history they continue, which stays where it is.  Both are read as
+one.
 """
 
 from __future__ import annotations
@@ -75,6 +79,23 @@ def write_snapshot(spark: SparkSession, catalog: DataFrame, change_log: DataFram
     return read_catalog(spark, f"{target}/packages")
 
 
+def write_next_snapshot(spark: SparkSession, catalog: DataFrame, new_changes: DataFrame, base: str, target: str) -> None:
+    """Write ``catalog`` and the history's ``new_changes`` below ``target``; ``base`` is the history's table so far.
+
+    The caller has already refused an existing ``target``.
+    """
+    write_catalog(catalog, f"{target}/packages")
+    (new_changes.select(*SCHEMAS["change_log"].fieldNames()).hint("rebalance", "catalog_id")
+     .write.mode("errorifexists").partitionBy("catalog_id").parquet(f"{target}/change_log"))
+    spark.createDataFrame([(base,)], "path string").coalesce(1).write.mode("errorifexists").text(f"{target}/continues")
+
+
 def read_snapshot_history(spark: SparkSession, target: str) -> DataFrame:
-    return (spark.read.schema(SCHEMAS["change_log"]).parquet(f"{target}/change_log")
-            .select(*SCHEMAS["change_log"].fieldNames()))
+    """The whole change history of a snapshot, repeats once."""
+    def read(path: str) -> DataFrame:
+        return spark.read.schema(SCHEMAS["change_log"]).parquet(path).select(*SCHEMAS["change_log"].fieldNames())
+
+    own = read(f"{target}/change_log")
+    if not path_exists(spark, f"{target}/continues"):
+        return own
+    return own.unionByName(read(spark.read.text(f"{target}/continues").first()[0])).distinct()

@@ -73,6 +73,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("pkgbuild_path", _S), T.StructField("rev", _S),
         T.StructField("fingerprint", _S), T.StructField("armored", _S),
     ]),
+    "exported_plans": T.StructType([
+        T.StructField("host_id", _L), T.StructField("exported_at", _TS),
+        T.StructField("name", _S), T.StructField("plan", _S),
+        T.StructField("action", _S),
+    ]),
 }
 
 
