@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pkgledger.llm.storage import stored
+from pkgledger.llm.storage import filtered_by_text, stored
 
 _LETTERS = bytes(range(0x30, 0x3A)) + bytes(range(0x61, 0x7B)) + bytes(range(0x80, 0x100))
 _PLAIN = bytes((b + 32 if 0x41 <= b <= 0x5A else b) if (b + 32 if 0x41 <= b <= 0x5A else b) in _LETTERS else 0x20 for b in range(256))
@@ -163,7 +163,21 @@ def hit_summary(hits: DataFrame) -> DataFrame:
         (F.size("words_hit") > 0).alias("contaminated"))
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without those that hold a window of the benchmark."""
-    leaked = benchmark_hits(docs, benchmark, id_col=id_col).filter(F.size("words_hit") > 0).select(F.col("doc_id").alias("_leaked"))
-    return docs.join(leaked, docs[id_col] == leaked["_leaked"], "left_anti")
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_col: str = "text", max_chars: int = 1_000_000) -> DataFrame:
+    """``docs`` without those that hold a window of the benchmark.
+
+    Every row is judged by its own text, whether ids repeat or are missing; null
+    and wordless texts stay. A benchmark larger than ``max_chars`` is dealt into
+    several automata, which the documents pass one after the other.
+    """
+    items = benchmark.select(F.lit("").alias("item"), F.col("text"))
+    for own in stretches(items.toLocalIterator(), window, max_chars):
+        docs = filtered_by_text(docs, text_col, _clean(docs.sparkSession.sparkContext.broadcast(pickle.dumps(windows(own, window)))))
+    return docs
+
+
+def _clean(packed):
+    def clean(texts: pa.Array) -> np.ndarray:
+        automaton = _automaton(packed.value)
+        return np.array([not _scan(t, automaton)[1] for t in texts.to_pylist()], bool)
+    return clean

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pkgledger.llm.storage import stored
+from pkgledger.llm.storage import ROW, stored, without
 
 _FIELDS = [("hash", pa.int64()), ("text", pa.string()), ("digest", pa.string()), ("keep_id", pa.int64()), ("copies", pa.int64())]
 _SCHEMA = "hash long, text string, digest string, keep_id long, copies long"
@@ -149,7 +149,6 @@ def exact_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
         F.col("doc_id").eqNullSafe(keep_id).alias("kept"), F.col("digest").alias("text_sha256"))
 
 
-def without_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with one document of each text: the one with the largest id."""
-    dropped = exact_copies(docs, text_col, id_col).filter("NOT kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+def without_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with exactly one row of each text, whether ids repeat or are missing. A null text counts as empty."""
+    return without(docs, lambda rows: exact_copies(rows, text_col, ROW).filter("NOT kept"), "numbered-texts")

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pkgledger.llm.storage import filtered_by_text
 from pkgledger.llm.text import NOT_SPACE, raw_bytes, sliced, word_hashes, word_spans
 
 WORDS, SHAPES, REPEATS = 1024, 12 ** 3, 12
@@ -134,7 +135,9 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", sample:
     if usable is not None:
         known = known.filter(usable)
     chosen = known.select("doc_id", F.col(label_col).cast("int").alias("label")).dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text").mapInArrow(_terms, "label int, terms binary").collect()
+    # An id that repeats counts once, so no more than the sample reaches the driver.
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    rows = texts.select("label", "text").mapInArrow(_terms, "label int, terms binary").collect()
     rows.sort()
     terms = np.array([np.frombuffer(r.terms, "<f2") for r in rows], np.float32).reshape(len(rows), TERMS)
     return fitted(terms, np.array([r.label for r in rows], float))
@@ -169,6 +172,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, s
 
 
 def without_poor(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """``docs`` without those whose score lies below ``threshold``."""
-    poor = quality_scores(docs, labels, threshold).filter("predicted = 0").select(F.col("doc_id").alias("_poor"))
-    return docs.join(poor, docs["doc_id"] == poor["_poor"], "left_anti")
+    """``docs`` without those whose score lies below ``threshold``.
+
+    Every row is judged by its own text, whether ids repeat or are missing. A
+    null or wordless text gets the share of label 1 in the sample.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, usable=~held_out()).packed())
+
+    def good(texts: pa.Array) -> np.ndarray:
+        space = _unpacked(shared.value)
+        return np.concatenate([np.empty(0), *(space.scores(term_counts(part), 25) for _, part in sliced(texts))]) >= threshold
+    return filtered_by_text(docs, "text", good)

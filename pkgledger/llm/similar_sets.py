@@ -19,11 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pkgledger.llm.components import components
-from pkgledger.llm.storage import stored, text_batches
+from pkgledger.llm.storage import ROW, stored, text_batches, without
 from pkgledger.llm.text import NOT_SPACE, mixed, raw_bytes, run_hashes, sliced, word_hashes, word_spans
 
 SKETCH_WORDS = 4
@@ -142,7 +142,7 @@ def _lists(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[list
     """The columns of each token's rows that hold more than one row; rows arrive sorted by token."""
     rest = None
     for b in batches:
-        columns = [b.column(n).to_numpy() for n in names]
+        columns = [b.column(n).to_numpy(zero_copy_only=False) for n in names]
         if rest is not None:
             columns = [np.concatenate([r, c]) for r, c in zip(rest, columns)]
         cuts = np.flatnonzero(columns[0][1:] != columns[0][:-1]) + 1
@@ -227,17 +227,34 @@ def _grouped(lists: Iterator[list[np.ndarray]], work) -> Iterator[list[np.ndarra
         yield [np.concatenate(c) for c in zip(*held)]
 
 
+#: How many of the set's live tokens before its own an entry names.
+_EARLIER = 4
+
+
 def _remaining(percent: int):
-    """Possible pairs whose sets are not linked yet."""
+    """Possible pairs whose sets are not linked yet.
+
+    A pair's turn is in the list of its first common token, so it is left out
+    where both sets name another common token before this one.
+    """
     def pairs(columns: list[np.ndarray]) -> list[np.ndarray] | None:
-        doc, n, place, sketch, component = columns[1], columns[2], columns[3], np.stack(columns[4:4 + SKETCH_WORDS], 1), columns[-1]
+        doc, n, place, sketch, component, earlier = columns[1], columns[2], columns[3], np.stack(columns[4:4 + SKETCH_WORDS], 1), columns[-2], columns[-1]
         if (component == component[0]).all():
             return None
-        found = [(doc[i], doc[j]) for i, j, _ in _open_pairs(n, place, sketch, percent) for i, j in [(i[component[i] != component[j]], j[component[i] != component[j]])] if len(i)]
+        # Missing tokens differ between both sides of a comparison.
+        before = np.full((2, len(doc), _EARLIER), [[[0]], [[1]]])
+        for k, tokens in enumerate(earlier):
+            before[:, k, :len(tokens)] = tokens
+        found = []
+        for i, j, _ in _open_pairs(n, place, sketch, percent):
+            apart = component[i] != component[j]
+            i, j = i[apart], j[apart]
+            first = ~(before[0][i][:, :, None] == before[1][j][:, None, :]).any((1, 2))
+            found.append((doc[i[first]], doc[j[first]]))
         return [np.concatenate(c) for c in zip(*found)] if found else None
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for a, b in _grouped(_lists(batches, [*_ENTRY, "component"]), pairs):
+        for a, b in _grouped(_lists(batches, [*_ENTRY, "component", "earlier"]), pairs):
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
     return answer
 
@@ -256,12 +273,18 @@ def _filter(rows: DataFrame, id_col: str, ids: DataFrame):
     return rows.withColumn("slot", _slot(id_col)), keep
 
 
-def _whole_sets(size: int, keep):
-    """Sets of the documents that ``keep`` lets through, with sketches fine enough for their size."""
-    def batch(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
-        fine = [_sketch(s, 1 << max(0, (len(s) // 32).bit_length())).astype(np.int64) for s in sets]
-        return pa.RecordBatch.from_arrays([ids, pa.array(map(len, sets), pa.int64()), pa.array(fine, pa.list_(pa.int64())), pa.array([s.tobytes() for s in sets], pa.binary())], names=["id", "n", "sketch", "tokens"])
+def _fine_sketches(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
+    """Sketches fine enough for the size of each set."""
+    fine = [_sketch(s, 1 << max(0, (len(s) // 32).bit_length())).astype(np.int64) for s in sets]
+    return pa.RecordBatch.from_arrays([ids, pa.array(map(len, sets), pa.int64()), pa.array(fine, pa.list_(pa.int64()))], names=["id", "n", "sketch"])
+
+
+def _whole_sets(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([ids, pa.array([s.tobytes() for s in sets], pa.binary())], names=["id", "tokens"])
+
 
+def _per_set(size: int, keep, batch):
+    """``batch`` of the sets of all documents that ``keep`` lets through."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in map(keep, batches):
             held, first, n = [], 0, 0
@@ -317,20 +340,21 @@ def _possible(percent: int):
     return apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the ``pairs`` (``a, b``) whose whole sets reach the threshold.
 
-    Only pairs that their sketches allow are compared. ``a``'s set is sent once
-    to each of the up to 16 groups that its partners are dealt into.
+    Only pairs that their sketches allow are compared, on sets made anew from
+    the texts. ``a``'s set is sent once to each of the up to 16 groups that its
+    partners are dealt into.
     """
-    side = lambda c: sets.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
+    side = lambda c: sketches.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
     likely = pairs.distinct().join(side("a"), "a").join(side("b"), "b").filter(_possible(percent))
     pairs = stored(likely.select("a", "b", F.pmod(F.xxhash64("b"), F.lit(16)).alias("deal")), "set-pairs")
-    slotted, keep = _filter(sets.select("id", "tokens"), "id", pairs.select(F.explode(F.array("a", "b")).alias("id")))
-    sets = slotted.mapInArrow(lambda batches: map(keep, batches), slotted.schema)
-    heads = pairs.select("a", "deal").distinct().join(sets, F.col("a") == F.col("id")).select("a", "deal", F.lit(None).cast("long").alias("b"), "tokens")
-    others = pairs.join(sets, F.col("b") == F.col("id")).select("a", "deal", "b", "tokens")
-    dealt = heads.unionByName(others).repartition("a", "deal").sortWithinPartitions("a", "deal", F.asc_nulls_first("b"))
+    slotted, keep = _filter(texts, "doc_id", pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    sets = slotted.mapInArrow(_per_set(size, keep, _whole_sets), "id long, tokens binary")
+    heads = pairs.select(F.col("a").alias("id"), "a", "deal", F.lit(None).cast("long").alias("b")).distinct()
+    members = heads.unionByName(pairs.select(F.col("b").alias("id"), "a", "deal", "b"))
+    dealt = sets.join(members, "id").select("a", "deal", "b", "tokens").repartition("a", "deal").sortWithinPartitions("a", "deal", F.asc_nulls_first("b"))
     return stored(dealt.mapInArrow(_linked(percent), "a long, b long"), "set-links")
 
 
@@ -358,24 +382,24 @@ def similar_documents(docs: DataFrame, size: int = 3, percent: int = 90, text_co
     entries = texts.mapInArrow(_entries(size, percent, table), _ENTRY_SQL).repartition("token").sortWithinPartitions("token", "n", "doc")
     live = stored(entries.mapInArrow(_first_answers(percent), f"{_ENTRY_SQL}, central long, nearest long"), "live-entries")
     near, keep = _filter(texts, "doc_id", live.select(F.col("doc").alias("id")))
-    sets = stored(near.mapInArrow(_whole_sets(size, keep), "id long, n long, sketch array<long>, tokens binary"), "shingle-sets")
+    sketches = stored(near.mapInArrow(_per_set(size, keep, _fine_sketches), "id long, n long, sketch array<long>"), "set-sketches")
     ordered = lambda c: live.select(F.least("doc", c).alias("a"), F.greatest("doc", c).alias("b")).filter("a <> b")
-    edges = _verified(ordered("central").unionByName(ordered("nearest")), sets, percent)
+    edges = _verified(ordered("central").unionByName(ordered("nearest")), sketches, texts, size, percent)
     # Copies of a set in several partitions: one edge each to the first of them.
     copies = named.filter("first <> doc_id").join(live.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
     edges = edges.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
     linked = components(edges)
 
     labelled = live.join(linked, live["doc"] == linked["id"], "left").select(*_ENTRY, F.coalesce("component", "doc").alias("component"))
-    rest = labelled.repartition("token").sortWithinPartitions("token", "n", "doc").mapInArrow(_remaining(percent), "a long, b long")
-    more = _verified(rest.filter("a <> b"), sets, percent)
+    earlier = F.collect_list("token").over(Window.partitionBy("doc").orderBy("place").rowsBetween(-_EARLIER, -1))
+    lists = labelled.withColumn("earlier", earlier).repartition("token").sortWithinPartitions("token", "n", "doc")
+    more = _verified(lists.mapInArrow(_remaining(percent), "a long, b long"), sketches, texts, size, percent)
     if not more.isEmpty():
         linked = components(edges.unionByName(more))
     smallest = F.coalesce("component", "first")
     return named.join(linked, named["first"] == linked["id"], "left").select("doc_id", F.col("n").alias("n_shingles"), smallest.alias("component_id"))
 
 
-def one_of_each(docs: DataFrame, id_col: str = "doc_id", size: int = 3, percent: int = 90) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest id."""
-    dropped = similar_documents(docs, size, percent, id_col=id_col).filter("component_id <> doc_id").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+def one_of_each(docs: DataFrame, size: int = 3, percent: int = 90, text_col: str = "text") -> DataFrame:
+    """``docs`` with exactly one row of each component, whether ids repeat or are missing. Null and empty texts all stay."""
+    return without(docs, lambda rows: similar_documents(rows, size, percent, text_col, ROW).filter("component_id <> doc_id"), "numbered-sets")
