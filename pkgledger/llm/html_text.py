@@ -2,12 +2,14 @@
 
 Every page scores its containers by the running text they hold, and widens the
 best one to the whole article around it. These vote, by a path of tags and
-classes without numbers, on where their host keeps its articles. Each page is then read again at its host's winning path; where a
-page lacks that path, its own best container counts.
+classes without numbers, on where their host keeps its articles. Each page is
+then read again at its host's winning path; where a page lacks that path, its
+own best container counts.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from html import unescape
@@ -43,6 +45,14 @@ _ARTICLE_NAMES = frozenset("article entry post story".split())
 _LEAF_NAMES = _BOILERPLATE_NAMES - _HEADS
 #: Boilerplate that stands around articles, not in them.
 _FRAME_NAMES = _HEADS | frozenset("nav navbar navigation menu sidebar topbar toolbar".split())
+#: Words that classes add to those of boilerplate: related-posts is boilerplate, related-work is not.
+_FILLERS = frozenset(
+    "area articles bar block bottom box btn button buttons container content form global group icons inline inner item items label left line link links list main media module outer panel "
+    "post posts right row section site small text thread top widget wrap wrapper".split())
+#: Inside an article, sections have ids made from their headings; these few name parts of a page all the same.
+_TELLING_IDS = frozenset("breadcrumbs comments commentlist disqus navbar respond sidebar".split())
+#: Table parts whose closing tag may be left out, with the open ones that each ends.
+_ENDED_BY = {"td": ("td",), "tr": ("td", "tr"), "tbody": ("td", "tr", "tbody")}
 #: Elements without a closing tag, those whose classes name parts of a program, and those that end whatever their neighbour left open.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CODE = frozenset("pre code kbd samp".split())
@@ -50,14 +60,32 @@ _ITEMS = frozenset("li dt dd tr td th".split())
 
 
 def _names(attrs: str, labels: re.Pattern = _CLASS) -> list[str]:
-    found = " ".join(a or b or c for a, b, c in labels.findall(attrs)) if "=" in attrs else ""
-    return [n for n in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", found).lower()) if n]
+    return _words(" ".join(a or b or c for a, b, c in labels.findall(attrs))) if "=" in attrs else []
+
+
+def _words(names: str) -> list[str]:
+    return [n for n in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()) if n]
+
+
+_ID_ONLY = re.compile(r"""(?<![\w-])id\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+
+
+def _telling(attrs: str) -> set[str]:
+    """Boilerplate words of an element inside an article, from names that hold no other words but fillers."""
+    found: set[str] = set()
+    for pattern, known in ((_CLASS_ONLY, _BOILERPLATE_NAMES), (_ID_ONLY, _TELLING_IDS)):
+        for value in pattern.findall(attrs) if "=" in attrs else ():
+            for name in "".join(value).split():
+                words = set(_words(name))
+                if words <= known | _FILLERS:
+                    found |= words & known
+    return found
 
 
 class _Part:
     """A container on the way: its generalised path, whether it stands in boilerplate, and how many parts of the page's frame it holds."""
 
-    __slots__ = ("tag", "path", "boilerplate", "in_article", "order", "is_frame", "frames")
+    __slots__ = ("tag", "path", "boilerplate", "in_article", "in_text", "order", "is_frame", "frames")
 
     def __init__(self, tag: str, attrs: str, parent: _Part | None, order: int):
         names = _names(attrs)
@@ -65,10 +93,15 @@ class _Part:
         self.path = f"{parent.path}>{tag}" if parent else tag
         if names:
             self.path += "." + ".".join(sorted(set(names)))
+        if len(self.path) > 2000:
+            # Only equality counts, so a path through thousands of open elements needs no more than a digest.
+            self.path = hashlib.sha1(self.path.encode()).hexdigest()
         self.in_article = tag in _INSIDE_ARTICLES or bool(parent and parent.in_article)
         article_head = self.in_article or not _ARTICLE_NAMES.isdisjoint(names)
         page_header = tag == "header" and not article_head
-        telling = set() if tag in ("html", "body", *_INSIDE_ARTICLES) else _BOILERPLATE_NAMES.intersection(names) - (_HEADS if article_head else set())
+        self.in_text = article_head or bool(parent and parent.in_text)
+        own = _telling(attrs) if parent and parent.in_text else _BOILERPLATE_NAMES.intersection(names)
+        telling = set() if tag in ("html", "body", *_INSIDE_ARTICLES) else own - (_HEADS if article_head else set())
         self.boilerplate = bool(parent and parent.boilerplate) or tag in _BOILERPLATE_TAGS or page_header or bool(telling)
         self.is_frame, self.frames = tag == "nav" or page_header or not _FRAME_NAMES.isdisjoint(telling), 0
 
@@ -94,7 +127,7 @@ class _Skipped:
     def starts(tag: str, attrs: str) -> bool:
         if tag in _CONTAINERS or tag in _VOID or attrs.endswith("/"):
             return False
-        return tag in _BOILERPLATE_TAGS or bool(attrs) and not _LEAF_NAMES.isdisjoint(_names(attrs, _CLASS_ONLY))
+        return tag in _BOILERPLATE_TAGS or bool(attrs) and not _LEAF_NAMES.isdisjoint(_telling(attrs))
 
     def ends(self, tag: str, close: bool, depth: int) -> bool:
         """Whether this tag ends it, be it that closing tags are left out."""
@@ -145,6 +178,8 @@ def blocks(html: str) -> Iterator[_Block]:
             leaf = "" if m["close"] or tag in _CONTAINERS else tag
             if tag in _CONTAINERS:
                 if not m["close"]:
+                    while stack and stack[-1].tag in _ENDED_BY.get(tag, ()):
+                        stack.pop()
                     order += 1
                     part = _Part(tag, m["attrs"], stack[-1] if stack else None, order)
                     if part.is_frame:
