@@ -9,6 +9,8 @@ prefix, is reported only where its value belongs to a single owner.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ KINDS = [
     ("opaque", r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{28,}", 0, 28),
 ]
 LOOSE = len(KINDS) - 1
+#: Matches handled together: arrays grow match by match only within a part.
+_PART = 100
 _SPAN = "struct<start:int,kind:int,end:int,value:bigint>"
 
 
@@ -34,7 +38,7 @@ def _matches(text: Column, kind: int) -> Column:
     """
     _, pattern, group, least = KINDS[kind]
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.expr(f"CAST(struct(0, array()) AS struct<at:int,spans:array<{_SPAN}>>)")
+    none = F.expr(f"CAST(array() AS array<{_SPAN}>)")
 
     def add(done: Column, pair: Column) -> Column:
         at = done["at"] + F.length(pair["between"])
@@ -47,8 +51,21 @@ def _matches(text: Column, kind: int) -> Column:
         spans = F.when(valid, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
+    def parted(pairs: Column) -> Column:
+        part = lambda i: F.slice(pairs, i * _PART + 1, F.lit(_PART))
+        sizes = F.transform(parts := F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / _PART).cast("int")), lambda i: F.aggregate(
+            part(i), F.lit(0), lambda n, p: n + F.length(p["between"]) + F.length(p["found"])))
+        starts = F.aggregate(sizes, F.array(F.lit(0)), lambda s, n: F.concat(s, F.array(F.element_at(s, -1) + n)))
+        return _once(starts, lambda s: F.flatten(F.transform(parts, lambda i: F.aggregate(
+            part(i), F.struct(F.get(s, i).alias("at"), none.alias("spans")), add, lambda d: d["spans"]))))
+
     pairs = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda b, f: F.struct(b.alias("between"), f.alias("found")))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, add, lambda d: d["spans"])).otherwise(F.expr(f"CAST(array() AS array<{_SPAN}>)"))
+    return F.when(text.rlike(pattern), _once(pairs, parted)).otherwise(none)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def candidates(docs: DataFrame, text_col: str, id_col: str, repository: Column, owner: Column) -> DataFrame:
