@@ -72,7 +72,7 @@ def _replaced(symbols: np.ndarray, pairs: np.ndarray, first_new: int) -> np.ndar
     return out[keep]
 
 
-def compressed(ids: np.ndarray, passes: int = 6, rules_a_pass: int = 2048, least: int = 12) -> bytes:
+def compressed(ids: np.ndarray, passes: int = 4, rules_a_pass: int = 4000, least: int = 12) -> bytes:
     """A block's bytes for its ids."""
     symbols = ids.astype(np.uint32)
     base = int(symbols.max()) + 1 if len(symbols) else 0
