@@ -291,7 +291,7 @@ def _per_set(size: int, keep, batch):
             for k, own in shingle_sets(b.column("text"), size):
                 held.append(own)
                 n += len(own)
-                if n > 1 << 20 or k == b.num_rows - 1:
+                if n > 1 << 18 or k == b.num_rows - 1:
                     yield batch(b.column("doc_id").slice(first, len(held)), held)
                     held, first, n = [], k + 1, 0
     return sets

@@ -69,6 +69,8 @@ def sliced(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, pa.
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + max_bytes, "right")) - 1)
         yield at, texts.slice(at, end - at)
         at = end
+        # Arrow keeps what it has freed; several workers share an executor's memory.
+        pa.default_memory_pool().release_unused()
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
