@@ -7,8 +7,8 @@ new arrivals).  State lives in Spark's checkpointed state store:
   ``max_by`` aggregate.  A later-arriving row with a smaller ``seq`` never
   replaces it, a re-delivered row changes nothing, and a winning ``remove``
   stays in state as a tombstone so an older ``add`` cannot revive the package.
-* ``change_rate`` de-duplicates deliveries within an event-time watermark wide
-  enough for the stated lateness, then counts per event-time window.
+* ``change_rate`` counts every change once, however often and however late it
+  is delivered, per event-time window.
 * ``latest_build_state`` and ``build_activity`` must count each run id once by
   its best report, even when reports of one run id arrive in different
   batches with different contents.  Each micro-batch merges its reports into
