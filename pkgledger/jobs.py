@@ -10,6 +10,7 @@ return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +23,18 @@ from pkgledger.operators import catalog as C
 from pkgledger.operators import drift as DR
 from pkgledger.operators import fleet as FL
 from pkgledger.operators import graph as G
+from pkgledger.operators import inventory as INV
 from pkgledger.operators import keys as K
 from pkgledger.operators import locks as L
 from pkgledger.operators import recipes as R
 from pkgledger.operators import reports as RP
 from pkgledger.operators import risk as RISK
 from pkgledger.operators import similarity as SIM
+from pkgledger.operators import tampering as TA
 from pkgledger.plans import add as ADD
 from pkgledger.plans import hosts as PH
 from pkgledger.plans import named as PN
+from pkgledger.plans import preflight as PF
 from pkgledger.plans import stored as PS
 from pkgledger.sources import exports as EXP
 from pkgledger.sources import host_dumps as HD
@@ -96,6 +100,30 @@ def stale_build_age(spark: SparkSession, data_dir: str, as_of=DEFAULT_AGE_AT) ->
     return L.stale_build_age(t.hosts, t.build_runs, t.change_log, as_of)
 
 
+def breaking_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locked revisions under which a package's builds fail more often than under the one before."""
+    t = Tables(spark, data_dir)
+    return L.breaking_updates(t.hosts, t.build_runs, t.change_log)
+
+
+def merge_catalogs(spark: SparkSession, data_dir: str, catalogs: list[int] | None = None, merged_id: int = 0,
+                   snapshot_dir: str | None = None) -> DataFrame:
+    """Merge ``catalogs`` (default all) into one; returns a row per name with what came of it.
+
+    Everything but the source conflicts is written as catalog ``merged_id`` of a
+    new snapshot (``snapshot_dir`` or a fresh shared folder), which starts
+    without a history; an existing snapshot is refused.
+    """
+    t = Tables(spark, data_dir)
+    target = snapshot_dir or context.new_run_dir(spark, "snapshots")
+    SNAP.refuse_existing(spark, target)
+    entries = _entries(t) if catalogs is None else _entries(t).where(F.col("catalog_id").isin(catalogs))
+    merged = SNAP.stage(C.merge_catalogs(entries, t.change_log), f"{target}/merge")
+    catalog = merged.where(F.col("outcome") != "conflict").withColumn("catalog_id", F.lit(merged_id).cast("long"))
+    SNAP.write_snapshot(spark, catalog, t.change_log.where(F.lit(False)), target, checked=True)
+    return merged
+
+
 def signing_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signing keys that each catalog's locked recipes need, against those it trusts."""
     t = Tables(spark, data_dir)
@@ -360,6 +388,12 @@ def review_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return DR.review_diff(_entries(t), t.repo_heads, t.tree_files)
 
 
+def suspicious_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recipe updates with new download hosts, replaced checksums or dropped signing keys."""
+    f = _Fleet(spark, data_dir)
+    return TA.suspicious_updates(f.entries, f.t.repo_heads, f.t.tree_files, f.changes)
+
+
 def build_plan(spark: SparkSession, data_dir: str, mode: str = "check", names: DataFrame | None = None) -> DataFrame:
     """Skip, build or rebuild per host and catalog entry, or only those of ``names`` (``host_id, name``)."""
     return DR.build_plan(_Fleet(spark, data_dir, names).stale, mode)
@@ -399,6 +433,18 @@ def reusable_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     return PS.reusable_builds(f.t.hosts, DR.build_plan(f.stale), f.versions, HD.repository_files(f.dumps))
 
 
+def shared_build_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packages that no host has stored yet, each built by one host per catalog and architecture."""
+    return PS.shared_build_plan(Tables(spark, data_dir).hosts, reusable_builds(spark, data_dir))
+
+
+def build_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What will make each host's planned builds fail: recipes, signing keys and dependencies."""
+    f = _Fleet(spark, data_dir)
+    return PF.build_preflight(f.t.hosts, DR.build_plan(f.stale), f.entries, f.t.tree_files, f.keyring,
+                              G.distinct_edges(f.t.depends), f.installed, HD.listed_names(f.dumps))
+
+
 def rollback_plan(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """What takes every host back to its catalog as it stood at a past time."""
     f = _Fleet(spark, data_dir)
@@ -465,8 +511,12 @@ def host_plan_diff(spark: SparkSession, data_dir: str, diff_dir: str | None = No
     default), one folder per host, and returned as read back.
     """
     f = _Fleet(spark, data_dir)
-    diff = PH.plan_diff(f.t.hosts, PH.last_exported(f.t.exported_plans), _host_plans(f))
-    target = diff_dir or context.new_run_dir(spark, "host_plan_diffs")
+    return _write_plan_diff(f, _host_plans(f), diff_dir or context.new_run_dir(spark, "host_plan_diffs"))
+
+
+def _write_plan_diff(f: _Fleet, plans: DataFrame, target: str) -> DataFrame:
+    spark = f.spark
+    diff = PH.plan_diff(f.t.hosts, PH.last_exported(f.t.exported_plans), plans)
     diff.hint("rebalance", "host_id").write.mode("errorifexists").partitionBy("host_id").parquet(target)
     return spark.read.schema(diff.schema).parquet(target).select(diff.columns)
 
@@ -561,8 +611,36 @@ def ingest_host_dumps(spark: SparkSession, data_dir: str, out_dir: str | None =
     return EXP.write_ingested(spark, classified, out_dir or context.new_run_dir(spark, "ingest"))
 
 
+# -- nightly -----------------------------------------------------------------------
+
+def nightly_fleet_run(spark: SparkSession, data_dir: str, fleet_dir: str | None = None) -> DataFrame:
+    """From raw dumps and build reports to exported plans, with a report row per host.
+
+    ``fleet_dir`` (a fresh shared folder by default) keeps what outlives a
+    night: the table of runs, the catalogs' replica and the hosts' plans. Each
+    run's clean tables, quarantined lines and plan differences get their own
+    folder below ``fleet_dir/nights``.
+    """
+    base = fleet_dir or context.new_run_dir(spark, "fleet")
+    night = f"{base}/nights/{uuid.uuid4().hex}"
+    f = _Fleet(spark, data_dir)
+    lines = ingest_host_dumps(spark, data_dir, f"{night}/dumps")
+    ingest_build_runs(spark, data_dir, f"{base}/runs")
+    follow_changes(spark, data_dir, f"{base}/replica", f"{base}/replica-checkpoint")
+    plans = SNAP.stage(_host_plans(f), f"{night}/plans")
+    EXP.export_host_plans(spark, plans, f"{base}/host_plans", f.t.hosts.where("catalog_id IS NOT NULL"))
+    changed = _write_plan_diff(f, plans, f"{night}/plan_diffs")
+    return RP.nightly_report(f.t.hosts, f.t.host_dumps, f.t.build_runs, lines, failure_streaks(spark, data_dir), plans, changed)
+
+
 # -- fleet reports -----------------------------------------------------------------
 
+def host_bill_of_materials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything installed on each host with its origin, source revision and licences."""
+    f = _Fleet(spark, data_dir)
+    return INV.host_bill_of_materials(f.t.hosts, f.entries, f.versions, f.t.tree_files, f.built, f.installed, HD.listed_names(f.dumps))
+
+
 def fleet_drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per catalog: host-package pairs per build state."""
     return RP.fleet_drift_summary(_Fleet(spark, data_dir).stale)

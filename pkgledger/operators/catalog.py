@@ -153,14 +153,38 @@ def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
             .where(F.col("change").isNotNull()))
 
 
+def recorded_locks(change_log: DataFrame) -> DataFrame:
+    """When each revision of a package was last locked: ``(catalog_id, name, locked_rev, locked_since)``."""
+    return (change_log.where(F.col("action").isin("add", "update") & F.col("rev").isNotNull())
+            .groupBy("catalog_id", "name", F.col("rev").alias("locked_rev"))
+            .agg(F.max("ts").alias("locked_since")))
+
+
 def lock_age(entries: DataFrame, repo_heads: DataFrame, change_log: DataFrame) -> DataFrame:
     """Since when each entry's lock is recorded in history, and whether the head moved past it."""
-    recorded = (change_log.where(F.col("action").isin("add", "update") & F.col("rev").isNotNull())
-                .groupBy("catalog_id", "name", F.col("rev").alias("locked_rev"))
-                .agg(F.max("ts").alias("locked_since")))
+    recorded = recorded_locks(change_log)
     heads = repo_heads.select("git_url", "head_rev")
     j = (entries.join(recorded, ["catalog_id", "name", "locked_rev"], "left")
          .join(heads, "git_url", "left"))
     moved = F.when(F.col("head_rev").isNotNull() & F.col("locked_rev").isNotNull(),
                    F.col("head_rev") != F.col("locked_rev"))
     return j.select("catalog_id", "name", "locked_rev", "locked_since", moved.alias("head_moved"))
+
+
+def merge_catalogs(entries: DataFrame, change_log: DataFrame) -> DataFrame:
+    """One entry per name of several catalogs: ``same``, ``relocked`` to the latest lock, or a source ``conflict``.
+
+    Everything is a minimum or maximum per name, so a package that every
+    catalog lists is combined before it is shuffled.
+    """
+    url = F.when(F.col("git_url").endswith(".git"), F.col("git_url")).otherwise(F.concat("git_url", F.lit(".git")))
+    source = F.struct("git_url", "pkgbuild_path")
+    latest = F.struct("locked_since", "locked_rev")
+    merged = (entries.join(recorded_locks(change_log), ["catalog_id", "name", "locked_rev"], "left").withColumn("git_url", url)
+              .groupBy("name")
+              .agg(F.count(F.lit(1)).alias("n_catalogs"), F.min(source).alias("source"), F.max(source).alias("other"),
+                   F.min(F.struct("locked_rev")).alias("rev"), F.max(F.struct("locked_rev")).alias("other_rev"), F.max(latest).alias("latest")))
+    agreed = F.col("source") == F.col("other")
+    outcome = (F.when(~agreed, F.lit("conflict")).when(F.col("rev") != F.col("other_rev"), F.lit("relocked")).otherwise(F.lit("same")))
+    return merged.select("name", outcome.alias("outcome"), "n_catalogs", *[
+        F.when(agreed, F.col(c)).alias(c.split(".")[1]) for c in ("source.git_url", "source.pkgbuild_path", "latest.locked_rev")])

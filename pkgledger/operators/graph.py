@@ -172,6 +172,28 @@ def missing_dependencies(pairs: DataFrame, edges: DataFrame, installed: DataFram
     return reached.select("host_id", "name", F.col("depth").cast("int").alias("depth"))
 
 
+def unobtainable_dependencies(targets: DataFrame, edges: DataFrame, installed: DataFrame, listed: DataFrame) -> DataFrame:
+    """Dependencies of each target that its host neither has nor can get: ``(host_id, name, dependency)``.
+
+    ``targets`` is ``(host_id, name)``.  Installed packages end the walk, those
+    that a repository of the host lists are followed, and others are reported.
+    """
+    inst = checkpointed(installed.select("host_id", F.col("name").alias("dependency")))
+    known = checkpointed(listed.select("host_id", F.col("name").alias("dependency"), F.lit(True).alias("listed")))
+    e = checkpointed(edges.select(F.col("name").alias("node"), F.col("depends_on").alias("next")))
+    keys = ["host_id", "name", "dependency"]
+
+    def step(frontier: DataFrame) -> DataFrame:
+        found = (frontier.where("listed").join(e, F.col("dependency") == F.col("node"))
+                 .where(F.col("next") != F.col("name"))
+                 .select("host_id", "name", F.col("next").alias("dependency")).distinct())
+        return (found.join(inst, ["host_id", "dependency"], "left_anti").join(known, ["host_id", "dependency"], "left")
+                .select(*keys, F.coalesce("listed", F.lit(False)).alias("listed")))
+
+    start = targets.select("host_id", "name", F.col("name").alias("dependency"), F.lit(True).alias("listed"))
+    return _frontier_loop(start, step, keys).where(~F.col("listed")).select(*keys)
+
+
 def removal_cascade(targets: DataFrame, edges: DataFrame, installed: DataFrame) -> DataFrame:
     """Per host: installed packages depending, directly or not, on a removed one.
 

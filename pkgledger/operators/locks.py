@@ -83,3 +83,33 @@ def stale_build_age(hosts: DataFrame, build_runs: DataFrame, change_log: DataFra
     return stale.join(moved, same[0] & same[1] & same[2], "left").select(
         "host_id", stale["catalog_id"], stale["name"], stale["built_rev"], "locked_rev", since.alias("stale_since"),
         days_between(since, C.timestamp_literal(as_of)).alias("stale_days"))
+
+
+def breaking_updates(hosts: DataFrame, build_runs: DataFrame, change_log: DataFrame) -> DataFrame:
+    """Locked revisions under which a package's builds fail more often than under the one before.
+
+    Neighbouring locks of the same revision count as one period, and locks that
+    nobody built from are passed over.  Builds are counted per lock and host
+    first, so what is put in order are the locks of a package, not its builds.
+    """
+    runs = (B.finished_runs(build_runs).join(followed_hosts(hosts), "host_id")
+            .select(*_KEY, F.col("started_at").alias("at"), "host_id", "failed"))
+    changes = C.package_changes(change_log).select(*_KEY, F.col("ts").alias("at"), F.struct("seq", "action", "rev").alias("change"))
+    counted = checkpointed(
+        latest_as_of(runs, changes, _KEY).where(F.col("latest.action") != "remove")
+        .groupBy(*_KEY, "latest.seq", "latest.rev", "host_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if("failed").alias("bad")))
+    by_seq = Window.partitionBy(*_KEY).orderBy("seq")
+    starts = (~F.col("rev").eqNullSafe(F.lag("rev").over(by_seq))).cast("int")
+    periods = (counted.select(*_KEY, "seq", "rev").distinct().withColumn("starts", starts)
+               .select(*_KEY, "seq", F.sum("starts").over(by_seq).alias("period")))
+    totals = (counted.join(periods, [*_KEY, "seq"]).groupBy(*_KEY, "period", "host_id")
+              .agg(F.min("seq").alias("seq"), F.first("rev").alias("rev"), F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+              .groupBy(*_KEY, "period")
+              .agg(F.min("seq").alias("seq"), F.first("rev").alias("rev"), F.sum("n").alias("n_runs"), F.sum("bad").alias("n_failed"),
+                   F.count_if(F.col("bad") > 0).alias("n_failed_hosts")))
+    before = F.lag(F.struct("rev", "n_runs", "n_failed")).over(Window.partitionBy(*_KEY).orderBy("period"))
+    return (totals.withColumn("prev", before)
+            .where(F.col("n_failed") * F.col("prev.n_runs") > F.col("prev.n_failed") * F.col("n_runs"))
+            .select(*_KEY, "seq", "rev", "n_runs", "n_failed", "n_failed_hosts", F.col("prev.rev").alias("prev_rev"),
+                    F.col("prev.n_runs").alias("prev_runs"), F.col("prev.n_failed").alias("prev_failed")))

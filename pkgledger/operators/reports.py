@@ -190,3 +190,22 @@ def shared_approvals(entries: DataFrame, changes: DataFrame, repo_heads: DataFra
     first = F.when(F.col("first_catalog") == F.col("catalog_id"), F.col("second_ts")).otherwise(F.col("first_ts"))
     return (waiting.join(totals, recipe).join(own, [*recipe, "catalog_id"], "left")
             .where(n > 0).select("catalog_id", "name", "head_rev", n.alias("n_catalogs"), first.alias("first_approved_at")))
+
+
+def nightly_report(hosts: DataFrame, host_dumps: DataFrame, build_runs: DataFrame, lines: DataFrame, streaks: DataFrame,
+                   plans: DataFrame, changed: DataFrame) -> DataFrame:
+    """Counts of a nightly run for every host that any of the first three tables names.
+
+    Each source is counted per host before the counts meet.
+    """
+    names = ["n_bad_lines", "n_failing", "n_build", "n_install", "n_remove", "n_changed"]
+    one = F.lit(1).cast("long")
+    counted = [lines.where(F.col("kind") == "bad").select("host_id", F.col("n").alias("n_bad_lines")),
+               streaks.select("host_id", one.alias("n_failing")), changed.select("host_id", one.alias("n_changed"))]
+    counted += [plans.where(F.col("plan") == p).select("host_id", one.alias(f"n_{p}")) for p in ("build", "install", "remove")]
+    rows = hosts.select("host_id").unionByName(host_dumps.select("host_id").distinct()).unionByName(build_runs.select("host_id").distinct())
+    known = rows.distinct()
+    for part in counted:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    totals = rows.groupBy("host_id").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in names])
+    return totals.join(known, "host_id", "left_semi")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pkgledger.functions import files as FN
 from pkgledger.operators import recipes as R
 from pkgledger.operators.fleet import followed_hosts, host_pairs
+from pkgledger.operators.ordering import positions
 
 
 def stored_packages(host_files: DataFrame) -> DataFrame:
@@ -69,3 +70,19 @@ def rollback_plan(hosts: DataFrame, past: DataFrame, entries: DataFrame, tree_fi
             .select("host_id", "catalog_id", "name", F.lit(None).cast("string").alias("target_version"), "installed_version",
                     F.lit("uninstall").alias("action")))
     return back.unionByName(gone)
+
+
+def shared_build_plan(hosts: DataFrame, reusable: DataFrame) -> DataFrame:
+    """Builds that no stored file spares, once per catalog and architecture, dealt out to its hosts in turn.
+
+    ``reusable`` are the rows of ``reusable_builds``.
+    """
+    group = ["catalog_id", "arch"]
+    placed = hosts.where(F.col("catalog_id").isNotNull()).select("host_id", *group)
+    waiting = (reusable.where((F.col("n_donors") == 0) & F.col("target_version").isNotNull())
+               .join(placed.select("host_id", "arch"), "host_id")
+               .groupBy(*group, "name").agg(F.min("target_version").alias("target_version"), F.count(F.lit(1)).alias("n_hosts")))
+    builders = positions(placed, group, ["host_id"], "turn").withColumnRenamed("host_id", "builder_host_id")
+    dealt = (positions(waiting, group, ["name"], "nth").join(placed.groupBy(*group).agg(F.count(F.lit(1)).alias("n")), group)
+             .withColumn("turn", (F.col("nth") - 1) % F.col("n") + 1))
+    return dealt.join(builders, [*group, "turn"]).select(*group, "name", "target_version", "n_hosts", "builder_host_id")
