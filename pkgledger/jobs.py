@@ -541,7 +541,7 @@ def ingest_build_runs(spark: SparkSession, data_dir: str, runs_dir: str | None =
     """One current row per build run; upserted into a runs table keyed by run id."""
     t = Tables(spark, data_dir)
     target = runs_dir or context.new_run_dir(spark, "runs")
-    return EXP.upsert_runs(spark, B.chosen_reports(t.build_runs), target)
+    return EXP.upsert_runs(spark, t.build_runs, target)
 
 
 def triage_builds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,8 @@
 
 * host plans: one folder per host (``host_id=<id>``), replaced per host with
   dynamic partition overwrite so a run never touches hosts it did not plan;
-* the runs table: versioned folders (``version=<k>``); an upsert writes the
-  next version from the previous one and the new reports, so readers never
-  see a half-written table and a re-delivered report changes nothing;
+* the runs table: the reports of every run, to which a delivery adds only what
+  is new, so a report that is delivered again changes nothing;
 * repository listings and ingested dump tables: range-partitioned and sorted
   by ``host_id`` so a reader of one host prunes by file statistics, without
   one folder per host;
@@ -20,7 +19,9 @@ from pyspark.sql import types as T
 
 from pkgledger.functions import files as FN
 from pkgledger.functions.text import field
-from pkgledger.sources.snapshots import path_exists, refuse_existing, stage
+from pkgledger.sources.snapshots import refuse_existing, stage
+from pkgledger.streaming.sinks import next_batch, read_table, write_changes
+from pkgledger.tables import SCHEMAS
 
 
 def _by_host(df: DataFrame) -> DataFrame:
@@ -51,49 +52,45 @@ def export_host_plans(spark: SparkSession, plans: DataFrame, target: str, hosts:
     return plans
 
 
-RUNS_SCHEMA = T.StructType([
-    T.StructField("run_id", T.LongType()), T.StructField("host_id", T.LongType()),
+REPORTS_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()), T.StructField("digest", T.LongType()), T.StructField("host_id", T.LongType()),
     T.StructField("name", T.StringType()), T.StructField("started_at", T.TimestampNTZType()),
     T.StructField("finished_at", T.TimestampNTZType()), T.StructField("exit_code", T.IntegerType()),
-    T.StructField("status", T.StringType()), T.StructField("n_reports", T.LongType()),
-    T.StructField("version", T.LongType()),
+    T.StructField("log_length", T.IntegerType()), T.StructField("copies", T.LongType()),
 ])
-RUN_COLUMNS = [f.name for f in RUNS_SCHEMA.fields if f.name != "version"]
+REPORT_KEY = ["run_id", "digest"]
 
 
-def read_runs(spark: SparkSession, target: str) -> tuple[DataFrame, int] | None:
-    """The latest version of the runs table and its number, or None when it does not exist yet."""
-    if not path_exists(spark, target):
-        return None
-    df = spark.read.schema(RUNS_SCHEMA).parquet(target)
-    latest = df.agg(F.max("version")).first()[0]
-    return df.where(F.col("version") == latest).select(*RUN_COLUMNS), latest
+def current_runs(reports: DataFrame) -> DataFrame:
+    """One row per run from its stored reports: the finished one, else the one with the longest log."""
+    order = F.struct(F.col("finished_at").isNotNull(), "finished_at", F.when(F.col("finished_at").isNotNull(), F.col("exit_code")), "log_length")
+    fields = ["host_id", "name", "started_at", "finished_at", "exit_code"]
+    status = F.when(F.col("r.finished_at").isNotNull(), F.lit("finished")).otherwise(F.lit("running"))
+    return (reports.groupBy("run_id").agg(F.max_by(F.struct(*fields), order).alias("r"), F.sum("copies").alias("n_reports"))
+            .select("run_id", "r.*", status.alias("status"), "n_reports"))
 
 
-def upsert_runs(spark: SparkSession, reports: DataFrame, target: str) -> DataFrame:
-    """Merge chosen run reports into the runs table at ``target``; return this batch's runs.
+def read_runs(spark: SparkSession, target: str) -> DataFrame:
+    """The runs table at ``target``."""
+    return current_runs(read_table(spark, target, REPORTS_SCHEMA, REPORT_KEY))
 
-    The better report per run wins (finished over unfinished, then later
-    finish and higher exit code); ``n_reports`` keeps the larger count, so
-    delivering the same reports again leaves the table as it was.
+
+def upsert_runs(spark: SparkSession, build_runs: DataFrame, target: str) -> DataFrame:
+    """Merge a delivery of build reports into the runs table at ``target``; return its runs as they now stand.
+
+    The table keeps each different report of a run once, without its log, with
+    the most copies that one delivery brought.  Reports that come in several
+    deliveries thus add up, and delivering the same ones again writes nothing.
     """
-    incoming = reports.select(*RUN_COLUMNS)
-    found = read_runs(spark, target)
-    version = 0
-    merged = incoming
-    if found is not None:
-        current, version = found
-        merged = current.unionByName(incoming)
-        version += 1
-    order = F.struct(F.col("finished_at").isNotNull(), F.col("finished_at"), F.col("exit_code"))
-    rec = F.struct(*[c for c in RUN_COLUMNS if c not in ("run_id", "n_reports")])
-    table = (merged.groupBy("run_id")
-             .agg(F.max_by(rec, order).alias("r"), F.max("n_reports").alias("n_reports"))
-             .select("run_id", "r.*", "n_reports")
-             .withColumn("version", F.lit(version).cast("long")))
-    table.write.mode("append").partitionBy("version").parquet(target)
-    written = spark.read.schema(RUNS_SCHEMA).parquet(target).where(F.col("version") == version)
-    return written.join(incoming.select("run_id"), "run_id", "left_semi").select(*RUN_COLUMNS)
+    batch = next_batch(spark, target)
+    content = [c for c in SCHEMAS["build_runs"].fieldNames() if c != "run_id"]
+    incoming = (build_runs.groupBy("run_id", F.xxhash64(*content).alias("digest"), "host_id", "name", "started_at", "finished_at", "exit_code",
+                                   F.length("log").alias("log_length")).agg(F.count(F.lit(1)).alias("copies")))
+    stored = read_table(spark, target, REPORTS_SCHEMA, REPORT_KEY).select(*REPORT_KEY, F.col("copies").alias("had"))
+    more = incoming.join(stored, REPORT_KEY, "left").where(F.col("had").isNull() | (F.col("copies") > F.col("had")))
+    write_changes(more, batch, target, REPORTS_SCHEMA, REPORT_KEY)
+    own = read_table(spark, target, REPORTS_SCHEMA, REPORT_KEY).join(build_runs.select("run_id").distinct(), "run_id", "left_semi")
+    return current_runs(own)
 
 
 def write_listing(spark: SparkSession, listing: DataFrame, target: str) -> DataFrame:

@@ -15,8 +15,8 @@ new arrivals).  State lives in Spark's checkpointed state store:
   a runs table keyed by run id and then recomputes only the keys (host and
   package, or package and hour) whose runs changed.
 
-Every query runs with ``trigger(availableNow=True)`` into versioned tables
-written per batch id; restarting with the same checkpoint and output folders
+Every query runs with ``trigger(availableNow=True)`` into tables that grow by
+the keys each batch changes; restarting with the same checkpoint and output folders
 resumes where the last run stopped, without loss or duplicates.
 """
 
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pkgledger.sources.snapshots import is_dir
-from pkgledger.streaming.sinks import latest_or_empty, read_latest, upsert_version
+from pkgledger.streaming.sinks import read_table, write_changes
 from pkgledger.tables import SCHEMAS, table_path
 
 
@@ -74,10 +74,10 @@ def _run_batches(stream: DataFrame, checkpoint_dir: str, step, name: str) -> Non
         raise q.exception()
 
 
-def _run(stream: DataFrame, out_dir: str, checkpoint_dir: str, keys: list[str], name: str) -> None:
+def _run(stream: DataFrame, out_dir: str, checkpoint_dir: str, schema: T.StructType, keys: list[str], name: str) -> None:
     q = (stream.writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint_dir)
-         .foreachBatch(lambda df, bid: upsert_version(df, bid, out_dir, keys))
+         .foreachBatch(lambda df, bid: write_changes(df, bid, out_dir, schema, keys))
          .trigger(availableNow=True)
          .queryName(name)
          .start())
@@ -86,6 +86,7 @@ def _run(stream: DataFrame, out_dir: str, checkpoint_dir: str, keys: list[str],
         raise q.exception()
 
 
+PACKAGE_KEY = ["catalog_id", "name"]
 REPLICA_STATE = T.StructType([
     T.StructField("catalog_id", T.LongType()), T.StructField("name", T.StringType()),
     T.StructField("seq", T.LongType()), T.StructField("action", T.StringType()),
@@ -100,12 +101,12 @@ def follow_changes(changes: DataFrame, out_dir: str, checkpoint_dir: str) -> Non
     state = (changes.where(F.col("action").isin("add", "update", "remove") & F.col("name").isNotNull())
              .groupBy("catalog_id", "name").agg(F.max_by(rec, F.col("seq")).alias("w"))
              .select("catalog_id", "name", "w.*"))
-    _run(state, out_dir, checkpoint_dir, ["catalog_id", "name"], "follow_changes")
+    _run(state, out_dir, checkpoint_dir, REPLICA_STATE, PACKAGE_KEY, "follow_changes")
 
 
 def replica(spark: SparkSession, out_dir: str) -> DataFrame:
     """Present packages of the replica: the state without tombstones."""
-    s = latest_or_empty(spark, out_dir, REPLICA_STATE)
+    s = read_table(spark, out_dir, REPLICA_STATE, PACKAGE_KEY)
     return (s.where(F.col("action") != "remove")
             .select("catalog_id", "name", "git_url", "pkgbuild_path", F.col("rev").alias("locked_rev"), "seq"))
 
@@ -137,24 +138,19 @@ def _upsert_runs(batch: DataFrame, batch_id: int, runs_dir: str) -> tuple[DataFr
     spark = batch.sparkSession
     incoming = batch.select(*[c for c in _RUN_FIELDS if c != "log_len"], F.length("log").alias("log_len"))
     touched = incoming.select("run_id").distinct()
-    prev = read_latest(spark, runs_dir, RUN_STATE, before=batch_id)
-    old = (prev.join(touched, "run_id", "left_semi") if prev is not None
-           else spark.createDataFrame([], RUN_STATE))
+    old = read_table(spark, runs_dir, RUN_STATE, ["run_id"], batch_id).join(touched, "run_id", "left_semi")
     rec = F.struct(*[c for c in _RUN_FIELDS if c != "run_id"])
     chosen = (old.unionByName(incoming).groupBy("run_id").agg(F.max_by(rec, _report_order()).alias("r"))
               .select("run_id", "r.*"))
-    runs = chosen if prev is None else prev.join(touched, "run_id", "left_anti").unionByName(chosen)
-    runs.write.mode("overwrite").parquet(f"{runs_dir}/batch_id={batch_id}")
-    new_runs = spark.read.schema(RUN_STATE).parquet(f"{runs_dir}/batch_id={batch_id}")
-    new_touched = new_runs.join(touched, "run_id", "left_semi")
-    return new_runs, old, new_touched
+    write_changes(chosen, batch_id, runs_dir, RUN_STATE, ["run_id"])
+    runs = read_table(spark, runs_dir, RUN_STATE, ["run_id"], batch_id + 1)
+    return runs, old, runs.join(touched, "run_id", "left_semi")
 
 
-def _replace_keys(spark, out_dir: str, batch_id: int, schema, keys: list[str], affected: DataFrame,
-                  fresh: DataFrame) -> None:
-    prev = read_latest(spark, out_dir, schema, before=batch_id)
-    table = fresh if prev is None else prev.join(affected, keys, "left_anti").unionByName(fresh)
-    table.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+def _replace_keys(out_dir: str, batch_id: int, schema: T.StructType, keys: list[str], affected: DataFrame, fresh: DataFrame) -> None:
+    """Write the ``fresh`` rows of the ``affected`` keys; a key without one is removed."""
+    rows = affected.join(fresh.withColumn("_gone", F.lit(False)), keys, "left").withColumn("_gone", F.col("_gone").isNull())
+    write_changes(rows, batch_id, out_dir, schema, keys)
 
 
 def latest_build_state(reports: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
@@ -170,22 +166,22 @@ def latest_build_state(reports: DataFrame, out_dir: str, checkpoint_dir: str) ->
     state_dir = f"{out_dir}/state"
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         runs, old, new = _upsert_runs(batch, batch_id, runs_dir)
         affected = old.select("host_id", "name").unionByName(new.select("host_id", "name")).distinct()
         rec = F.struct("run_id", "started_at", "finished_at", "exit_code")
         fresh = (runs.join(affected, ["host_id", "name"], "left_semi")
                  .groupBy("host_id", "name").agg(F.max_by(rec, F.struct("started_at", "run_id")).alias("w"))
                  .select("host_id", "name", "w.*"))
-        _replace_keys(spark, state_dir, batch_id, BUILD_STATE, ["host_id", "name"], affected, fresh)
+        _replace_keys(state_dir, batch_id, BUILD_STATE, ["host_id", "name"], affected, fresh)
 
     _run_batches(reports, checkpoint_dir, step, "latest_build_state")
 
 
 def build_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_or_empty(spark, f"{out_dir}/state", BUILD_STATE)
+    return read_table(spark, f"{out_dir}/state", BUILD_STATE, ["host_id", "name"])
 
 
+CHANGE_RATE_KEY = ["catalog_id", "day", "action"]
 CHANGE_RATE = T.StructType([
     T.StructField("catalog_id", T.LongType()), T.StructField("day", T.DateType()),
     T.StructField("action", T.StringType()), T.StructField("n", T.LongType()),
@@ -203,11 +199,11 @@ def change_rate(changes: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
                .groupBy("catalog_id", F.window("event", "1 day").alias("w"), F.to_date("ts").alias("day"), "action")
                .agg(F.count(F.lit(1)).alias("n"))
                .select("catalog_id", "day", "action", "n"))
-    _run(counted, out_dir, checkpoint_dir, ["catalog_id", "day", "action"], "change_rate")
+    _run(counted, out_dir, checkpoint_dir, CHANGE_RATE, CHANGE_RATE_KEY, "change_rate")
 
 
 def change_rate_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_or_empty(spark, out_dir, CHANGE_RATE)
+    return read_table(spark, out_dir, CHANGE_RATE, CHANGE_RATE_KEY)
 
 
 BUILD_ACTIVITY = T.StructType([
@@ -231,7 +227,6 @@ def build_activity(reports: DataFrame, out_dir: str, checkpoint_dir: str) -> Non
                 .select("name", F.date_trunc("hour", "finished_at").alias("window_start")))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         runs, old, new = _upsert_runs(batch, batch_id, runs_dir)
         affected = windows(old).unionByName(windows(new)).distinct()
         fresh = (runs.where(F.col("finished_at").isNotNull())
@@ -240,10 +235,10 @@ def build_activity(reports: DataFrame, out_dir: str, checkpoint_dir: str) -> Non
                  .groupBy("name", "window_start")
                  .agg(F.count(F.lit(1)).alias("n_finished"),
                       F.count_if(~F.col("exit_code").eqNullSafe(0)).alias("n_failed")))
-        _replace_keys(spark, state_dir, batch_id, BUILD_ACTIVITY, ["name", "window_start"], affected, fresh)
+        _replace_keys(state_dir, batch_id, BUILD_ACTIVITY, ["name", "window_start"], affected, fresh)
 
     _run_batches(reports, checkpoint_dir, step, "build_activity")
 
 
 def build_activity_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_or_empty(spark, f"{out_dir}/state", BUILD_ACTIVITY)
+    return read_table(spark, f"{out_dir}/state", BUILD_ACTIVITY, ["name", "window_start"])

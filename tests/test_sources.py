@@ -7,10 +7,14 @@ import sqlite3
 import urllib.parse
 
 import pytest
+from pyspark.sql import functions as F
 
 from pkgledger import jobs
+from pkgledger.sources import exports as EXP
 from pkgledger.sources import files as SF
 from pkgledger.sources import snapshots as SNAP
+from pkgledger.tables import Tables
+from tests.compare import rows_of
 
 
 def _local(path: str) -> str:
@@ -160,3 +164,29 @@ def test_add_and_update_record_their_changes(spark, data_root, scratch):
     rows = [r for r in SNAP.read_snapshot_history(spark, f"{scratch}/update").collect() if r.seq > last.get(r.catalog_id, 0)]
     assert sorted((r.catalog_id, r.name) for r in rows) == sorted(moved)
     assert len({(r.catalog_id, r.seq) for r in rows}) == len(rows)
+
+
+def test_reports_in_several_deliveries_give_the_runs_of_one(spark, data_root, scratch):
+    runs = Tables(spark, f"{data_root}/odd").build_runs.dropDuplicates()
+    part = F.abs(F.hash("run_id", "finished_at", "log")) % 3
+    for k in (2, 0, 1, 0):
+        EXP.upsert_runs(spark, runs.where(part == k), f"{scratch}/parts")
+    whole = EXP.upsert_runs(spark, runs, f"{scratch}/whole")
+    want = rows_of(whole)
+    assert rows_of(EXP.read_runs(spark, f"{scratch}/parts")) == want
+    assert max(n for *_, n in want) > 1
+
+
+def test_a_delivery_writes_only_what_is_new(spark, scratch):
+    at = "TIMESTAMP_NTZ'2026-01-01'"
+    fields = f"7L AS host_id, 'p' AS name, {at} AS started_at, array('p.zst') AS package_files"
+    early = spark.sql(f"SELECT 1L AS run_id, {fields}, CAST(NULL AS TIMESTAMP_NTZ) AS finished_at, CAST(NULL AS INT) AS exit_code, 'long text' AS log")
+    longer = early.withColumn("log", F.lit("a longer text")).withColumn("name", F.lit("q"))
+    done = early.withColumns({"finished_at": F.expr(at), "exit_code": F.lit(3), "log": F.lit("x")})
+    found = []
+    for rows in (longer, early, early.union(early), done, longer):
+        run = EXP.upsert_runs(spark, rows, scratch).first()
+        found.append((run.name, run.status, run.exit_code, run.n_reports))
+    assert found == [("q", "running", None, 1), ("q", "running", None, 2), ("q", "running", None, 3), ("p", "finished", 3, 4), ("p", "finished", 3, 4)]
+    written = [spark.read.parquet(f"{scratch}/changes={k}").count() for k in range(5)]
+    assert written == [1, 1, 1, 1, 0]
