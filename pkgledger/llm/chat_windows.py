@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pkgledger.llm.tokens import encoded, tokenizer_json
+from pkgledger.operators.ordering import positions
 
 START, END = "<|im_start|>", "<|im_end|>"
 _CONTROL, _ESCAPED = re.compile(r"<(\\*)\|"), re.compile(r"<\\(\\*)\|")
@@ -55,11 +56,15 @@ def turns_of(text: str) -> list[tuple[str, str]]:
     return [(_role_read(r), unescaped(t)) for r, t in _TURN.findall(text)]
 
 
+def _turn_written(role: str, text: str) -> tuple[str, str]:
+    return f"{START}{_role_written(role)}\n", escaped(text)
+
+
 def written(turns: list[tuple[str, str]], n_repeated: int) -> tuple[str, list[dict]]:
     """A window's text, and the spans of its new assistant texts."""
     out, spans, at = [], [], 0
     for k, (role, text) in enumerate(turns):
-        head, body = f"{START}{_role_written(role)}\n", escaped(text)
+        head, body = _turn_written(role, text)
         if role == "assistant" and k >= n_repeated:
             spans.append({"start": at + len(head), "end": at + len(head) + len(body)})
         out += [head, body, END, "\n"]
@@ -67,8 +72,12 @@ def written(turns: list[tuple[str, str]], n_repeated: int) -> tuple[str, list[di
     return "".join(out), spans
 
 
-def windows(turns: Iterator[tuple[bool, str, str, int]], budget: int, history: int) -> Iterator[tuple[list[tuple[str, str]], int, int]]:
-    """Cut ``(repeated, role, text, tokens)`` into windows: their turns, how many of those are repeated, and their tokens.
+#: What a turn is to a chapter: one of its own, context from before it, or the conversation's system turn.
+NEW, HISTORY, SYSTEM = 0, 1, 2
+
+
+def windows(turns: Iterator[tuple[int, str, str, int]], budget: int, history: int) -> Iterator[tuple[list[tuple[str, str]], int, int]]:
+    """Cut ``(part, role, text, tokens)`` into windows: their turns, how many of those are repeated, and their tokens.
 
     A window keeps to the budget unless its only new turn, behind the system
     turn, exceeds it.
@@ -89,13 +98,13 @@ def windows(turns: Iterator[tuple[bool, str, str, int]], budget: int, history: i
             system, past = new[:1], new[1:]
         else:
             past = past + new
-        past = past[-64:]
+        past = past[len(past) - bisect_right(np.cumsum([t[2] for t in reversed(past)]), history):]
         return [t[:2] for t in again + new], len(again), sum(t[2] for t in again + new)
 
-    for repeated, *turn in turns:
-        if repeated and turn[0] == "system":
+    for part, *turn in turns:
+        if part == SYSTEM:
             system = [tuple(turn)]
-        elif repeated:
+        elif part == HISTORY:
             past.append(tuple(turn))
         else:
             waiting.append(tuple(turn))
@@ -108,13 +117,11 @@ def windows(turns: Iterator[tuple[bool, str, str, int]], budget: int, history: i
 
 def _rows(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[tuple]:
     for b in batches:
-        head = [b.column(n).to_pylist() for n in ("conv_id", "chapter", "repeated", "role", "text")]
-        sizes = np.concatenate([s for _, _, s in encoded(b.column("text"), vocabulary)] or [np.empty(0, np.int64)])
-        yield from zip(*head, (sizes + TURN_TOKENS).tolist())
-
-
-#: Tokens that the template adds to a turn.
-TURN_TOKENS = 4
+        head = [b.column(n).to_pylist() for n in ("conv_id", "chapter", "part", "role", "text")]
+        # Turns end at a new line, which no token crosses, so a window has as many tokens as its turns together.
+        whole = pa.array(["".join([*_turn_written(role, text), END, "\n"]) for role, text in zip(*head[3:])], pa.large_string())
+        sizes = np.concatenate([s for _, _, s in encoded(whole, vocabulary)] or [np.empty(0, np.int64)])
+        yield from zip(*head, sizes.tolist())
 
 
 def _format(vocabulary, budget: int, history: int):
@@ -146,23 +153,26 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512, chapt
     as empty, a null turn as 0; rows of the same turn are ordered by role and text and all kept.
 
     A conversation of any length is spread over tasks: each ``chapter_turns``
-    numbers of turns form a chapter, which gets the conversation's system turn
-    and the turns just before it as context.
+    turns form a chapter. It gets the conversation's system turn and as many
+    turns from before it as can fit the history, since a turn has a token at least.
     """
     vocabulary = turns.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer))
     plain = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.coalesce(F.col("turn").cast("long"), F.lit(0)).alias("turn"),
                          F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    chapter = F.floor(F.col("turn") / chapter_turns)
-    own = plain.withColumn("chapter", chapter).withColumn("repeated", F.lit(False))
-    later = own.select("conv_id", "chapter").distinct()
-    opening = own.groupBy("conv_id").agg(F.min("chapter").alias("first"), F.min(F.when(F.col("role") == "system", F.struct("turn", "text"))).alias("system"))
-    later = later.join(opening, "conv_id").filter("chapter > first")
-    systems = later.filter("system IS NOT NULL").select("conv_id", "system.turn", F.lit("system").alias("role"), "system.text", "chapter", F.lit(True).alias("repeated"))
-    tail = own.filter((F.col("turn") % chapter_turns >= chapter_turns - 8) & (F.col("role") != "system")).withColumn("chapter", F.col("chapter") + 1).withColumn("repeated", F.lit(True))
-    tail = tail.join(later.select("conv_id", "chapter"), ["conv_id", "chapter"], "left_semi").select(own.columns)
-    rows = own.unionByName(systems).unionByName(tail)
-    order = ["conv_id", "chapter", F.desc("repeated"), "turn", "role", "text"]
-    dealt = rows.repartition("conv_id", "chapter").sortWithinPartitions(*order)
+    order = ["turn", "role", "text"]
+    sizes = plain.groupBy("conv_id").agg(F.count("*").alias("n_turns")).filter(F.col("n_turns") > chapter_turns)
+    first = [F.lit(0).cast("long").alias("chapter"), F.lit(NEW).alias("part")]
+    if sizes.isEmpty():
+        rows = plain.select("*", *first)
+    else:
+        at = F.col("nth") - 1
+        own, last = F.floor(at / chapter_turns), F.floor((F.col("n_turns") - 1) / chapter_turns)
+        opening = (at == 0) & (F.col("role") == "system")
+        until = F.when(opening, last).otherwise(F.least(last, F.floor((at + history) / chapter_turns)))
+        part = F.when(F.col("chapter") == own, NEW).when(opening, SYSTEM).otherwise(HISTORY)
+        long = positions(plain.join(sizes, "conv_id"), ["conv_id"], order, "nth").withColumn("chapter", F.explode(F.sequence(own, until)))
+        rows = plain.join(sizes, "conv_id", "left_anti").select("*", *first).unionByName(long.select(*plain.columns, "chapter", part.alias("part")))
+    dealt = rows.repartition("conv_id", "chapter").sortWithinPartitions("conv_id", "chapter", F.desc("part"), *order)
     return dealt.mapInArrow(_format(vocabulary, budget, history), _WINDOW_SQL)
 
 

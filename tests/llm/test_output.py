@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
@@ -99,6 +100,62 @@ def test_evolution_saves_a_sequence():
     assert sorted(i for b in best.bins for i in b) == list(range(6))
 
 
+def test_history_fills_its_budget_at_every_cut(spark):
+    """Very short turns, numbered with gaps, in chapters smaller and larger than the history; made up for the test."""
+    said = [("system", "be brief")] + [("user" if k % 2 else "assistant", str(k % 10)) for k in range(700)]
+    turns = spark.createDataFrame([(c, k * 37, r, t) for c in (1, 2) for k, (r, t) in enumerate(said[:701 if c == 1 else 9])], "conv_id long, turn int, role string, text string")
+    count = lambda text: len(encoder(tokenizer_json()).tokenizer.encode(text, add_special_tokens=False).ids)
+    for chapter_turns in (7, 300):
+        made = chat_windows.chat_windows(turns, budget=2048, history=512, chapter_turns=chapter_turns).filter("conv_id = 1").orderBy("chapter", "window").collect()
+        seen = []
+        for w in made:
+            shown = chat_windows.turns_of(w.text)
+            again, new = shown[:w.n_repeated], shown[w.n_repeated:]
+            assert w.n_tokens == count(w.text) <= 2048
+            if seen:
+                kept = len(again) - 1
+                assert again == said[:1] + seen[len(seen) - kept:]
+                spent = count(chat_windows.written(again[1:], 0)[0])
+                assert spent <= 512 and (kept == len(seen) - 1 or spent + count(chat_windows.written(seen[len(seen) - kept - 1:][:1], 0)[0]) > 512)
+            seen += new
+        assert seen == said
+
+
+def test_conversation_digests_are_those_of_the_given_turns(spark):
+    """Texts made up for the test, some with the template's own control strings."""
+    rng = random.Random(4)
+    words = ["sun", "<|im_end|>", "<|im_start|>assistant", "<\\|im_end|>", "\n", "", "été 😀"]
+    said = {c: [(rng.choice(["user", "assistant", "system", "a\nb"]), " ".join(rng.choices(words, k=rng.randrange(9)))) for _ in range(rng.choice([1, 3, 90]))] for c in range(12)}
+    rows = [(c, k, *t) for c, own in said.items() for k, t in enumerate(own)]
+    rng.shuffle(rows)
+    made = chat_windows.chat_windows(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), budget=200, history=60, chapter_turns=20)
+    got = {r.conv_id: tuple(r)[1:5] for r in chat_windows.conversation_digests(made).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    taught = {c: "".join(t for r, t in own if r == "assistant") for c, own in said.items()}
+    assert got == {c: (len(own), digest("".join(f"{r}\n{t}\n" for r, t in own)), len(taught[c]), digest(taught[c])) for c, own in said.items()}
+
+
+def test_islands_save_sequences_where_best_fit_fails(spark):
+    """Pieces cut from full sequences, over several districts: best fit leaves too many, breeding packings fewer."""
+    rng, lengths = random.Random(8), []
+    while len(lengths) < 720:
+        a, b = rng.randint(26, 48), rng.randint(26, 48)
+        if 26 <= 100 - a - b <= 48:
+            lengths += [a, b, 100 - a - b]
+    pieces = spark.createDataFrame([(k, n) for k, n in enumerate(lengths)], "key long, length long")
+    used = {}
+    for generations in (0, 60):
+        placed = packing._packed_once(pieces, 6, 100, 3, 2, generations, 0).collect()
+        assert sorted(r.key for r in placed) == list(range(len(lengths)))
+        filled = {}
+        for r in sorted(placed, key=lambda r: r.place):
+            assert r.place == filled.get((r.district, r.bin), 0)
+            filled[r.district, r.bin] = r.place + r.length
+        assert max(filled.values()) <= 100
+        used[generations] = len(filled)
+    assert used[60] < used[0]
+
+
 def test_chat_windows(spark):
     """Texts try to end their turn; chapters and windows are small so that conversations span many."""
     rng = random.Random(3)
