@@ -28,6 +28,24 @@ def _by_host(df: DataFrame) -> DataFrame:
     return df.repartitionByRange("host_id").sortWithinPartitions("host_id")
 
 
+# Hosts whose folders one task writes.
+HOSTS_A_TASK = 100
+
+
+def write_host_folders(rows: DataFrame, target: str, n_hosts: int, replace: bool = False) -> None:
+    """Write ``rows`` of about ``n_hosts`` hosts to ``target/host_id=<id>``, one file each.
+
+    Opening a file takes longer than writing a host's few rows, so tasks share
+    the hosts evenly, however small their rows are.  With ``replace``, folders of
+    these hosts are replaced and others stay; without, ``target`` must be new.
+    """
+    writer = rows.repartition(n_hosts // HOSTS_A_TASK + 1, "host_id").write.partitionBy("host_id")
+    if replace:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
+    else:
+        writer.mode("errorifexists").parquet(target)
+
+
 def export_host_plans(spark: SparkSession, plans: DataFrame, target: str, hosts: DataFrame | None = None) -> DataFrame:
     """Write ``plans`` to ``target/plans/host_id=<id>`` and a per-host manifest; return the rows.
 
@@ -42,13 +60,12 @@ def export_host_plans(spark: SparkSession, plans: DataFrame, target: str, hosts:
     if hosts is not None:
         idle = hosts.select("host_id").distinct().join(plans, "host_id", "left_anti")
         written = plans.unionByName(idle, allowMissingColumns=True)
-    (written.hint("rebalance", "host_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("host_id").parquet(f"{target}/plans"))
+    n_hosts = written.select("host_id").distinct().count()
+    write_host_folders(written, f"{target}/plans", n_hosts, replace=True)
     manifest = written.groupBy("host_id").agg(
         F.count("plan").alias("n_rows"),
         *[F.count_if(F.col("plan") == p).alias(f"n_{p}") for p in ("build", "install", "remove")])
-    (manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("host_id").parquet(f"{target}/manifest"))
+    write_host_folders(manifest, f"{target}/manifest", n_hosts, replace=True)
     return plans
 
 

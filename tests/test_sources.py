@@ -95,6 +95,16 @@ def test_host_plans_replace_only_hosts_in_run(spark, data_root, scratch):
     assert spark.read.parquet(f"{scratch}/plans").where(F.col("host_id") == 2).count() == 1
 
 
+def test_host_folders_are_shared_out_among_tasks(spark, scratch):
+    from pkgledger.sources.exports import export_host_plans
+    plans = spark.range(500).selectExpr("id % 250 AS host_id", "string(id) AS name", "'build' AS plan", "'build' AS action")
+    export_host_plans(spark, plans, scratch)
+    for part in ("plans", "manifest"):
+        files = spark.read.parquet(f"{scratch}/{part}").select("host_id", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task")).distinct()
+        assert files.count() == 250
+        assert files.select("task").distinct().count() == 3
+
+
 def test_host_plans_clear_finished_plans(spark, scratch):
     from pkgledger.sources.exports import export_host_plans
     schema = "host_id long, name string, plan string, action string"
