@@ -53,14 +53,20 @@ def _frequent_pairs(symbols: np.ndarray, least: int, most: int) -> np.ndarray:
 
 def _replaced(symbols: np.ndarray, pairs: np.ndarray, first_new: int) -> np.ndarray:
     """``symbols`` with every pair replaced from left to right; of overlapping ones every second stays."""
-    left, right = np.zeros(first_new, bool), np.zeros(first_new, bool)
-    left[(pairs >> np.uint64(32)).astype(np.int64)] = True
-    right[(pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)] = True
-    at = np.flatnonzero(left[symbols[:-1]] & right[symbols[1:]])
-    codes = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
-    rule = np.minimum(np.searchsorted(pairs, codes), len(pairs) - 1)
-    hit = pairs[rule] == codes
-    at, rule = at[hit], rule[hit]
+    # A table from left and right halves, numbered from 1, to the pair's rule: a position takes three lookups.
+    halves = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    number, width = [], []
+    for half in halves:
+        known = np.unique(half)
+        number.append(np.zeros(first_new, np.int32))
+        number[-1][known] = np.arange(1, len(known) + 1)
+        width.append(len(known) + 1)
+    rules = np.full(width[0] * width[1], -1, np.int16 if len(pairs) < 1 << 15 else np.int32)
+    number[0] *= width[1]
+    rules[number[0][halves[0]] + number[1][halves[1]]] = np.arange(len(pairs))
+    found = rules[number[0][symbols[:-1]] + number[1][symbols[1:]]]
+    at = np.flatnonzero(found >= 0)
+    rule = found[at].astype(np.uint32)
     begins = np.concatenate([[True], at[1:] != at[:-1] + 1]) if len(at) else np.empty(0, bool)
     run_start = np.maximum.accumulate(np.where(begins, np.arange(len(at)), 0))
     chosen = (np.arange(len(at)) - run_start) % 2 == 0

@@ -41,6 +41,13 @@ def test_compression_round_trip(size, kinds):
         assert (block.ids(int(a), int(b)) == ids[a:b]).all()
 
 
+def test_pairs_are_replaced_from_left_to_right():
+    pair = lambda a, b: np.uint64(a << 32 | b)
+    symbols = np.array([1, 1, 1, 2, 3, 1, 3, 2, 1, 1, 2, 3], np.uint32)
+    got = token_files._replaced(symbols, np.array([pair(1, 1), pair(1, 3), pair(2, 3)]), 10)
+    assert got.tolist() == [10, 1, 12, 11, 2, 10, 12]
+
+
 def test_token_files(spark):
     rows, docs = documents(spark)
     path = token_files.write_token_files(docs, block_ids=3000)
