@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from pkgledger.llm import chat_windows, html_text, packing, token_files
+from pkgledger.llm.storage import stored
 from pkgledger.llm.tokens import PieceEncoder, encoder, tokenizer_json
 
 TEXTS = [None, "", " ", "The cat's hat, THE CAT!", "a\x1cb ć e ́x don't 've <|endoftext|>x İ ΑΣ\tΣ 123 a1b2 😀!! É.. e', <|ENDOFTEXT|>.", "word " * 9000, "x" * 20_000,
@@ -48,6 +49,14 @@ def test_pairs_are_replaced_from_left_to_right():
     assert got.tolist() == [10, 1, 12, 11, 2, 10, 12]
 
 
+def test_stored_token_ids_take_little_more_than_half(spark):
+    ids = np.random.default_rng(1).integers(0, 49_000, (100, 4096)).astype("<u4")
+    kept = stored(spark.createDataFrame([(bytearray(row.tobytes()),) for row in ids], "ids binary"), "tests")
+    files = kept.select("_metadata.file_path", "_metadata.file_size").distinct()
+    assert files.agg({"file_size": "sum"}).first()[0] < 0.65 * ids.nbytes
+    assert {bytes(r.ids) for r in kept.collect()} == {row.tobytes() for row in ids}
+
+
 def test_token_files(spark):
     rows, docs = documents(spark)
     path = token_files.write_token_files(docs, block_ids=3000)
